@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshlake.operators import cleansing
 from freshlake.operators.dedupe import latest_row_per_key as _latest_row_per_key
-from freshlake.plans import reports, sql_reports
+from freshlake.plans import customers, delivery, products, quality, reports, revenue, sql_reports
 from freshlake.session import ensure_utc
 from freshlake.sources.raw import read_raw_table, read_raw_tables
 from freshlake.specs import CUSTOMERS, DELIVERIES, ORDER_ITEMS, ORDERS
@@ -103,3 +103,168 @@ def sql_delivery_zone_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def sql_customer_summary(spark: SparkSession, root: str) -> DataFrame:
     return _sql_report(spark, root, "customer_summary")
+
+
+# --- revenue ---------------------------------------------------------------------------
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    silver = silver_from_raw(spark, root)
+    return revenue.revenue_reconciliation(silver["orders"], silver["customers"])
+
+
+def payment_mode_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.payment_mode_mix_by_city(_orders_silver(spark, root))
+
+
+def weekly_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.weekly_revenue_by_city(_orders_silver(spark, root))
+
+
+def revenue_rollup_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_rollup_by_month(_orders_silver(spark, root))
+
+
+def running_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.running_revenue_by_city(_orders_silver(spark, root))
+
+
+def revenue_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_day_over_day(_orders_silver(spark, root))
+
+
+def daily_active_customers_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.daily_active_customers_by_city(_orders_silver(spark, root))
+
+
+def approx_distinct_customers_by_city_day(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.approx_distinct_customers_by_city_day(_orders_silver(spark, root))
+
+
+def hourly_order_volume_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.hourly_order_volume_by_city(_orders_silver(spark, root))
+
+
+def approx_order_value_quantiles_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.approx_order_value_quantiles_by_city(_orders_silver(spark, root))
+
+
+# --- customers -------------------------------------------------------------------------
+
+def customer_first_last_order(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_first_last_order(_orders_silver(spark, root),
+                                               clean_customers(spark, root))
+
+
+def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_order_gaps(_orders_silver(spark, root))
+
+
+def repeat_purchase_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_rate_by_city(_orders_silver(spark, root),
+                                                  clean_customers(spark, root))
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.signup_cohort_retention(_orders_silver(spark, root),
+                                             clean_customers(spark, root))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_rfm_scores(_orders_silver(spark, root), clean_customers(spark, root))
+
+
+def contact_digest_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return customers.contact_digest_collisions(clean_customers(spark, root))
+
+
+def contact_clear_text_check(spark: SparkSession, root: str) -> DataFrame:
+    silver_customers = clean_customers(spark, root)
+    summary = reports.customer_summary(_orders_silver(spark, root), silver_customers)
+    return customers.contact_clear_text_check(silver_customers, summary)
+
+
+# --- products --------------------------------------------------------------------------
+
+def _items_and_orders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    ensure_utc(spark)
+    items = cleansing.clean_order_items(read_raw_table(spark, root, ORDER_ITEMS.bronze_table))
+    orders = cleansing.clean_orders(read_raw_table(spark, root, ORDERS.bronze_table),
+                                    cleansing.order_totals(items))
+    return items, orders
+
+
+def category_return_summary(spark: SparkSession, root: str) -> DataFrame:
+    return products.category_return_summary(*_items_and_orders(spark, root))
+
+
+def top_products_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return products.top_products_by_city(*_items_and_orders(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return products.basket_size_distribution(*_items_and_orders(spark, root))
+
+
+def discount_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return products.discount_by_category(*_items_and_orders(spark, root))
+
+
+def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_pair_affinity(*_items_and_orders(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return products.approx_top_products(clean_order_items(spark, root))
+
+
+# --- delivery --------------------------------------------------------------------------
+
+def rider_performance(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.rider_performance(clean_deliveries(spark, root))
+
+
+def zone_hourly_performance(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.zone_hourly_performance(clean_deliveries(spark, root))
+
+
+def delivered_without_success(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivered_without_success(_orders_silver(spark, root), clean_deliveries(spark, root))
+
+
+def order_delivery_attempts(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.order_delivery_attempts(_orders_silver(spark, root), clean_deliveries(spark, root))
+
+
+def order_to_pickup_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.order_to_pickup_by_city(_orders_silver(spark, root), clean_deliveries(spark, root))
+
+
+def approx_delivery_time_quantiles_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.approx_delivery_time_quantiles_by_zone(clean_deliveries(spark, root))
+
+
+# --- data quality ----------------------------------------------------------------------
+
+def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.feed_quality_report(read_raw_tables(spark, root))
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quarantine_bad_rows(silver_from_raw(spark, root))
+
+
+def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_reference_report(silver_from_raw(spark, root))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_key_report(read_raw_tables(spark, root))
+
+
+def order_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_status_changes(read_raw_table(spark, root, ORDERS.bronze_table))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.late_arrival_report(read_raw_tables(spark, root), _orders_silver(spark, root))
