@@ -8,14 +8,19 @@ returned DataFrame is lazy unless the job has to store tables to produce it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freshlake.operators import cleansing
+from freshlake.operators import audit, cleansing
 from freshlake.operators.dedupe import latest_row_per_key as _latest_row_per_key
+from freshlake.plans import layers
 from freshlake.plans import customers, delivery, products, quality, reports, revenue, sql_reports
-from freshlake.session import ensure_utc
+from freshlake.session import ensure_utc, new_work_dir
+from freshlake.sources import tables
 from freshlake.sources.raw import read_raw_table, read_raw_tables
-from freshlake.specs import CUSTOMERS, DELIVERIES, ORDER_ITEMS, ORDERS
+from freshlake.specs import CUSTOMERS, DELIVERIES, ORDER_ITEMS, ORDERS, SILVER_ORDER
 
 
 def silver_from_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -268,3 +273,55 @@ def order_status_changes(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     return quality.late_arrival_report(read_raw_tables(spark, root), _orders_silver(spark, root))
+
+
+# --- stored layers ---------------------------------------------------------------------
+
+UPSERT_SPLIT_DATE = dt.date(2024, 2, 15)
+
+
+def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the four silver tables from the raw tables (as bronze) into a fresh lake
+    under the shared folder; rows stored per silver table."""
+    lake = layers.Lake(new_work_dir(spark, "silver"))
+    counts = layers.refresh_silver(spark, lake, bronze=read_raw_tables(spark, root))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Store silver from the raw tables, then replace the four gold tables from it; rows
+    written per gold table."""
+    lake = layers.Lake(new_work_dir(spark, "gold"))
+    layers.refresh_silver(spark, lake, bronze=read_raw_tables(spark, root))
+    counts = layers.refresh_gold(spark, lake)
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Customers cleaned from loads before the split date, upserted with customers
+    cleaned from later loads (applied twice: the second time changes nothing)."""
+    ensure_utc(spark)
+    raw = read_raw_table(spark, root, CUSTOMERS.bronze_table)
+    day = F.col("_ingested_date")
+    target = cleansing.clean_customers(raw.where(day < F.lit(UPSERT_SPLIT_DATE)))
+    source = cleansing.clean_customers(raw.where(day >= F.lit(UPSERT_SPLIT_DATE)))
+    table_root = f"{new_work_dir(spark, 'upsert')}/customers"
+    tables.upsert_by_key(target, table_root, CUSTOMERS.key)
+    tables.upsert_by_key(source, table_root, CUSTOMERS.key)
+    tables.upsert_by_key(source, table_root, CUSTOMERS.key)
+    return tables.read_table(spark, table_root)
+
+
+def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per silver table: keys a later batch would insert, change, leave unchanged, keep."""
+    ensure_utc(spark)
+    raw = read_raw_tables(spark, root)
+    day = F.col("_ingested_date")
+    before = cleansing.clean_all({t: df.where(day < F.lit(UPSERT_SPLIT_DATE)) for t, df in raw.items()})
+    after = cleansing.clean_all({t: df.where(day >= F.lit(UPSERT_SPLIT_DATE)) for t, df in raw.items()})
+    out = None
+    for spec in SILVER_ORDER:
+        part = audit.upsert_changes(before[spec.silver_table], after[spec.silver_table], spec.key,
+                                    spec.silver_table)
+        out = part if out is None else out.unionByName(part)
+    return out

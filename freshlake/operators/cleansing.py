@@ -54,23 +54,34 @@ def order_totals(silver_items: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(raw_orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """One row per ``order_id``; order time parsed; guests as NULL; totals attached.
-
-    ``totals`` is :func:`order_totals` over silver items. Orders without lines get 0.00;
-    a total that does not fit ``decimal(10,2)`` becomes NULL (zero is filled first and the
-    cast comes second, so an overflow never looks like zero).
-    """
-    latest = latest_row_per_key(raw_orders, ORDERS.key)
-    parsed = latest.withColumns({
+def parse_orders(orders: DataFrame) -> DataFrame:
+    """Order time parsed (``yyyy-MM-dd HH:mm:ss`` only); an empty customer id is a guest."""
+    return orders.withColumns({
         "order_date": X.parse_timestamp("order_date"),
         "customer_id": X.blank_to_null("customer_id"),
     })
-    joined = parsed.join(totals, on="order_id", how="left")
+
+
+def attach_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add ``order_total`` and ``total_discount`` from :func:`order_totals`.
+
+    Orders without lines get 0.00; a total that does not fit ``decimal(10,2)`` becomes
+    NULL (zero is filled first and the cast comes second, so an overflow never looks like
+    zero). A NULL order id matches no total.
+    """
+    joined = orders.join(totals, on="order_id", how="left")
     return joined.withColumns({
         "order_total": X.fill_zero("order_total", "decimal(20,2)").try_cast(X.MONEY),
         "total_discount": X.fill_zero("total_discount", "decimal(20,2)").try_cast(X.MONEY),
-    }).select(*raw_orders.columns, "order_total", "total_discount")
+    }).select(*orders.columns, "order_total", "total_discount")
+
+
+def clean_orders(raw_orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row per ``order_id``; order time parsed; guests as NULL; totals attached.
+
+    ``totals`` is :func:`order_totals` over silver items.
+    """
+    return attach_totals(parse_orders(latest_row_per_key(raw_orders, ORDERS.key)), totals)
 
 
 def clean_deliveries(raw_deliveries: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ Jobs that store tables or checkpoints work under the shared folder the cluster n
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,12 +22,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Raises when it is unset: storing jobs need a folder every executor can reach.
+    On a cluster it must be set: storing jobs need a folder every executor can reach.
+    A single-machine (``local``) session without one gets a fresh temporary folder.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="freshlake-")
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
