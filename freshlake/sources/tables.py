@@ -166,32 +166,40 @@ def read_partitioned(spark: SparkSession, table_root: str, feed_schema: T.Struct
 
 # --- versioned, replaced whole ---------------------------------------------------------
 
-def current_version(spark: SparkSession, table_root: str) -> tuple[str, T.StructType] | None:
-    """Folder and schema of the latest committed version, or None for a missing table."""
+def current_version(spark: SparkSession, table_root: str,
+                    before_tag: int | None = None) -> tuple[str, T.StructType] | None:
+    """Folder and schema of the latest committed version, or None for a missing table.
+
+    With ``before_tag``, the latest version whose tag is below it (untagged versions
+    count as tag -1): the table as it was before the work carrying that tag.
+    """
     fs = FileSystem(spark, table_root)
     commits = fs.list_names(f"{table_root}/{_COMMITS}")
-    if not commits:
-        return None
-    folder, schema_json = fs.read_lines(f"{table_root}/{_COMMITS}/{commits[-1]}")[:2]
-    return f"{table_root}/{folder}", T.StructType.fromJson(json.loads(schema_json))
+    for name in reversed(commits):
+        lines = fs.read_lines(f"{table_root}/{_COMMITS}/{name}")
+        tag = int(lines[2]) if len(lines) > 2 and lines[2] else -1
+        if before_tag is None or tag < before_tag:
+            return f"{table_root}/{lines[0]}", T.StructType.fromJson(json.loads(lines[1]))
+    return None
 
 
-def read_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+def read_table(spark: SparkSession, table_root: str, before_tag: int | None = None) -> DataFrame | None:
     """The current version of a versioned table, or None if it was never written.
 
     The schema recorded in the commit is used, so no file footers are read to plan.
     """
-    found = current_version(spark, table_root)
+    found = current_version(spark, table_root, before_tag)
     if not found:
         return None
     folder, schema = found
     return spark.read.schema(schema).parquet(folder)
 
 
-def write_version(df: DataFrame, table_root: str, hook=None) -> int:
+def write_version(df: DataFrame, table_root: str, hook=None, tag: int | None = None) -> int:
     """Replace the table whole with ``df``; returns the rows written.
 
-    The new version is visible to readers only once its commit file exists.
+    The new version is visible to readers only once its commit file exists. ``tag``
+    (e.g. a stream batch id) is recorded with the commit.
     """
     spark = df.sparkSession
     fs = FileSystem(spark, table_root)
@@ -204,7 +212,7 @@ def write_version(df: DataFrame, table_root: str, hook=None) -> int:
     if hook:
         hook("version_written", table_root, None)
     fs.mkdirs(f"{table_root}/{_COMMITS}")
-    record = f"{folder}\n{json.dumps(df.schema.jsonValue())}\n"
+    record = f"{folder}\n{json.dumps(df.schema.jsonValue())}\n{'' if tag is None else tag}\n"
     if not fs.create_once(f"{table_root}/{_COMMITS}/{number:08d}", record):
         raise RuntimeError(f"another writer committed version {number} of {table_root}")
     return rows
@@ -221,12 +229,28 @@ def merge_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(source.select(*target.columns))
 
 
-def upsert_by_key(source: DataFrame, table_root: str, key: str, hook=None) -> int:
+def upsert_by_key(source: DataFrame, table_root: str, key: str, hook=None,
+                  current: DataFrame | None = None, tag: int | None = None) -> int:
     """Upsert ``source`` (one row per key) into a versioned table; returns stored rows.
 
     A missing table is created from the source. Rerunning with the same source stores
-    the same rows.
+    the same rows. ``current`` overrides the version merged into (default: the latest).
     """
-    current = read_table(source.sparkSession, table_root)
+    if current is None:
+        current = read_table(source.sparkSession, table_root)
     merged = source if current is None else merge_by_key(current, source, key)
-    return write_version(merged, table_root, hook)
+    return write_version(merged, table_root, hook, tag)
+
+
+def replace_groups(current: DataFrame | None, keys: list[str], affected: DataFrame,
+                   new_rows: DataFrame) -> DataFrame:
+    """``current`` without the rows whose (null-safe) ``keys`` are in ``affected``, plus
+    ``new_rows``: groups are replaced, inserted, or dropped when they have no new row."""
+    if current is None:
+        return new_rows
+    a = affected.select(*[F.col(k).alias(f"_a_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = current[k].eqNullSafe(a[f"_a_{k}"])
+        cond = c if cond is None else cond & c
+    return current.join(a, cond, "left_anti").unionByName(new_rows.select(*current.columns))

@@ -1,0 +1,221 @@
+"""Gold reports maintained from a stream by signed deltas.
+
+Each report keeps, per group, additive measures (row counts, sums and non-NULL counts)
+from which the published figures follow exactly. For the rows a batch touched, the old
+versions' contributions are subtracted and the new versions' added, so a late line or
+a status correction restates the earlier day, product or zone it belongs to; a group
+whose row count drops to zero disappears. The state table holds one row per group, so a
+batch costs work proportional to the batch, not to the history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from freshlake.functions import expressions as X
+from freshlake.plans.reports import DELIVERED, FAILED, RETURNED, SUCCESS
+from freshlake.sources import tables
+from freshlake.streaming.silver import Touched
+
+SUM_TYPE = "decimal(38,2)"
+
+
+@dataclass(frozen=True)
+class DeltaReport:
+    """A report as additive measures over groups, and how to publish it."""
+
+    name: str
+    keys: tuple[str, ...]
+    measures: Callable[[], dict[str, Column]]  # per input row; summed within a group
+    rows: Callable[[dict[str, Touched]], Touched | None]  # input rows before/after a batch
+    publish: Callable[[DataFrame], DataFrame]  # state → report rows
+    order: Callable[[], list[Column]] = list
+
+    def contributions(self, rows: DataFrame | None, sign: int) -> DataFrame | None:
+        if rows is None:
+            return None
+        cols = [F.col(k) for k in self.keys] + [
+            (F.lit(sign) * expr).alias(name) for name, expr in self.measures().items()]
+        return rows.select(*cols)
+
+    def delta(self, touched: dict[str, Touched]) -> DataFrame | None:
+        rows = self.rows(touched)
+        if rows is None:
+            return None
+        parts = [p for p in (self.contributions(rows.before, -1), self.contributions(rows.after, 1))
+                 if p is not None]
+        if not parts:
+            return None
+        signed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return signed.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures()])
+
+    def merge(self, state: DataFrame | None, delta: DataFrame) -> DataFrame:
+        """State plus delta per group (NULL-safe keys); empty groups dropped."""
+        names = list(self.measures())
+        if state is None:
+            merged = delta
+        else:
+            d = delta.select(*[F.col(k).alias(f"_d_{k}") for k in self.keys],
+                             *[F.col(m).alias(f"_d_{m}") for m in names])
+            cond = None
+            for k in self.keys:
+                c = state[k].eqNullSafe(d[f"_d_{k}"])
+                cond = c if cond is None else cond & c
+            joined = state.join(d, cond, "full_outer")
+            merged = joined.select(
+                *[F.coalesce(state[k], d[f"_d_{k}"]).alias(k) for k in self.keys],
+                *[(F.coalesce(state[m], F.lit(0)) + F.coalesce(d[f"_d_{m}"], F.lit(0))).alias(m)
+                  for m in names])
+        return merged.select(*self.keys, *[F.col(m).cast(self._type(m)).alias(m) for m in names]
+                             ).where(F.col("_rows") > 0)
+
+    @staticmethod
+    def _type(measure: str) -> str:
+        return SUM_TYPE if measure.startswith("_sum") else "bigint"
+
+
+def _orders(t: dict[str, Touched]) -> Touched | None:
+    return t.get("orders")
+
+
+def _deliveries(t: dict[str, Touched]) -> Touched | None:
+    return t.get("delivery_logs")
+
+
+def _delivered(status: Column) -> Column:
+    return F.coalesce(status == F.lit(DELIVERED), F.lit(False)).cast("int")
+
+
+DAILY_REVENUE = DeltaReport(
+    name="daily_revenue_by_city",
+    keys=("order_date", "city"),
+    measures=lambda: {
+        "_rows": _delivered(F.col("status")),
+        "_orders": _delivered(F.col("status")) * F.col("order_id").isNotNull().cast("int"),
+        "_sum_total": F.when(F.col("status") == DELIVERED, F.col("order_total")),
+        "_n_total": _delivered(F.col("status")) * F.col("order_total").isNotNull().cast("int"),
+    },
+    rows=lambda t: None if _orders(t) is None else Touched(
+        *[None if df is None else df.withColumn("order_date", X.calendar_day("order_date"))
+          for df in (_orders(t).before, _orders(t).after)]),
+    publish=lambda s: s.select(
+        "order_date", "city",
+        F.when(F.col("_n_total") > 0, F.round(F.col("_sum_total").cast("decimal(20,2)"), 2))
+        .cast("decimal(21,2)").alias("total_revenue"),
+        F.col("_orders").alias("total_orders"),
+        F.when(F.col("_n_total") > 0, F.round(F.try_divide(
+            F.col("_sum_total").cast("decimal(20,2)"), F.col("_orders").cast("decimal(20,0)")), 2))
+        .cast("decimal(21,2)").alias("avg_basket_size")),
+    order=lambda: [F.col("order_date"), F.col("city")],
+)
+
+ZONE_PERFORMANCE = DeltaReport(
+    name="delivery_zone_performance",
+    keys=("zone",),
+    measures=lambda: {
+        "_rows": F.lit(1),
+        "_attempts": F.col("delivery_id").isNotNull().cast("int"),
+        "_failed": F.coalesce(F.col("status") == FAILED, F.lit(False)).cast("int"),
+        "_sum_success_mins": F.when((F.col("status") == SUCCESS),
+                                    F.col("delivery_duration_mins").cast("decimal(12,2)")),
+        "_n_success": F.coalesce((F.col("status") == SUCCESS)
+                                 & F.col("delivery_duration_mins").isNotNull(), F.lit(False)).cast("int"),
+    },
+    rows=_deliveries,
+    publish=lambda s: s.select(
+        "zone",
+        F.round(F.try_divide(F.col("_sum_success_mins").cast("decimal(22,2)"), F.col("_n_success")), 2)
+        .cast("double").alias("avg_delivery_time_mins"),
+        X.exact_ratio("_failed", "_attempts", 4).alias("failure_rate"),
+        F.col("_attempts").alias("total_attempts")),
+    order=lambda: [F.col("zone")],
+)
+
+
+def _product_lines(t: dict[str, Touched]) -> Touched | None:
+    """Lines (joined to their order's status) touched by the batch: lines with a new
+    version, and lines of orders with a new version (status change or late arrival)."""
+    items, orders = t.get("order_items"), t.get("orders")
+    if items is None and orders is None:
+        return None
+    return t.get("_product_lines")
+
+
+PRODUCT_RETURNS = DeltaReport(
+    name="product_return_summary",
+    keys=("product_id", "product_name", "category"),
+    measures=lambda: {
+        "_rows": F.lit(1),
+        "_returned": F.when(F.col("status") == RETURNED, F.col("qty")),
+        "_sold": F.col("qty"),
+        "_n_qty": F.col("qty").isNotNull().cast("int"),
+    },
+    rows=_product_lines,
+    publish=lambda s: s.select(
+        "product_id", "product_name", "category",
+        F.coalesce(F.col("_returned"), F.lit(0)).alias("return_count"),
+        F.when(F.col("_n_qty") > 0, F.col("_sold")).alias("total_sold_count"),
+        X.exact_ratio(F.coalesce(F.col("_returned"), F.lit(0)),
+                      F.when(F.col("_n_qty") > 0, F.col("_sold")), 4).alias("return_rate")),
+    order=lambda: [F.col("return_count").desc(), F.col("product_id"), F.col("product_name"),
+                   F.col("category")],
+)
+
+REPORTS = {r.name: r for r in (DAILY_REVENUE, ZONE_PERFORMANCE, PRODUCT_RETURNS)}
+
+
+def attach_product_lines(spark: SparkSession, touched: dict[str, Touched], items_before: DataFrame | None,
+                         items_after: DataFrame | None, orders_before: DataFrame | None,
+                         orders_after: DataFrame | None) -> None:
+    """Add the touched lines, each side joined to the orders of the same side."""
+    keys = []
+    if "order_items" in touched:
+        t = touched["order_items"]
+        keys += [df.select("item_id") for df in (t.before, t.after) if df is not None]
+    if "orders" in touched:
+        t = touched["orders"]
+        ids = [df.select("order_id") for df in (t.before, t.after) if df is not None]
+        for side in (items_before, items_after):
+            if side is not None:
+                for i in ids:
+                    keys.append(side.join(i, "order_id", "left_semi").select("item_id"))
+    if not keys:
+        return
+    key_df = keys[0]
+    for k in keys[1:]:
+        key_df = key_df.unionByName(k)
+    key_df = key_df.distinct().select(F.col("item_id").alias("_i"))
+
+    def side(items: DataFrame | None, orders: DataFrame | None) -> DataFrame | None:
+        if items is None or orders is None:
+            return None
+        lines = items.join(key_df, items["item_id"].eqNullSafe(key_df["_i"]), "left_semi")
+        return lines.join(orders.select("order_id", "status"), "order_id")
+
+    touched["_product_lines"] = Touched(side(items_before, orders_before), side(items_after, orders_after))
+
+
+def apply_deltas(spark: SparkSession, root: str, touched: dict[str, Touched], names: list[str],
+                 batch_id: int) -> None:
+    """Fold one batch's deltas into each named report's state (tagged with the batch)."""
+    for name in names:
+        report = REPORTS[name]
+        delta = report.delta(touched)
+        if delta is None:
+            continue
+        path = f"{root}/gold_state/{name}"
+        state = tables.read_table(spark, path, batch_id)
+        tables.write_version(report.merge(state, delta), path, tag=batch_id)
+
+
+def published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The report as it stands, in its usual order."""
+    report = REPORTS[name]
+    state = tables.read_table(spark, f"{root}/gold_state/{name}")
+    if state is None:
+        return None
+    return report.publish(state).orderBy(*report.order())
