@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from freshlake.operators import audit, cleansing
 from freshlake.operators.dedupe import latest_row_per_key as _latest_row_per_key
 from freshlake.plans import layers
-from freshlake.plans import customers, delivery, products, quality, reports, revenue, sql_reports
+from freshlake.plans import (customers, delivery, models, products, quality, reports, revenue,
+                             segments, sql_reports)
 from freshlake.session import ensure_utc, new_work_dir
 from freshlake.sources import tables
 from freshlake.sources.raw import read_raw_table, read_raw_tables
@@ -325,3 +326,47 @@ def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
                                     spec.silver_table)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return revenue.revenue_restatement(read_raw_table(spark, root, ORDERS.bronze_table),
+                                       read_raw_table(spark, root, ORDER_ITEMS.bronze_table),
+                                       _orders_silver(spark, root))
+
+
+# --- identity and segments -------------------------------------------------------------
+
+def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    new_work_dir(spark, "identity")  # makes sure a checkpoint folder is configured
+    return segments.customer_identity_resolution(clean_customers(spark, root))
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    new_work_dir(spark, "segments")
+    return segments.customer_segments_kmeans(_orders_silver(spark, root), clean_customers(spark, root))
+
+
+# --- models and forecasts --------------------------------------------------------------
+
+def delivery_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    s = silver_from_raw(spark, root)
+    return models.delivery_failure_model(s["delivery_logs"], s["orders"], s["order_items"])
+
+
+def delivery_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    s = silver_from_raw(spark, root)
+    return models.delivery_duration_model(s["delivery_logs"], s["orders"], s["order_items"])
+
+
+def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    s = silver_from_raw(spark, root)
+    return models.return_propensity_model(s["orders"], s["order_items"])
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.product_demand_forecast(*reversed(_items_and_orders(spark, root)))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.product_recommendations(*reversed(_items_and_orders(spark, root)))

@@ -159,3 +159,80 @@ def approx_order_value_quantiles_by_city(orders: DataFrame, accuracy: int = 1000
         "city", "orders",
         F.col("_q")[0].cast("decimal(10,2)").alias("p50_total"),
         F.col("_q")[1].cast("decimal(10,2)").alias("p95_total"))
+
+
+def _as_of_versions(raw: DataFrame, key: str) -> DataFrame:
+    """Per key, the winning raw row as of each load date on which the key got a row,
+    valid from that date (``_from``) until the key's next load date (``_to``, exclusive;
+    NULL for the last).
+
+    A running maximum over the key's rows ordered by load date: the same rule as
+    :func:`freshlake.operators.dedupe.latest_row_per_key`, applied to each prefix of
+    loads. Windows are per key, whose rows are the few versions of one record.
+    """
+    from freshlake.specs import INGESTED_DATE, SOURCE_FILE
+    others = [c for c in raw.columns if c not in (key, SOURCE_FILE, INGESTED_DATE)]
+    packed = F.struct(F.col(SOURCE_FILE).alias("_0"), F.col(INGESTED_DATE).alias("_1"),
+                      *[F.col(c).alias(f"_{i + 2}") for i, c in enumerate(others)])
+    running = Window.partitionBy(key).orderBy(INGESTED_DATE).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    versions = raw.select(key, F.col(INGESTED_DATE).alias("_from"), F.max(packed).over(running).alias("_w")
+                          ).dropDuplicates([key, "_from"])
+    nxt = Window.partitionBy(key).orderBy("_from")
+    versions = versions.withColumn("_to", F.lead("_from").over(nxt))
+    return versions.select(
+        key, "_from", "_to",
+        F.col("_w._0").alias(SOURCE_FILE), F.col("_w._1").alias(INGESTED_DATE),
+        *[F.col(f"_w._{i + 2}").alias(c) for i, c in enumerate(others)]).select(
+        *raw.columns, "_from", "_to")
+
+
+def revenue_restatement(raw_orders: DataFrame, raw_items: DataFrame, final_orders: DataFrame,
+                        lag_days: int = 1) -> DataFrame:
+    """How each day's delivered revenue per city changed between its first report and
+    the final figures.
+
+    The first report of day d is the city report computed from the rows loaded up to
+    d + ``lag_days``. Instead of recomputing the report once per day, every order's and
+    line's versions are laid out on the load-date axis (:func:`_as_of_versions`); an
+    order counts in the first report of its day d when the version valid at d + lag has
+    that day, and its total sums the line versions valid at the same cutoff (an
+    equi-join on the order id with a range condition). ``final_orders`` is silver orders
+    over all rows.
+    """
+    from freshlake.operators.cleansing import attach_totals, parse_orders
+
+    orders = parse_orders(_as_of_versions(raw_orders, "order_id"))
+    dated = orders.withColumn("_day", X.calendar_day("order_date")).withColumn(
+        "_cutoff", F.date_add("_day", lag_days))
+    valid = ((F.col("_from") <= F.col("_cutoff"))
+             & (F.col("_to").isNull() | (F.col("_cutoff") < F.col("_to"))))
+    first_orders = dated.where(F.col("_day").isNotNull() & valid)
+
+    items = _as_of_versions(raw_items, "item_id")
+    # Each line version priced as the silver step prices it.
+    priced = items.select("item_id", "_from", "_to", "order_id", "qty", "unit_price", "discount_pct")
+    priced = priced.withColumns({
+        "unit_price": X.to_money("unit_price"), "discount_pct": X.to_percent("discount_pct")})
+    priced = priced.withColumns({
+        "net_price": X.net_price("qty", "unit_price", "discount_pct"),
+        "discount_amount": X.discount_amount("qty", "unit_price", "discount_pct")})
+    cut = first_orders.where(F.col("order_id").isNotNull()).select("order_id", "_cutoff")
+    line_at_cut = cut.join(priced, "order_id").where(
+        (F.col("_from") <= F.col("_cutoff")) & (F.col("_to").isNull() | (F.col("_cutoff") < F.col("_to"))))
+    totals = line_at_cut.groupBy("order_id").agg(F.sum("net_price").alias("order_total"),
+                                                 F.sum("discount_amount").alias("total_discount"))
+    first = daily_revenue_by_city(attach_totals(first_orders.select(*raw_orders.columns), totals))
+    final = daily_revenue_by_city(final_orders).where(F.col("order_date").isNotNull())
+    f1 = first.select("order_date", F.col("city").alias("_c1"), F.col("total_revenue").alias("first_revenue"),
+                      F.col("total_orders").alias("first_orders"))
+    f2 = final.select(F.col("order_date").alias("_d2"), F.col("city").alias("_c2"),
+                      F.col("total_revenue").alias("final_revenue"), F.col("total_orders").alias("final_orders"))
+    joined = f1.join(f2, (f1["order_date"] == f2["_d2"]) & f1["_c1"].eqNullSafe(f2["_c2"]), "full_outer")
+    zero = F.lit(0).cast("decimal(21,2)")
+    return joined.select(
+        F.coalesce("order_date", "_d2").alias("order_date"),
+        F.when(F.col("order_date").isNotNull(), F.col("_c1")).otherwise(F.col("_c2")).alias("city"),
+        "first_revenue", "final_revenue", "first_orders", "final_orders",
+        (F.coalesce("final_revenue", zero) - F.coalesce("first_revenue", zero)).cast("decimal(22,2)")
+        .alias("revenue_change"))
