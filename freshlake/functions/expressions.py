@@ -30,6 +30,11 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def file_name(c: ColumnOrName) -> Column:
+    """The last path segment of a file URI (the business file's own name)."""
+    return F.regexp_extract(_col(c), r"[^/]*$", 0)
+
+
 def mask_sha256(c: ColumnOrName) -> Column:
     """Unsalted SHA-256 of the exact UTF-8 text as 64 lowercase hex characters.
 

@@ -16,7 +16,7 @@ SELECT order_id, customer_id, order_date, city, payment_mode, status,
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY order_id
-    ORDER BY _source_file DESC, _ingested_date DESC, customer_id DESC NULLS LAST,
+    ORDER BY regexp_extract(_source_file, '[^/]*$') DESC, _ingested_date DESC, _source_file DESC, customer_id DESC NULLS LAST,
              order_date DESC NULLS LAST, city DESC NULLS LAST, payment_mode DESC NULLS LAST,
              status DESC NULLS LAST) AS rn
   FROM raw_orders)
@@ -28,7 +28,7 @@ latest_customers AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY customer_id
-      ORDER BY _source_file DESC, _ingested_date DESC, name DESC NULLS LAST,
+      ORDER BY regexp_extract(_source_file, '[^/]*$') DESC, _ingested_date DESC, _source_file DESC, name DESC NULLS LAST,
                email DESC NULLS LAST, phone DESC NULLS LAST, city DESC NULLS LAST,
                registered_on DESC NULLS LAST, loyalty_points DESC NULLS LAST) AS rn
     FROM raw_customers) WHERE rn = 1
@@ -44,7 +44,7 @@ latest_items AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY item_id
-      ORDER BY _source_file DESC, _ingested_date DESC, order_id DESC NULLS LAST,
+      ORDER BY regexp_extract(_source_file, '[^/]*$') DESC, _ingested_date DESC, _source_file DESC, order_id DESC NULLS LAST,
                product_id DESC NULLS LAST, product_name DESC NULLS LAST,
                category DESC NULLS LAST, qty DESC NULLS LAST, unit_price DESC NULLS LAST,
                discount_pct DESC NULLS LAST) AS rn
@@ -85,7 +85,7 @@ latest_deliveries AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY delivery_id
-      ORDER BY _source_file DESC, _ingested_date DESC, order_id DESC NULLS LAST,
+      ORDER BY regexp_extract(_source_file, '[^/]*$') DESC, _ingested_date DESC, _source_file DESC, order_id DESC NULLS LAST,
                rider_id DESC NULLS LAST, pickup_time DESC NULLS LAST,
                delivery_time DESC NULLS LAST, zone DESC NULLS LAST,
                distance_km DESC NULLS LAST, status DESC NULLS LAST) AS rn

@@ -2,9 +2,11 @@
 
 Feeds deliver a record again when it is corrected (in a later business file) and when a
 whole file is reloaded (same file, later load date). The surviving version is the one
-from the greatest ``_source_file`` (file names sort by business date), then the latest
-``_ingested_date``. Any remaining tie is broken on the other columns, so the result is
-deterministic and independent of input order. All NULL keys form one group.
+from the greatest business file, then the latest ``_ingested_date``. Files are compared
+by name (``orders_<business date>_s<shard>.csv`` sorts by business date), then by full
+URI, so where a file was landed (a folder per load date, say) does not decide. Any
+remaining tie is broken on the other columns, so the result is deterministic and
+independent of input order. All NULL keys form one group.
 
 The choice is an aggregate, ``max(struct(order..., row...))`` per key, not a window: Spark
 combines it map-side before the shuffle, so a key delivered millions of times (or the
@@ -18,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshlake.functions.expressions import file_name
 from freshlake.specs import INGESTED_DATE, SOURCE_FILE
 
 _WINNER = "__winner"
@@ -37,9 +40,12 @@ def latest_row_per_key(
     columns = df.columns
     ranking = [c for c in order_by if c in columns]
     rest = [c for c in columns if c not in keys and c not in ranking]
-    # Field names are positional (_0, _1, ...) so user column names cannot collide.
-    fields = ranking + rest
-    packed = F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(fields)])
+    # Field names are positional (_0, _1, ...) so user column names cannot collide. Order:
+    # file name, load date, file URI, then the remaining columns.
+    has_file = SOURCE_FILE in ranking
+    fields = [c for c in ranking if c != SOURCE_FILE] + ([SOURCE_FILE] if has_file else []) + rest
+    lead = [file_name(SOURCE_FILE).alias("_n")] if has_file else []
+    packed = F.struct(*lead, *[F.col(c).alias(f"_{i}") for i, c in enumerate(fields)])
     winners = df.groupBy(*keys).agg(F.max(packed).alias(_WINNER))
     return winners.select(
         *[F.col(k) for k in keys],

@@ -28,13 +28,15 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     optionally ``total``, the number of rows.
 
     ``order`` must be a total order (end it with a unique column) for positions to be
-    deterministic. The range repartition has an explicit partition count, so adaptive
-    execution keeps its partitions as they are and the row ids stay stable.
+    deterministic. Range bounds come from a sample whose outcome depends on the order
+    rows arrive in, so the numbered rows are checkpointed once (to the shared checkpoint
+    folder) and both the per-partition counts and the final numbering read that copy.
     """
     n_parts = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
     ranged = (df.repartitionByRange(n_parts, *order)
               .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint())
     ranged = ranged.withColumns({
         "_part": F.shiftright("_mid", _ROW_BITS),
         "_row": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),

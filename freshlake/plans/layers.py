@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshlake.functions.expressions import file_name
 from freshlake.operators import cleansing
 from freshlake.operators.dedupe import latest_row_per_key
 from freshlake.plans.reports import gold_reports
@@ -223,16 +224,17 @@ def _newer_than_stored(batch: DataFrame, stored: DataFrame | None, key: str) ->
     """Batch rows (one per key) that win over the stored version of their key.
 
     The stored row is the winner of all earlier loads and keeps its lineage, and every
-    batch row is from a later load date, so comparing ``(_source_file, _ingested_date)``
+    batch row is from a later load date, so comparing (file name, load date, file URI)
     with the stored row gives the same winner as choosing over all rows again.
     """
     if stored is None:
         return batch
-    old = stored.select(F.col(key).alias("_k"), F.col(SOURCE_FILE).alias("_sf"),
-                        F.col(INGESTED_DATE).alias("_d"), F.lit(True).alias("_stored"))
+    old = stored.select(F.col(key).alias("_k"), file_name(SOURCE_FILE).alias("_sn"),
+                        F.col(INGESTED_DATE).alias("_d"), F.col(SOURCE_FILE).alias("_sf"),
+                        F.lit(True).alias("_stored"))
     joined = batch.join(old, batch[key].eqNullSafe(old["_k"]), "left")
-    sf, d = F.col(SOURCE_FILE), F.col(INGESTED_DATE)
-    wins = F.col("_stored").isNull() | (sf > F.col("_sf")) | ((sf == F.col("_sf")) & (d >= F.col("_d")))
+    new = F.struct(file_name(SOURCE_FILE), F.col(INGESTED_DATE), F.col(SOURCE_FILE))
+    wins = F.col("_stored").isNull() | (new >= F.struct(F.col("_sn"), F.col("_d"), F.col("_sf")))
     return joined.where(wins).select(*batch.columns)
 
 

@@ -91,11 +91,10 @@ def product_pair_affinity(items: DataFrame, orders: DataFrame, min_support: floa
     """
     baskets = (_delivered_lines(items, orders).where(F.col("product_id").isNotNull())
                .select("order_id", "product_id").distinct())
-    n_baskets = baskets.agg(F.count_distinct("order_id").alias("_baskets"))
-    singles = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    # Single-row table of the basket count; joined by a constant key.
-    singles = singles.withColumn("_k", F.lit(1)).join(
-        F.broadcast(n_baskets.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    # The number of baskets is one scalar, carried into the plan as a literal.
+    n_baskets = baskets.agg(F.count_distinct("order_id")).first()[0]
+    singles = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_baskets", F.lit(n_baskets).cast("bigint"))
     frequent = singles.where(F.col("_n") >= F.lit(min_support) * F.col("_baskets"))
     kept = baskets.join(frequent.select("product_id"), "product_id")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))

@@ -172,7 +172,8 @@ def _as_of_versions(raw: DataFrame, key: str) -> DataFrame:
     """
     from freshlake.specs import INGESTED_DATE, SOURCE_FILE
     others = [c for c in raw.columns if c not in (key, SOURCE_FILE, INGESTED_DATE)]
-    packed = F.struct(F.col(SOURCE_FILE).alias("_0"), F.col(INGESTED_DATE).alias("_1"),
+    packed = F.struct(X.file_name(SOURCE_FILE).alias("_n"), F.col(INGESTED_DATE).alias("_1"),
+                      F.col(SOURCE_FILE).alias("_0"),
                       *[F.col(c).alias(f"_{i + 2}") for i, c in enumerate(others)])
     running = Window.partitionBy(key).orderBy(INGESTED_DATE).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
