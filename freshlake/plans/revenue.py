@@ -166,21 +166,22 @@ def _as_of_versions(raw: DataFrame, key: str) -> DataFrame:
     valid from that date (``_from``) until the key's next load date (``_to``, exclusive;
     NULL for the last).
 
-    A running maximum over the key's rows ordered by load date: the same rule as
-    :func:`freshlake.operators.dedupe.latest_row_per_key`, applied to each prefix of
-    loads. Windows are per key, whose rows are the few versions of one record.
+    The same rule as :func:`freshlake.operators.dedupe.latest_row_per_key`, applied to
+    each prefix of loads, in two steps: the best row per (key, load date) is a map-side
+    combined ``max``; a running ``max`` then runs over those, at most one row per load
+    date per key, so even a key with a large share of all rows never needs its rows in
+    one task.
     """
     from freshlake.specs import INGESTED_DATE, SOURCE_FILE
     others = [c for c in raw.columns if c not in (key, SOURCE_FILE, INGESTED_DATE)]
     packed = F.struct(X.file_name(SOURCE_FILE).alias("_n"), F.col(INGESTED_DATE).alias("_1"),
                       F.col(SOURCE_FILE).alias("_0"),
                       *[F.col(c).alias(f"_{i + 2}") for i, c in enumerate(others)])
-    running = Window.partitionBy(key).orderBy(INGESTED_DATE).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    versions = raw.select(key, F.col(INGESTED_DATE).alias("_from"), F.max(packed).over(running).alias("_w")
-                          ).dropDuplicates([key, "_from"])
-    nxt = Window.partitionBy(key).orderBy("_from")
-    versions = versions.withColumn("_to", F.lead("_from").over(nxt))
+    per_load = raw.groupBy(key, F.col(INGESTED_DATE).alias("_from")).agg(F.max(packed).alias("_b"))
+    running = Window.partitionBy(key).orderBy("_from").rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)
+    versions = per_load.select(key, "_from", F.max("_b").over(running).alias("_w"),
+                               F.lead("_from").over(Window.partitionBy(key).orderBy("_from")).alias("_to"))
     return versions.select(
         key, "_from", "_to",
         F.col("_w._0").alias(SOURCE_FILE), F.col("_w._1").alias(INGESTED_DATE),
