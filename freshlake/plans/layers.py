@@ -354,7 +354,7 @@ def read_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {name: tables.read_table(spark, lake.gold(name)) for name in GOLD_TABLES}
 
 
-# --- whole pipeline --------------------------------------------------------------------
+# --- whole run -------------------------------------------------------------------------
 
 def stored_row_counts(spark: SparkSession, lake: Lake) -> list[tuple[str, str, int]]:
     """(layer, table, rows) for all twelve stored tables."""
