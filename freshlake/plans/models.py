@@ -178,7 +178,8 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame, horizon_days: i
     weekday over the last ``weeks`` weeks (days without sales count as 0).
 
     Seasonal-naive by weekday: a robust baseline that needs only one aggregate per
-    (product, city, weekday) over the recent window.
+    (product, city, weekday) over the recent window. Lines with negative quantities
+    (data errors) can pull a mean below zero; forecasts are floored at 0.
     """
     delivered = orders.where(F.col("status") == DELIVERED).select(
         "order_id", "city", F.to_date("order_date").alias("day"))
@@ -190,17 +191,18 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame, horizon_days: i
             [], "product_id string, city string, forecast_date date, forecast_units double")
     window_start = last_day - dt.timedelta(days=7 * weeks - 1)
     recent = lines.where(F.col("day") >= F.lit(window_start))
-    by_weekday = recent.groupBy("product_id", "city", F.dayofweek("day").alias("_dow")).agg(
+    by_weekday = recent.groupBy(F.col("product_id").alias("_p"), F.col("city").alias("_c"),
+                                F.dayofweek("day").alias("_w")).agg(
         (F.sum(F.coalesce(F.col("qty"), F.lit(0))) / F.lit(float(weeks))).alias("forecast_units"))
     pairs = recent.select("product_id", "city").distinct()
     days = F.sequence(F.lit(last_day + dt.timedelta(days=1)), F.lit(last_day + dt.timedelta(days=horizon_days)))
     future = pairs.select("product_id", "city", F.explode(days).alias("forecast_date")).withColumn(
         "_dow", F.dayofweek("forecast_date"))
-    cond = ((future["product_id"] == by_weekday["product_id"]) & future["city"].eqNullSafe(by_weekday["city"])
-            & (future["_dow"] == by_weekday["_dow"]))
+    cond = ((F.col("product_id") == F.col("_p")) & F.col("city").eqNullSafe(F.col("_c"))
+            & (F.col("_dow") == F.col("_w")))
     return future.join(by_weekday, cond, "left").select(
-        future["product_id"], future["city"], "forecast_date",
-        F.coalesce(by_weekday["forecast_units"], F.lit(0.0)).alias("forecast_units"))
+        "product_id", "city", "forecast_date",
+        F.greatest(F.coalesce(F.col("forecast_units"), F.lit(0.0)), F.lit(0.0)).alias("forecast_units"))
 
 
 def product_recommendations(orders: DataFrame, items: DataFrame, k: int = 10, rank: int = 16,

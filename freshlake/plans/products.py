@@ -75,9 +75,8 @@ def approx_top_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     lines = items.where(F.col("product_id").isNotNull())
     per = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    total = F.sum("est_lines").over(Window.partitionBy())
-    return per.withColumn("_total", total).where(
-        F.col("est_lines") >= F.lit(min_share) * F.col("_total")).select("product_id", "est_lines")
+    total = lines.count()  # one number: the share's denominator
+    return per.where(F.col("est_lines") >= F.lit(min_share * total)).select("product_id", "est_lines")
 
 
 def product_pair_affinity(items: DataFrame, orders: DataFrame, min_support: float = 0.001) -> DataFrame:
