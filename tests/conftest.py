@@ -25,7 +25,7 @@ def spark(scratch_dir: str) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch_dir}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch_dir}/warehouse")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
