@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 LITERAL = "\udfff"  # stands for a space mark of the text itself; no valid text has this code
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-STREAMS = 4
+STREAMS = 2
 DROPOUT = 0.1
 ROW_LENGTH = 48  # longer words go through a heap one by one
 CACHED_WORDS = 400_000
@@ -169,15 +169,16 @@ class Encoder:
 
     def __init__(self, path: str, seed: int, dropout: float, streams: int = STREAMS):
         self.vocab, self.seed, self.dropout = vocabulary(path), seed, dropout
+        self.dtype = np.dtype("<u2") if self.vocab.n_pieces <= 2**16 else np.dtype("<i4")
         self.known: list[dict[str, bytes]] = [{} for _ in range(streams if dropout else 1)]
 
     def ids_of(self, symbols: np.ndarray) -> np.ndarray:
         """Ids of merged symbols, with bytes for what is not in the vocabulary."""
         if (symbols < self.vocab.n_pieces).all():
-            return symbols.astype("<i4")
+            return symbols.astype(self.dtype)
         parts = [[s] if s < self.vocab.n_pieces else self.vocab.byte_ids[list(self._char(s).encode())]
                  for s in symbols.tolist()]
-        return np.concatenate(parts).astype("<i4")
+        return np.concatenate(parts).astype(self.dtype)
 
     def _char(self, symbol: int) -> str:
         char = self.vocab.chars.get(symbol) or chr(symbol - self.vocab.first_foreign)
@@ -198,7 +199,7 @@ class Encoder:
                 merged = np.array([merge_long(self.vocab, row, key, self.dropout) for row, key in zip(symbols, keys, strict=True)])
             live = merged >= 0
             plain = ((merged < self.vocab.n_pieces) | ~live).all(axis=1)
-            flat, ends = merged[live].astype("<i4").tobytes(), (live.sum(axis=1).cumsum() * 4).tolist()
+            flat, ends = merged[live].astype(self.dtype).tobytes(), (live.sum(axis=1).cumsum() * self.dtype.itemsize).tolist()
             start = 0
             for word, end, easy, row in zip(same, ends, plain.tolist(), range(len(same)), strict=True):
                 known[word] = flat[start:end] if easy else self.ids_of(merged[row][live[row]]).tobytes()
@@ -211,12 +212,13 @@ class Encoder:
         out: list[np.ndarray] = [np.empty(0, "<i4")] * len(texts)
         for stream, rows in dealt.items():
             known = self.known[stream]
-            if len(known) > CACHED_WORDS:
-                known.clear()
             cut = [self.words(texts[at]) for at in rows]
-            self._learn(known, list({w for words in cut for w in words}.difference(known)), stream)
+            distinct = set().union(*cut)
+            if len(known) > CACHED_WORDS:
+                known = self.known[stream] = {word: known[word] for word in distinct & known.keys()}
+            self._learn(known, list(distinct - known.keys()), stream)
             for at, words in zip(rows, cut, strict=True):
-                out[at] = np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4")
+                out[at] = np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=self.dtype).astype("<i4")
         return out
 
     @staticmethod

@@ -96,9 +96,9 @@ def row_key() -> Column:
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: (``gram``, ``key``), where ``gram`` is a place in ``trigrams``."""
-    folded = F.lower(F.col("text"))
-    present = F.array_compact(F.array(*(F.when(F.contains(folded, F.lit(g)), F.lit(i)) for i, g in enumerate(trigrams))))
-    return docs.select(F.explode(present).alias("gram"), row_key().alias("key"))
+    folded = docs.select(row_key().alias("key"), F.lower("text").alias("folded"))
+    present = F.array(*(F.when(F.contains("folded", F.lit(g)), F.lit(i)) for i, g in enumerate(trigrams)))
+    return folded.select("key", F.explode(F.array_compact(present)).alias("gram"))
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> tuple[DataFrame, dict[str, Column]]:

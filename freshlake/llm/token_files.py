@@ -59,9 +59,10 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed numbers of ``dtype``."""
         cut = [WORD_START.split(text) for text in texts]
+        distinct = set().union(*cut)
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({word for words in cut for word in words}.difference(self.known))
+            self.known = {word: self.known[word] for word in distinct & self.known.keys()}
+        new = list(distinct - self.known.keys())
         for encoded, word in zip(self.tokenizer.encode_batch_fast(new, add_special_tokens=False), new, strict=True):
             self.known[word] = np.array(encoded.ids, dtype=self.dtype).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
