@@ -26,13 +26,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshlake.llm.text import portions
+
 SPACE = "▁"
 LITERAL = "\udfff"  # stands for a space mark of the text itself; no valid text has this code
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 STREAMS = 2
 DROPOUT = 0.1
 ROW_LENGTH = 48  # longer words go through a heap one by one
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 NONE = np.int64(1) << 40
 
 
@@ -240,7 +242,8 @@ def encode(text: Column, model: str, seed: int, dropout: float = DROPOUT) -> Col
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(encoder(model, seed, dropout).encode(texts.fillna("").tolist()), dtype=object)
+        pieces = encoder(model, seed, dropout)
+        return pd.Series([row for some in portions(texts.fillna("").tolist()) for row in pieces.encode(some)], dtype=object)
 
     return ids.asNondeterministic()(text)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,16 @@ def word_count(text: str = "text") -> Column:
 
 def documents(spark, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+
+
+def portions(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
+    """The texts in order, in lists of about so many characters, to bound what a task holds."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= characters:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

@@ -31,13 +31,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshlake.llm.text import whole_text
+from freshlake.llm.text import portions, whole_text
 from freshlake.session import new_work_dir
 
 SEQUENCE = 2048
 BATCH = 64
 END_ID = 0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 # A single space before a character starts a new word in byte-level vocabularies, so texts
 # may be cut there and each distinct word encoded once.
@@ -151,9 +151,10 @@ def write_documents(docs: DataFrame, folder: str, tokenizer: str, end_id: int =
                 store.create_dir(at, recursive=True)
                 writer = SequenceWriter(path, encoder.dtype)
             sizes = []
-            for ids in encoder.encode(batch["text"].tolist()):
-                writer.add(ids + end)
-                sizes.append(len(ids) // encoder.dtype.itemsize + 1)
+            for texts in portions(batch["text"].tolist()):
+                for ids in encoder.encode(texts):
+                    writer.add(ids + end)
+                    sizes.append(len(ids) // encoder.dtype.itemsize + 1)
             sizes = np.array(sizes, dtype=np.int64)
             yield pd.DataFrame({"part": part, "path": path, "doc_id": batch["doc_id"].astype("Int64"),
                                 "offset": offset + np.cumsum(sizes) - sizes, "n_tokens": sizes})
