@@ -237,15 +237,20 @@ def encoder(path: str, seed: int, dropout: float) -> Encoder:
 
 
 def encode(text: Column, model: str, seed: int, dropout: float = DROPOUT) -> Column:
-    """The ids of each text. ``model`` is the path of a SentencePiece model of merge type
-    that every executor can open; a dropout of 0 gives the model's own ids."""
+    """A struct of each text's ``ids`` and ``lossless``, whether they decode to the very text.
+    ``model`` is the path of a SentencePiece model of merge type that every executor can open;
+    a dropout of 0 gives the model's own ids."""
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        pieces = encoder(model, seed, dropout)
-        return pd.Series([row for some in portions(texts.fillna("").tolist()) for row in pieces.encode(some)], dtype=object)
+    @F.pandas_udf("ids array<int>, lossless boolean")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        pieces, ids, lossless = encoder(model, seed, dropout), [], []
+        for some in portions(texts.fillna("").tolist()):
+            rows = pieces.encode(some)
+            ids += rows
+            lossless += [pieces.decode(row) == text for row, text in zip(rows, some, strict=True)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
 
-    return ids.asNondeterministic()(text)
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, model: str) -> Column:
@@ -262,6 +267,5 @@ def decode(ids: Column, model: str) -> Column:
 def encode_documents(docs: DataFrame, model: str, seed: int, dropout: float = DROPOUT) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``lossless`` (whether the ids decode to the very
     text) for every row."""
-    encoded = docs.select("doc_id", "text", encode(F.col("text"), model, seed, dropout).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                          (decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    encoded = docs.select("doc_id", encode(F.col("text"), model, seed, dropout).alias("e"))
+    return encoded.select("doc_id", "e.ids", F.size("e.ids").cast("long").alias("n_tokens"), "e.lossless")
