@@ -19,14 +19,16 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshlake.llm.text import portions
+from freshlake.llm.text import portions, whole_text
 
 SPACE = "▁"
 LITERAL = "\udfff"  # stands for a space mark of the text itself; no valid text has this code
@@ -34,7 +36,7 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 STREAMS = 2
 DROPOUT = 0.1
 ROW_LENGTH = 48  # longer words go through a heap one by one
-CACHED_WORDS = 250_000
+CACHED_WORDS = 120_000
 NONE = np.int64(1) << 40
 
 
@@ -236,23 +238,6 @@ def encoder(path: str, seed: int, dropout: float) -> Encoder:
     return Encoder(path, seed, dropout)
 
 
-def encode(text: Column, model: str, seed: int, dropout: float = DROPOUT) -> Column:
-    """A struct of each text's ``ids`` and ``lossless``, whether they decode to the very text.
-    ``model`` is the path of a SentencePiece model of merge type that every executor can open;
-    a dropout of 0 gives the model's own ids."""
-
-    @F.pandas_udf("ids array<int>, lossless boolean")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        pieces, ids, lossless = encoder(model, seed, dropout), [], []
-        for some in portions(texts.fillna("").tolist()):
-            rows = pieces.encode(some)
-            ids += rows
-            lossless += [pieces.decode(row) == text for row, text in zip(rows, some, strict=True)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
-
-    return encoded.asNondeterministic()(text)
-
-
 def decode(ids: Column, model: str) -> Column:
     """The text of each row of ids."""
 
@@ -266,6 +251,23 @@ def decode(ids: Column, model: str) -> Column:
 
 def encode_documents(docs: DataFrame, model: str, seed: int, dropout: float = DROPOUT) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``lossless`` (whether the ids decode to the very
-    text) for every row."""
-    encoded = docs.select("doc_id", encode(F.col("text"), model, seed, dropout).alias("e"))
-    return encoded.select("doc_id", "e.ids", F.size("e.ids").cast("long").alias("n_tokens"), "e.lossless")
+    text) for every row. ``model`` is the path of a SentencePiece model of merge type that
+    every executor can open; a dropout of 0 gives the model's own ids."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = encoder(model, seed, dropout)
+        for batch in batches:
+            at = 0
+            for texts in portions(batch.column("text").to_pylist()):
+                rows = pieces.encode(texts)
+                sizes = np.array([len(row) for row in rows], dtype=np.int64)
+                ends = pa.array(np.concatenate([[0], sizes.cumsum()]), pa.int32())
+                lossless = [pieces.decode(row) == text for row, text in zip(rows, texts, strict=True)]
+                yield pa.record_batch({
+                    "doc_id": batch.column("doc_id").slice(at, len(rows)),
+                    "ids": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows), pa.int32())),
+                    "n_tokens": pa.array(sizes), "lossless": pa.array(lossless)})
+                at += len(rows)
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return texts.mapInArrow(encoded, "doc_id long, ids array<int>, n_tokens long, lossless boolean")
