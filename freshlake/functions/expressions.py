@@ -32,7 +32,7 @@ def _col(c: ColumnOrName) -> Column:
 
 def file_name(c: ColumnOrName) -> Column:
     """The last path segment of a file URI (the business file's own name)."""
-    return F.regexp_extract(_col(c), r"[^/]*$", 0)
+    return F.substring_index(_col(c), "/", -1)
 
 
 def mask_sha256(c: ColumnOrName) -> Column:

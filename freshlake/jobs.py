@@ -256,7 +256,8 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quarantine_bad_rows(silver_from_raw(spark, root))
+    """Stores accepted and quarantined silver rows in a new folder under the shared one."""
+    return quality.store_split(silver_from_raw(spark, root), new_work_dir(spark, "quarantine"))
 
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
@@ -369,4 +370,4 @@ def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return models.product_recommendations(*reversed(_items_and_orders(spark, root)))
+    return models.product_recommendations(*reversed(_items_and_orders(spark, root)), clean_customers(spark, root))

@@ -62,14 +62,15 @@ def parse_orders(orders: DataFrame) -> DataFrame:
     })
 
 
-def attach_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+def attach_totals(orders: DataFrame, totals: DataFrame,
+                  on: str | list[str] = "order_id") -> DataFrame:
     """Add ``order_total`` and ``total_discount`` from :func:`order_totals`.
 
     Orders without lines get 0.00; a total that does not fit ``decimal(10,2)`` becomes
     NULL (zero is filled first and the cast comes second, so an overflow never looks like
     zero). A NULL order id matches no total.
     """
-    joined = orders.join(totals, on="order_id", how="left")
+    joined = orders.join(totals, on=on, how="left")
     return joined.withColumns({
         "order_total": X.fill_zero("order_total", "decimal(20,2)").try_cast(X.MONEY),
         "total_discount": X.fill_zero("total_discount", "decimal(20,2)").try_cast(X.MONEY),

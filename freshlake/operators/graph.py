@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(entities: DataFrame, links: DataFrame, entity: str = "id",
-                         value: str = "value", max_rounds: int = 100) -> DataFrame:
+                         value: str = "value") -> DataFrame:
     """(``entity``, ``component``, ``size``) for every entity; the component id is the
     smallest entity id in the component.
 
@@ -26,7 +26,7 @@ def connected_components(entities: DataFrame, links: DataFrame, entity: str = "i
     """
     edges = links.select(F.col(entity).alias("_e"), F.col(value).alias("_v")).distinct().checkpoint()
     labels = entities.select(F.col(entity).alias("_e"), F.col(entity).alias("_l")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         value_label = edges.join(labels, "_e").groupBy("_v").agg(F.min("_l").alias("_vl"))
         via_values = edges.join(value_label, "_v").groupBy("_e").agg(F.min("_vl").alias("_nl"))
         stepped = labels.join(via_values, "_e", "left").select(
@@ -39,8 +39,6 @@ def connected_components(entities: DataFrame, links: DataFrame, entity: str = "i
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("_l").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "_l").select(F.col("_e").alias(entity), F.col("_l").alias("component"),
                                            "size")

@@ -84,14 +84,21 @@ def new_run_id() -> str:
 
 
 def landing_dates(spark: SparkSession, landing_root: str) -> list[dt.date]:
-    """Load dates present in a landing folder, ascending."""
+    """Load dates present in a landing folder, ascending.
+
+    A folder that is named otherwise is an error, since its files would not be loaded;
+    names beginning with ``_`` or ``.`` are working folders."""
     names = tables.FileSystem(spark, landing_root).list_names(landing_root)
-    out = []
+    out, odd = [], []
     for name in names:
+        if name.startswith(("_", ".")):
+            continue
         try:
             out.append(dt.date.fromisoformat(name))
         except ValueError:
-            continue
+            odd.append(name)
+    if odd:
+        raise ValueError(f"no load date (yyyy-MM-dd) in {landing_root}: {', '.join(sorted(odd))}")
     return sorted(out)
 
 

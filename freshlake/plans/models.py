@@ -10,6 +10,7 @@ driver. Training and scoring are split by date.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -162,13 +163,17 @@ def return_propensity_model(orders: DataFrame, items: DataFrame,
     score_x = _encode_all(train_f, feats.where(F.col("_day") >= F.lit(split)), encodings)
     numeric = ["order_hour", "order_weekday", "guest", "order_total", "total_discount", "line_count",
                "category_rate", "product_rate", *encodings.values()]
-    model = Pipeline(stages=[
+    _, scaler, curve = Pipeline(stages=[
         VectorAssembler(inputCols=numeric, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=1.0, maxIter=100),
-    ]).fit(train_x)
-    return model.transform(score_x).select(
-        "order_id", vector_to_array("probability")[1].alias("p_return"))
+    ]).fit(train_x).stages
+    # The fitted curve as a column expression, so that scoring needs no model on the executors.
+    logit = F.lit(float(curve.intercept))
+    for column, weight, mean, sd in zip(numeric, curve.coefficients, scaler.mean, scaler.std):
+        if sd > 0:
+            logit = logit + (F.col(column) - F.lit(float(mean))) * F.lit(float(weight / sd))
+    return score_x.select("order_id", (1 / (1 + F.exp(-logit))).alias("p_return"))
 
 
 def product_demand_forecast(orders: DataFrame, items: DataFrame, horizon_days: int = 7,
@@ -194,7 +199,8 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame, horizon_days: i
     by_weekday = recent.groupBy(F.col("product_id").alias("_p"), F.col("city").alias("_c"),
                                 F.dayofweek("day").alias("_w")).agg(
         (F.sum(F.coalesce(F.col("qty"), F.lit(0))) / F.lit(float(weeks))).alias("forecast_units"))
-    pairs = recent.select("product_id", "city").distinct()
+    # Every pair of the whole history, also those without a sale in the window.
+    pairs = lines.select("product_id", "city").distinct()
     days = F.sequence(F.lit(last_day + dt.timedelta(days=1)), F.lit(last_day + dt.timedelta(days=horizon_days)))
     future = pairs.select("product_id", "city", F.explode(days).alias("forecast_date")).withColumn(
         "_dow", F.dayofweek("forecast_date"))
@@ -205,18 +211,21 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame, horizon_days: i
         F.greatest(F.coalesce(F.col("forecast_units"), F.lit(0.0)), F.lit(0.0)).alias("forecast_units"))
 
 
-def product_recommendations(orders: DataFrame, items: DataFrame, k: int = 10, rank: int = 16,
+def product_recommendations(orders: DataFrame, items: DataFrame, customers: DataFrame, k: int = 10, rank: int = 16,
                             seed: int = 5) -> DataFrame:
     """Top ``k`` products each buying customer has not bought yet, by implicit-feedback
     ALS over delivered baskets (confidence grows with units bought).
 
-    Ids are numbered with :func:`global_position` rather than a driver-side index. Each
-    user's candidate list is ``k`` plus the most products any customer has bought, so
-    after removing bought products exactly the top ``k`` unbought remain.
+    Only customers in ``customers`` are served. Ids are numbered with
+    :func:`global_position` rather than a driver-side index. Customers are grouped by how
+    many products they have bought, in powers of two, and a group's candidate lists hold
+    ``k`` plus its bound: after removing bought products the top ``k`` unbought remain,
+    and the candidates grow with the purchases.
     """
     bought = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id", "qty").join(
         orders.where((F.col("status") == DELIVERED) & F.col("customer_id").isNotNull())
-        .select("order_id", "customer_id"), "order_id").groupBy("customer_id", "product_id").agg(
+        .select("order_id", "customer_id"), "order_id").join(
+        customers.select("customer_id"), "customer_id", "left_semi").groupBy("customer_id", "product_id").agg(
         F.sum(F.greatest(F.coalesce(F.col("qty"), F.lit(1)), F.lit(1))).alias("units"))
     users = global_position(bought.select("customer_id").distinct(), [F.col("customer_id")], "user")
     products = global_position(bought.select("product_id").distinct(), [F.col("product_id")], "item")
@@ -225,8 +234,13 @@ def product_recommendations(orders: DataFrame, items: DataFrame, k: int = 10, ra
         F.log1p(F.col("units").cast("double")).alias("rating"))
     model = ALS(rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
                 userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop").fit(ratings)
-    most_bought = ratings.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_bought)).select(
+    sizes = ratings.groupBy("user").count().select(
+        "user", F.ceil(F.log2("count")).cast("int").alias("power")).checkpoint()
+    powers = [r["power"] for r in sizes.select("power").distinct().collect()]  # at most 31
+    lists = [model.recommendForUserSubset(sizes.where(F.col("power") == p), k + 2 ** p) for p in sorted(powers)]
+    if not lists:
+        return users.sparkSession.createDataFrame([], "customer_id string, rank int, product_id string, score float")
+    recs = reduce(DataFrame.unionByName, lists).select(
         "user", F.explode("recommendations").alias("r")).select(
         "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     unbought = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")

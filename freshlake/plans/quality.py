@@ -6,6 +6,8 @@ pass) and then unpivoted, instead of one job per column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,16 +107,19 @@ def split_valid(silver: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return tagged.where(~bad).drop("reasons"), tagged.where(bad)
 
 
-def quarantine_bad_rows(silver: dict[str, DataFrame]) -> DataFrame:
-    """One row per silver row breaking a validity rule, with every rule it breaks."""
-    out = None
-    for table in (ORDERS.silver_table, ORDER_ITEMS.silver_table, DELIVERIES.silver_table,
-                  CUSTOMERS.silver_table):
-        key, _ = _rules(table)
-        _, bad = split_valid(silver[table], table)
-        part = bad.select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "reasons")
-        out = part if out is None else out.unionByName(part)
-    return out
+def store_split(silver: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Writes the accepted rows of each silver table to ``folder/accepted/<table>`` and the
+    others, with their reasons, to ``folder/quarantine/<table>``; returns the broken rules
+    of the quarantined rows as stored."""
+    spark = silver[ORDERS.silver_table].sparkSession
+    out = []
+    for table, rows in silver.items():
+        rows = rows.checkpoint()
+        for kind, part in zip(("accepted", "quarantine"), split_valid(rows, table)):
+            part.write.parquet(f"{folder}/{kind}/{table}")
+        out.append(spark.read.parquet(f"{folder}/quarantine/{table}").select(
+            F.lit(table).alias("table_name"), F.col(_rules(table)[0]).alias("key_value"), "reasons"))
+    return reduce(DataFrame.unionByName, out)
 
 
 def orphan_reference_report(silver: dict[str, DataFrame]) -> DataFrame:

@@ -26,11 +26,10 @@ def filter_status(df: DataFrame, value: str, column: str = "status") -> DataFram
     return df.where(F.col(column) == F.lit(value))
 
 
-def daily_revenue_by_city(orders: DataFrame) -> DataFrame:
+def revenue_by_day_and_city(orders: DataFrame) -> DataFrame:
     """Delivered revenue, order count and average basket per calendar day and city.
 
-    NULL day (unparsed time) and NULL city are groups of their own; sorted by day then
-    city, NULLs first.
+    NULL day (unparsed time) and NULL city are groups of their own.
     """
     delivered = filter_status(orders, DELIVERED)
     grouped = delivered.groupBy(
@@ -43,7 +42,12 @@ def daily_revenue_by_city(orders: DataFrame) -> DataFrame:
         "total_orders",
         F.round(F.try_divide(F.col("_revenue"), F.col("total_orders").cast("decimal(20,0)")), 2)
         .cast("decimal(21,2)").alias("avg_basket_size"),
-    ).orderBy("order_date", "city")
+    )
+
+
+def daily_revenue_by_city(orders: DataFrame) -> DataFrame:
+    """:func:`revenue_by_day_and_city` sorted by day then city, NULLs first."""
+    return revenue_by_day_and_city(orders).orderBy("order_date", "city")
 
 
 def join_items_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def customer_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def gold_reports(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four gold reports from silver tables keyed by silver name."""
     return {
-        "daily_revenue_by_city": daily_revenue_by_city(silver["orders"]),
+        "daily_revenue_by_city": revenue_by_day_and_city(silver["orders"]),
         "product_return_summary": product_return_summary(silver["order_items"], silver["orders"]),
         "delivery_zone_performance": delivery_zone_performance(silver["delivery_logs"]),
         "customer_summary": customer_summary(silver["orders"], silver["customers"]),

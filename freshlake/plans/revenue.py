@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshlake.functions import expressions as X
-from freshlake.plans.reports import DELIVERED, customer_summary, daily_revenue_by_city, filter_status
+from freshlake.plans.reports import DELIVERED, customer_summary, revenue_by_day_and_city, filter_status
 
 
 def revenue_reconciliation(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def revenue_reconciliation(orders: DataFrame, customers: DataFrame) -> DataFrame
     of partial results is needed; ``difference`` should be 0.00.
     """
     money = "decimal(38,2)"
-    city = daily_revenue_by_city(orders).select(F.lit("city").alias("_src"),
+    city = revenue_by_day_and_city(orders).select(F.lit("city").alias("_src"),
                                                 F.col("total_revenue").cast(money).alias("_amt"))
     cust = customer_summary(orders, customers).select(F.lit("customer").alias("_src"),
                                                       F.col("total_spend").cast(money).alias("_amt"))
@@ -87,7 +87,7 @@ def revenue_rollup_by_month(orders: DataFrame) -> DataFrame:
 
 
 def _dated_daily(orders: DataFrame) -> DataFrame:
-    return daily_revenue_by_city(orders).where(F.col("order_date").isNotNull()).select(
+    return revenue_by_day_and_city(orders).where(F.col("order_date").isNotNull()).select(
         "order_date", "city", "total_revenue")
 
 
@@ -222,10 +222,12 @@ def revenue_restatement(raw_orders: DataFrame, raw_items: DataFrame, final_order
     cut = first_orders.where(F.col("order_id").isNotNull()).select("order_id", "_cutoff")
     line_at_cut = cut.join(priced, "order_id").where(
         (F.col("_from") <= F.col("_cutoff")) & (F.col("_to").isNull() | (F.col("_cutoff") < F.col("_to"))))
-    totals = line_at_cut.groupBy("order_id").agg(F.sum("net_price").alias("order_total"),
+    # A corrected order date gives an order two cutoffs, each with lines of its own.
+    totals = line_at_cut.groupBy("order_id", "_cutoff").agg(F.sum("net_price").alias("order_total"),
                                                  F.sum("discount_amount").alias("total_discount"))
-    first = daily_revenue_by_city(attach_totals(first_orders.select(*raw_orders.columns), totals))
-    final = daily_revenue_by_city(final_orders).where(F.col("order_date").isNotNull())
+    first = revenue_by_day_and_city(attach_totals(first_orders.select(*raw_orders.columns, "_cutoff"), totals,
+                                                  ["order_id", "_cutoff"]))
+    final = revenue_by_day_and_city(final_orders).where(F.col("order_date").isNotNull())
     f1 = first.select("order_date", F.col("city").alias("_c1"), F.col("total_revenue").alias("first_revenue"),
                       F.col("total_orders").alias("first_orders"))
     f2 = final.select(F.col("order_date").alias("_d2"), F.col("city").alias("_c2"),

@@ -64,25 +64,33 @@ def _nearest(centres: list[list[float]]) -> Column:
 
 
 def customer_segments_kmeans(orders: DataFrame, customers: DataFrame, k: int = 5, seed: int = 7,
-                             reference_date: dt.date = SEGMENT_REFERENCE_DATE,
-                             max_rounds: int = 200) -> DataFrame:
+                             reference_date: dt.date = SEGMENT_REFERENCE_DATE) -> DataFrame:
     """Five segments of buying customers by order frequency, spend and recency.
 
     Spark ML's k-means (k-means|| start) gives the first centres; Lloyd rounds then run
     until the assignment no longer changes, so every customer ends nearer its own
-    segment's mean than any other's. Only the k centres travel to the driver.
+    segment's mean than any other's. A segment that becomes empty starts again at the
+    customer farthest from its own centre. Only the k centres travel to the driver.
     """
     points = _standardised_features(orders, customers, reference_date).checkpoint()
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = points.withColumn("segment", _nearest(centres)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         means = assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
-        if len(means) < k:
-            raise RuntimeError("a segment became empty")
         by_seg = {r["segment"]: [r[f] for f in FEATURES] for r in means}
-        centres = [by_seg[i] for i in range(k)]
+        empty = [i for i in range(k) if i not in by_seg]
+        if empty:
+            own = F.lit(0.0)
+            for i, centre in by_seg.items():
+                own = F.when(F.col("segment") == i, sum((F.col(f) - F.lit(c)) ** 2 for f, c in zip(FEATURES, centre))
+                             ).otherwise(own)
+            far = assigned.withColumn("_far", own).where("_far > 0").select(*FEATURES, "_far").distinct().orderBy(
+                F.col("_far").desc(), *FEATURES).limit(len(empty)).collect()
+            by_seg |= {i: [r[f] for f in FEATURES] for i, r in zip(empty, far)}
+        # Fewer distinct customers than segments leave some segments empty for good.
+        centres = [by_seg.get(i, [float("inf")] * len(FEATURES)) for i in range(k)]
         again = assigned.withColumn("_next", _nearest(centres))
         moved = again.where(F.col("_next") != F.col("segment")).limit(1).count()
         if moved == 0:
