@@ -27,7 +27,8 @@ MAJORITY = 0.6
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
-                   "samp small span strike strong sub sup time tt u var wbr br".split())
+                   "samp small span strike strong sub sup time tt u var wbr br script style noscript template svg button "
+                   "select textarea".split())
 SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe "
                     "svg canvas object menu dialog audio video title".split())
 # Closed by the start of the elements given, as HTML lets their end tags be left out.
@@ -80,7 +81,8 @@ class Lines(HTMLParser):
         return False
 
     def close_to(self, depth: int):
-        self.end_line()
+        if not self.skipping:
+            self.end_line()
         while len(self.open) > depth:
             self.skipping -= self.open.pop()[2]
 
@@ -99,7 +101,8 @@ class Lines(HTMLParser):
                 self.names[len(self.names)] = tag
                 self.skipping += 1
             return
-        self.end_line()
+        if not self.skipping:
+            self.end_line()
         names = [name for name, _, _ in self.open]
         if tag in BLOCKS_THAT_END_P and "p" in names:
             self.close_to(len(names) - 1 - names[::-1].index("p"))

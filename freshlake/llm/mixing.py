@@ -81,15 +81,28 @@ def lay_out(sized: DataFrame, targets: DataFrame, stretches: int) -> DataFrame:
             .drop("stretch", "shuffled", "upto", "before"))
 
 
+def golden_step(total: int) -> int:
+    """The step near the golden section of ``total`` whose multiples pass all points most
+    evenly: that with the smallest partial quotients of ``step / total``."""
+    def unevenness(step: int) -> int:
+        a, b, quotients = total, step, 0
+        while b:
+            quotients += a // b
+            a, b = b, a % b
+        return quotients
+
+    middle = round(total * (math.sqrt(5) - 1) / 2)
+    near = range(max(1, middle - 50), min(total, middle + 50) + 1)
+    return min((s for s in near if math.gcd(s, total) == 1), key=lambda s: (unevenness(s), abs(s - middle)), default=1)
+
+
 def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(``key``, ``rank``, ``slot``): the source of each slot, and which of the source's
     blocks stands there, counted from 0."""
     places = targets.select("source", source_key().alias("key"),
                             F.ceil(F.round("target") / block_words).alias("n")).where("n > 0")
     total = places.agg(F.sum("n")).first()[0] or 1
-    step = max(1, round(total * (math.sqrt(5) - 1) / 2))
-    while math.gcd(step, total) > 1:
-        step += 1
+    step = golden_step(total)
     back = pow(step, -1, total) if total > 1 else 0
     stretch = math.isqrt(total)
     first = F.sum("n").over(Window.orderBy(F.col("source").asc_nulls_last())) - F.col("n")  # a row for each source
