@@ -229,6 +229,10 @@ def rider_performance(spark: SparkSession, root: str) -> DataFrame:
     return delivery.rider_performance(clean_deliveries(spark, root))
 
 
+def zone_daily_sla(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.zone_daily_sla(clean_deliveries(spark, root))
+
+
 def zone_hourly_performance(spark: SparkSession, root: str) -> DataFrame:
     return delivery.zone_hourly_performance(clean_deliveries(spark, root))
 

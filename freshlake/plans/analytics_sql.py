@@ -255,6 +255,13 @@ SELECT zone, CAST(hour(pickup_time) AS INTEGER) AS pickup_hour, COUNT(delivery_i
 FROM silver_delivery_logs GROUP BY 1, 2
 """)
 
+ZONE_DAILY_SLA = with_silver(f"""
+SELECT zone, CAST(pickup_time AS DATE) AS delivery_day, COUNT(*) AS successes, COUNT(delivery_duration_mins) AS measured,
+       COUNT(*) FILTER (WHERE delivery_duration_mins <= 45) AS within_target,
+       {rounded("COUNT(*) FILTER (WHERE delivery_duration_mins <= 45)", 'COUNT(delivery_duration_mins)', 4)} AS sla_share
+FROM silver_delivery_logs WHERE status = 'success' GROUP BY 1, 2
+""")
+
 ATTEMPTS_CTE = """attempts AS (
   SELECT order_id, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE status = 'failed') AS failures,
          COUNT(*) FILTER (WHERE status = 'success') AS successes,

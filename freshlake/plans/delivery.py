@@ -34,6 +34,16 @@ def rider_performance(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def zone_daily_sla(deliveries: DataFrame, target_minutes: int = 45) -> DataFrame:
+    """Per zone and pickup day: successful deliveries, those with a known duration, those
+    within ``target_minutes``, and the share of the known ones that are."""
+    minutes = F.col("delivery_duration_mins")
+    grouped = deliveries.where(_is_success()).groupBy("zone", F.to_date("pickup_time").alias("delivery_day")).agg(
+        F.count(F.lit(1)).alias("successes"), F.count(minutes).alias("measured"),
+        F.count_if(minutes <= target_minutes).alias("within_target"))
+    return grouped.withColumn("sla_share", X.exact_ratio("within_target", "measured", 4))
+
+
 def zone_hourly_performance(deliveries: DataFrame) -> DataFrame:
     """Attempts, failure rate and mean successful minutes per zone and pickup hour."""
     grouped = deliveries.groupBy("zone", F.hour("pickup_time").alias("pickup_hour")).agg(

@@ -6,7 +6,9 @@ Two layouts, both readable by plain ``spark.read.parquet`` on the files they poi
 hidden staging folder (names starting with ``_`` are skipped by Spark's file listing)
 and then moved into ``<table>/_ingested_date=<D>/_load_id=<id>/`` with a single
 directory rename. Readers see all of an append or none of it, and the presence of that
-folder is the record that the load happened, so a restarted job can skip it.
+folder is the record that the load happened, so a restarted job can skip it. This needs a
+file system that renames folders atomically, as HDFS and local ones do; most object stores
+copy file by file, and a reader may then see part of an append.
 
 *Replaced whole (silver and gold).* Each write goes to a new version folder
 ``<table>/v<N>-<id>/``; it becomes current only when the write-once commit file

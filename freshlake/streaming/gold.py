@@ -4,8 +4,8 @@ Each report keeps, per group, additive measures (row counts, sums and non-NULL c
 from which the published figures follow exactly. For the rows a batch touched, the old
 versions' contributions are subtracted and the new versions' added, so a late line or
 a status correction restates the earlier day, product or zone it belongs to; a group
-whose row count drops to zero disappears. The state table holds one row per group, so a
-batch costs work proportional to the batch, not to the history.
+whose row count drops to zero disappears. The state table holds one row per group. It is
+rewritten for each batch, so a batch costs work in proportion to the groups as well.
 """
 
 from __future__ import annotations
