@@ -90,3 +90,18 @@ def similarity(a: Column, b: Column) -> Column:
         return pd.Series([likeness(decode(x)[1], decode(y)[1]) for x, y in zip(left, right, strict=True)], dtype=float)
 
     return alike(a, b)
+
+
+def compare(text: Column, *others: Column) -> Column:
+    """A struct of the text's ``fingerprint``, those of the ``others``, and the ``likeness`` of
+    each to it; like :func:`fingerprint` and :func:`similarity` together, in one pass."""
+
+    @F.pandas_udf("fingerprint string, others array<string>, likeness array<double>")
+    def compared(texts: pd.Series, *more: pd.Series) -> pd.DataFrame:
+        rows = []
+        for own, *rest in zip(texts, *more, strict=True):
+            own, rest = winnow(own), [winnow(other) for other in rest]
+            rows.append((encode(*own), [encode(*r) for r in rest], [likeness(own[1], r[1]) for r in rest]))
+        return pd.DataFrame(rows, columns=["fingerprint", "others", "likeness"])
+
+    return compared.asNondeterministic()(text, *others)
