@@ -18,14 +18,16 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from freshlake.functions.expressions import file_name
 from freshlake.operators import cleansing
 from freshlake.operators.dedupe import latest_row_per_key
-from freshlake.plans.reports import gold_reports
+from freshlake.plans.reports import unsorted_gold_reports
 from freshlake.session import ensure_utc
 from freshlake.sources import tables
 from freshlake.sources.feeds import feed_pattern, read_feed, stamp_lineage
@@ -174,8 +176,9 @@ def bronze_batch(spark: SparkSession, lake: Lake, spec: FeedSpec, load_date: dt.
     folder = tables.load_folder(lake.bronze(spec), load_date, run_id)
     if not tables.FileSystem(spark, folder).exists(folder):
         return None
-    return spark.read.parquet(folder).select(*spec.feed_columns, F.lit(load_date).alias(INGESTED_DATE),
-                                             SOURCE_FILE)
+    stored = StructType([*spec.schema.fields, StructField(SOURCE_FILE, StringType())])
+    return spark.read.schema(stored).parquet(folder).select(
+        *spec.feed_columns, F.lit(load_date).alias(INGESTED_DATE), SOURCE_FILE)
 
 
 # --- silver ----------------------------------------------------------------------------
@@ -251,85 +254,68 @@ def upsert_silver_increment(spark: SparkSession, lake: Lake, batches: dict[str,
 
     ``batches`` maps bronze table names to that load's rows. Orders whose lines were
     added, corrected or moved get their totals recomputed from stored silver items, even
-    when the order itself arrived on an earlier date.
+    when the order itself arrived on an earlier date. Only changed rows are written.
     """
     ensure_utc(spark)
     batches = dict(batches)
-    stored = {spec.silver_table: tables.read_table(spark, lake.silver(spec.silver_table))
-              for spec in SILVER_ORDER}
+    stored = read_silver(spark, lake)
     for spec in FEEDS:
         if spec.bronze_table not in batches and stored[spec.silver_table] is None:
             batches[spec.bronze_table] = empty_bronze(spark, spec)
 
-    def simple(spec: FeedSpec, clean) -> Callable[[], tuple[str, int | None]]:
-        def run():
-            batch = batches.get(spec.bronze_table)
-            if batch is None:
-                return spec.silver_table, None
-            winners = _newer_than_stored(clean(batch), stored[spec.silver_table], spec.key)
-            return spec.silver_table, tables.upsert_by_key(winners, lake.silver(spec.silver_table),
-                                                           spec.key, hook)
-        return run
-
-    def items_then_orders() -> list[tuple[str, int | None]]:
-        return _upsert_items_and_orders(spark, lake, batches, stored, hook)
-
-    results = in_parallel([simple(CUSTOMERS, cleansing.clean_customers),
-                           simple(DELIVERIES, cleansing.clean_deliveries), items_then_orders])
-    counts = dict(results[:2] + results[2])
-    for table, rows in counts.items():
-        if rows is None:
-            counts[table] = tables.read_table(spark, lake.silver(table)).count()
-    return counts
-
-
-def _upsert_items_and_orders(spark: SparkSession, lake: Lake, batches: dict[str, DataFrame],
-                             stored: dict[str, DataFrame | None], hook: Hook | None):
-    items_root = lake.silver(ORDER_ITEMS.silver_table)
-    orders_root = lake.silver(ORDERS.silver_table)
-    item_rows = order_rows = None
-    touched_orders = None
-    if ORDER_ITEMS.bronze_table in batches:
-        stored_items = stored[ORDER_ITEMS.silver_table]
-        new_items = _newer_than_stored(cleansing.clean_order_items(batches[ORDER_ITEMS.bronze_table]),
-                                       stored_items, ORDER_ITEMS.key)
-        # Orders gaining a line, and orders a corrected line moved away from.
-        touched_orders = new_items.select("order_id")
-        if stored_items is not None:
-            moved_from = stored_items.join(new_items.select(F.col(ORDER_ITEMS.key).alias("_i")),
-                                           stored_items[ORDER_ITEMS.key].eqNullSafe(F.col("_i")),
-                                           "left_semi").select("order_id")
-            touched_orders = touched_orders.unionByName(moved_from)
-        item_rows = tables.upsert_by_key(new_items, items_root, ORDER_ITEMS.key, hook)
-
-    raw_orders = batches.get(ORDERS.bronze_table)
-    latest_orders = latest_row_per_key(raw_orders, ORDERS.key) if raw_orders is not None else None
-    if latest_orders is not None:
-        order_keys = latest_orders.select("order_id")
-        touched_orders = order_keys if touched_orders is None else touched_orders.unionByName(order_keys)
-    if touched_orders is None:
-        return [(ORDER_ITEMS.silver_table, item_rows), (ORDERS.silver_table, order_rows)]
-    touched_orders = touched_orders.where(F.col("order_id").isNotNull()).distinct()
-    # The items version just written (or the stored one if no lines arrived).
-    items = tables.read_table(spark, items_root)
-    totals = (cleansing.order_totals(items.join(touched_orders, "order_id", "left_semi"))
-              if items is not None else
-              spark.createDataFrame([], "order_id string, order_total decimal(20,2), "
-                                        "total_discount decimal(20,2)"))
-    stored_orders = stored[ORDERS.silver_table]
-    parts = []
-    if latest_orders is not None:
-        winners = _newer_than_stored(latest_orders, stored_orders, ORDERS.key)
-        parts.append(cleansing.attach_totals(cleansing.parse_orders(winners), totals))
+    def upsert(spec: FeedSpec, clean) -> DataFrame | None:
+        batch = batches.get(spec.bronze_table)
+        if batch is None:
+            return None
+        winners = _newer_than_stored(clean(batch), stored[spec.silver_table], spec.key)
+        return tables.append_changes(winners, lake.silver(spec.silver_table), spec.key, hook)
+
+    def items_then_orders() -> None:
+        new_items = upsert(ORDER_ITEMS, cleansing.clean_order_items)
+        changed = _changed_orders(spark, lake, batches.get(ORDERS.bronze_table), new_items,
+                                  stored[ORDER_ITEMS.silver_table], stored[ORDERS.silver_table])
+        if changed is not None:
+            tables.append_changes(changed, lake.silver(ORDERS.silver_table), ORDERS.key, hook)
+
+    in_parallel([lambda: upsert(CUSTOMERS, cleansing.clean_customers),
+                 lambda: upsert(DELIVERIES, cleansing.clean_deliveries), items_then_orders])
+    names = [spec.silver_table for spec in SILVER_ORDER]
+    now = read_silver(spark, lake)
+    return dict(zip(names, in_parallel([now[name].count for name in names]), strict=True))
+
+
+def _changed_orders(spark: SparkSession, lake: Lake, raw_orders: DataFrame | None, new_items: DataFrame | None,
+                    old_items: DataFrame | None, stored_orders: DataFrame | None) -> DataFrame | None:
+    """Silver rows of the orders in ``raw_orders`` and of those that gained, changed or lost
+    a line in ``new_items``, with totals from the stored items; None without either."""
+    ids = []
+    if new_items is not None:
+        ids.append(new_items.select("order_id"))
+        if old_items is not None:  # orders that a corrected line moved away from
+            ids.append(old_items.join(new_items.select(F.col(ORDER_ITEMS.key).alias("_i")),
+                                      old_items[ORDER_ITEMS.key].eqNullSafe(F.col("_i")), "left_semi")
+                       .select("order_id"))
+    versions = []
+    if raw_orders is not None:
+        ids.append(raw_orders.select("order_id"))
+        versions.append(cleansing.parse_orders(latest_row_per_key(raw_orders, ORDERS.key)))
+    if not ids:
+        return None
+    touched = reduce(DataFrame.unionByName, ids).distinct()
     if stored_orders is not None:
-        retotal = stored_orders.join(touched_orders, "order_id", "left_semi")
-        if parts:
-            retotal = retotal.join(parts[0].select(F.col("order_id").alias("_o")),
-                                   retotal["order_id"].eqNullSafe(F.col("_o")), "left_anti")
-        parts.append(cleansing.attach_totals(retotal.drop("order_total", "total_discount"), totals))
-    changed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    order_rows = tables.upsert_by_key(changed, orders_root, ORDERS.key, hook)
-    return [(ORDER_ITEMS.silver_table, item_rows), (ORDERS.silver_table, order_rows)]
+        of_touched = stored_orders.join(touched.withColumnRenamed("order_id", "_o"),
+                                        F.col("order_id").eqNullSafe(F.col("_o")), "left_semi")
+        versions.append(of_touched.drop("order_total", "total_discount"))
+    items = tables.read_table(spark, lake.silver(ORDER_ITEMS.silver_table))
+    totals = cleansing.order_totals(items.join(touched, "order_id", "left_semi"))
+    return cleansing.attach_totals(
+        latest_row_per_key(reduce(DataFrame.unionByName, versions), ORDERS.key), totals)
+
+
+def compact_silver(spark: SparkSession, lake: Lake) -> None:
+    """Fold the changes of all silver tables, which each load adds to, into one folder a
+    table. Worth a call every few dozen loads, since reads merge all changes."""
+    in_parallel([partial(tables.compact, spark, lake.silver(spec.silver_table)) for spec in SILVER_ORDER])
 
 
 # --- gold ------------------------------------------------------------------------------
@@ -340,7 +326,7 @@ def refresh_gold(spark: SparkSession, lake: Lake, run_id: str | None = None,
     four writes run side by side."""
     ensure_utc(spark)
     log = RunLog(spark, lake, run_id) if run_id else None
-    reports = gold_reports(read_silver(spark, lake))
+    reports = unsorted_gold_reports(read_silver(spark, lake))
 
     def write(name: str):
         def run():

@@ -19,6 +19,7 @@ FAILED = "failed"
 
 PROFILE_COLUMNS = ("customer_id", "name", "email", "phone", "city", "registered_on",
                    "loyalty_points")
+PRODUCT_COLUMNS = ("product_id", "product_name", "category")
 
 
 def filter_status(df: DataFrame, value: str, column: str = "status") -> DataFrame:
@@ -66,19 +67,21 @@ def _return_measures(joined: DataFrame) -> list:
     ]
 
 
-def product_return_summary(items: DataFrame, orders: DataFrame) -> DataFrame:
+def returns_by_product(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per product id, name and category: units on returned orders, units on orders of
-    any status, and their ratio to 4 places. Sorted by returns descending, then keys."""
+    any status, and their ratio to 4 places."""
     joined = join_items_orders(items, orders)
-    keys = ["product_id", "product_name", "category"]
-    grouped = joined.groupBy(*keys).agg(*_return_measures(joined))
-    return grouped.withColumn(
-        "return_rate", X.exact_ratio("return_count", "total_sold_count", 4)
-    ).orderBy(F.col("return_count").desc(), *keys)
+    grouped = joined.groupBy(*PRODUCT_COLUMNS).agg(*_return_measures(joined))
+    return grouped.withColumn("return_rate", X.exact_ratio("return_count", "total_sold_count", 4))
 
 
-def delivery_zone_performance(deliveries: DataFrame) -> DataFrame:
-    """Per zone: mean successful duration, failure rate and attempts; sorted by zone."""
+def product_return_summary(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """:func:`returns_by_product` sorted by returns descending, then keys."""
+    return returns_by_product(items, orders).orderBy(F.col("return_count").desc(), *PRODUCT_COLUMNS)
+
+
+def performance_by_zone(deliveries: DataFrame) -> DataFrame:
+    """Per zone: mean successful duration, failure rate and attempts."""
     status = F.col("status")
     grouped = deliveries.groupBy("zone").agg(
         X.exact_mean_2dp("delivery_duration_mins", status == F.lit(SUCCESS))
@@ -91,7 +94,12 @@ def delivery_zone_performance(deliveries: DataFrame) -> DataFrame:
         "avg_delivery_time_mins",
         X.exact_ratio("_failed", "total_attempts", 4).alias("failure_rate"),
         "total_attempts",
-    ).orderBy("zone")
+    )
+
+
+def delivery_zone_performance(deliveries: DataFrame) -> DataFrame:
+    """:func:`performance_by_zone` sorted by zone."""
+    return performance_by_zone(deliveries).orderBy("zone")
 
 
 def delivered_spend_by_customer(orders: DataFrame) -> DataFrame:
@@ -103,12 +111,11 @@ def delivered_spend_by_customer(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def spend_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every silver customer's profile with lifetime delivered spend, order count and
     latest delivered order time; 0.00, 0 and NULL without delivered orders.
 
-    Guest orders (NULL id) and ids naming no customer add to nobody. Sorted by spend
-    descending, then customer id.
+    Guest orders (NULL id) and ids naming no customer add to nobody.
     """
     spend = delivered_spend_by_customer(orders)
     joined = customers.select(*PROFILE_COLUMNS).join(spend, on="customer_id", how="left")
@@ -117,14 +124,30 @@ def customer_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
         X.fill_zero(F.round("_spend", 2), "decimal(21,2)").cast("decimal(21,2)").alias("total_spend"),
         X.fill_zero("_orders", "bigint").alias("order_count"),
         F.col("_last").alias("last_order_date"),
-    ).orderBy(F.col("total_spend").desc(), "customer_id")
+    )
+
+
+def customer_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`spend_by_customer` sorted by spend descending, then customer id."""
+    return spend_by_customer(orders, customers).orderBy(F.col("total_spend").desc(), "customer_id")
 
 
 def gold_reports(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four gold reports from silver tables keyed by silver name."""
     return {
-        "daily_revenue_by_city": revenue_by_day_and_city(silver["orders"]),
+        "daily_revenue_by_city": daily_revenue_by_city(silver["orders"]),
         "product_return_summary": product_return_summary(silver["order_items"], silver["orders"]),
         "delivery_zone_performance": delivery_zone_performance(silver["delivery_logs"]),
         "customer_summary": customer_summary(silver["orders"], silver["customers"]),
     }
+
+
+def unsorted_gold_reports(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of :func:`gold_reports`, to be stored: a table keeps no order, so none is
+    paid for."""
+    return {
+        "daily_revenue_by_city": revenue_by_day_and_city(silver["orders"]),
+        "product_return_summary": returns_by_product(silver["order_items"], silver["orders"]),
+        "delivery_zone_performance": performance_by_zone(silver["delivery_logs"]),
+        "customer_summary": spend_by_customer(silver["orders"], silver["customers"]),
+    }

@@ -10,12 +10,14 @@ folder is the record that the load happened, so a restarted job can skip it. Thi
 file system that renames folders atomically, as HDFS and local ones do; most object stores
 copy file by file, and a reader may then see part of an append.
 
-*Replaced whole (silver and gold).* Each write goes to a new version folder
-``<table>/v<N>-<id>/``; it becomes current only when the write-once commit file
-``<table>/_commits/<N>`` naming it is created. Readers resolve the latest commit, so they
-never see a half-written version, and a failed write leaves only an unreferenced folder.
-Keyed upserts build the merged table from the current version into a new one: the path
-being read is never overwritten. Old versions are kept for readers still holding them.
+*Versioned (silver and gold).* A write goes to a new folder ``<table>/v<N>-<id>/``; it
+becomes current only when the write-once commit file ``<table>/_commits/<N>`` naming it is
+created. Readers resolve the latest commit, so they never see a half-written version, and a
+failed write leaves only an unreferenced folder. A keyed upsert stores its rows alone: the
+new commit names the folders of the version before and the new one, and readers take each
+key's row from its latest folder. So an upsert costs what its rows cost, whatever the table
+holds; :func:`compact` folds the changes into one folder again. No path is ever overwritten,
+and old versions are kept for readers still holding them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,7 @@ from freshlake.specs import INGESTED_DATE, SOURCE_FILE
 LOAD_ID = "_load_id"
 _COMMITS = "_commits"
 _STAGING = "_staging"
+_FOLDER = "_folder"
 
 
 class FileSystem:
@@ -166,45 +170,54 @@ def read_partitioned(spark: SparkSession, table_root: str, feed_schema: T.Struct
     return spark.read.schema(schema).parquet(table_root).select(*columns)
 
 
-# --- versioned, replaced whole ---------------------------------------------------------
+# --- versioned -------------------------------------------------------------------------
 
-def current_version(spark: SparkSession, table_root: str,
-                    before_tag: int | None = None) -> tuple[str, T.StructType] | None:
-    """Folder and schema of the latest committed version, or None for a missing table.
+@dataclass(frozen=True)
+class Version:
+    """What a commit names: folders in the order they were written, the schema, the work
+    that wrote it (-1 for untagged), and the key by which later folders replace rows."""
 
-    With ``before_tag``, the latest version whose tag is below it (untagged versions
-    count as tag -1): the table as it was before the work carrying that tag.
+    folders: list[str]
+    schema: T.StructType
+    tag: int
+    key: str
+
+
+def current_version(spark: SparkSession, table_root: str, before_tag: int | None = None) -> Version | None:
+    """The latest committed version, or None for a missing table.
+
+    With ``before_tag``, the latest version whose tag is below it: the table as it was
+    before the work carrying that tag.
     """
     fs = FileSystem(spark, table_root)
-    commits = fs.list_names(f"{table_root}/{_COMMITS}")
-    for name in reversed(commits):
-        lines = fs.read_lines(f"{table_root}/{_COMMITS}/{name}")
-        tag = int(lines[2]) if len(lines) > 2 and lines[2] else -1
-        if before_tag is None or tag < before_tag:
-            return f"{table_root}/{lines[0]}", T.StructType.fromJson(json.loads(lines[1]))
+    for name in reversed(fs.list_names(f"{table_root}/{_COMMITS}")):
+        folders, schema, tag, key = fs.read_lines(f"{table_root}/{_COMMITS}/{name}")
+        if before_tag is None or int(tag) < before_tag:
+            return Version(folders.split(), T.StructType.fromJson(json.loads(schema)), int(tag), key)
     return None
 
 
 def read_table(spark: SparkSession, table_root: str, before_tag: int | None = None) -> DataFrame | None:
     """The current version of a versioned table, or None if it was never written.
 
-    The schema recorded in the commit is used, so no file footers are read to plan.
+    The schema recorded in the commit is used, so no file footers are read to plan. Each
+    column of a table with changes is an aggregate of its own, so unread ones are pruned.
     """
-    found = current_version(spark, table_root, before_tag)
-    if not found:
+    version = current_version(spark, table_root, before_tag)
+    if version is None:
         return None
-    folder, schema = found
-    return spark.read.schema(schema).parquet(folder)
-
-
-def write_version(df: DataFrame, table_root: str, hook=None, tag: int | None = None) -> int:
-    """Replace the table whole with ``df``; returns the rows written.
-
-    The new version is visible to readers only once its commit file exists. ``tag``
-    (e.g. a stream batch id) is recorded with the commit.
-    """
-    spark = df.sparkSession
-    fs = FileSystem(spark, table_root)
+    rows = spark.read.schema(version.schema).parquet(*[f"{table_root}/{f}" for f in version.folders])
+    if len(version.folders) == 1:
+        return rows
+    # Folder names begin with the number of their commit, so they sort by age.
+    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    latest = [F.max_by(c, _FOLDER).alias(c) for c in rows.columns if c != version.key]
+    return rows.select("*", folder.alias(_FOLDER)).groupBy(version.key).agg(*latest).select(*rows.columns)
+
+
+def _commit(df: DataFrame, table_root: str, before: Version | None, key: str, hook, tag: int | None) -> tuple[str, int]:
+    """Store ``df`` in a new folder after those of ``before``; the folder and its rows."""
+    fs = FileSystem(df.sparkSession, table_root)
     commits = fs.list_names(f"{table_root}/{_COMMITS}")
     number = int(commits[-1]) + 1 if commits else 1
     folder = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
@@ -214,45 +227,45 @@ def write_version(df: DataFrame, table_root: str, hook=None, tag: int | None = N
     if hook:
         hook("version_written", table_root, None)
     fs.mkdirs(f"{table_root}/{_COMMITS}")
-    record = f"{folder}\n{json.dumps(df.schema.jsonValue())}\n{'' if tag is None else tag}\n"
-    if not fs.create_once(f"{table_root}/{_COMMITS}/{number:08d}", record):
+    folders = [*(before.folders if before else []), folder]
+    record = "\n".join([" ".join(folders), json.dumps(df.schema.jsonValue()), str(-1 if tag is None else tag), key])
+    if not fs.create_once(f"{table_root}/{_COMMITS}/{number:08d}", record + "\n"):
         raise RuntimeError(f"another writer committed version {number} of {table_root}")
-    return rows
+    return folder, rows
 
 
-def merge_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Source rows, plus target rows whose key is not in the source (NULL matches NULL).
+def write_version(df: DataFrame, table_root: str, hook=None, tag: int | None = None) -> int:
+    """Replace the table whole with ``df``; returns the rows written.
 
-    The anti-join is an equi-join on the null-safe key, so it shuffles (or broadcasts a
-    small source) like any keyed join; no row is deleted.
+    The new version is visible to readers only once its commit file exists. ``tag``
+    (e.g. a stream batch id) is recorded with the commit.
     """
-    source_keys = source.select(F.col(key).alias("_k"))
-    kept = target.join(source_keys, target[key].eqNullSafe(source_keys["_k"]), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return _commit(df, table_root, None, "", hook, tag)[1]
 
 
-def upsert_by_key(source: DataFrame, table_root: str, key: str, hook=None,
-                  current: DataFrame | None = None, tag: int | None = None) -> int:
-    """Upsert ``source`` (one row per key) into a versioned table; returns stored rows.
+def append_changes(source: DataFrame, table_root: str, key: str, hook=None, tag: int | None = None) -> DataFrame:
+    """Upsert ``source`` (one row per key, NULL being a key) and return its rows as stored.
 
-    A missing table is created from the source. Rerunning with the same source stores
-    the same rows. ``current`` overrides the version merged into (default: the latest).
+    Only the source is written. A missing table is created from it. With ``tag``, the
+    upsert applies to the version before any work of that tag, so that work done again
+    after a failure replaces its first attempt.
     """
-    if current is None:
-        current = read_table(source.sparkSession, table_root)
-    merged = source if current is None else merge_by_key(current, source, key)
-    return write_version(merged, table_root, hook, tag)
-
-
-def replace_groups(current: DataFrame | None, keys: list[str], affected: DataFrame,
-                   new_rows: DataFrame) -> DataFrame:
-    """``current`` without the rows whose (null-safe) ``keys`` are in ``affected``, plus
-    ``new_rows``: groups are replaced, inserted, or dropped when they have no new row."""
-    if current is None:
-        return new_rows
-    a = affected.select(*[F.col(k).alias(f"_a_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(a[f"_a_{k}"])
-        cond = c if cond is None else cond & c
-    return current.join(a, cond, "left_anti").unionByName(new_rows.select(*current.columns))
+    spark = source.sparkSession
+    before = current_version(spark, table_root, tag)
+    if before:
+        source = source.select(*before.schema.fieldNames())
+    folder, _ = _commit(source, table_root, before, key, hook, tag)
+    return spark.read.schema(source.schema).parquet(f"{table_root}/{folder}")
+
+
+def upsert_by_key(source: DataFrame, table_root: str, key: str, hook=None) -> int:
+    """:func:`append_changes`, returning the rows that the table then holds."""
+    append_changes(source, table_root, key, hook)
+    return read_table(source.sparkSession, table_root).count()
+
+
+def compact(spark: SparkSession, table_root: str, hook=None) -> None:
+    """Rewrite a table with changes as one folder of the same rows, for faster reads."""
+    version = current_version(spark, table_root)
+    if version and len(version.folders) > 1:
+        write_version(read_table(spark, table_root), table_root, hook, version.tag)

@@ -91,8 +91,22 @@ def test_append_partitions_commit_each_date(spark, root):
         tables.append_partition(df.where("k = 'x'"), t, d1, "run1")
 
 
-def test_replace_groups(spark):
-    cur = spark.createDataFrame([("a", 1), (None, 2), ("c", 3)], SCHEMA)
-    affected = spark.createDataFrame([(None,), ("c",)], "k string")
-    new = spark.createDataFrame([(None, 20)], SCHEMA)
-    assert rows(tables.replace_groups(cur, ["k"], affected, new)) == [("a", 1), (None, 20)]
+def test_upsert_writes_only_its_rows_and_compaction_keeps_them(spark, root):
+    t = f"{root}/t"
+    tables.upsert_by_key(spark.range(1000).selectExpr("string(id) AS k", "int(id) AS v"), t, "k")
+    stored = tables.append_changes(spark.createDataFrame([("7", None), (None, 1)], SCHEMA), t, "k")
+    assert rows(stored) == [("7", None), (None, 1)]
+    before = rows(tables.read_table(spark, t))
+    assert len(before) == 1001 and ("7", None) in before
+    tables.compact(spark, t)
+    assert len(tables.current_version(spark, t).folders) == 1
+    assert rows(tables.read_table(spark, t)) == before
+
+
+def test_repeated_work_replaces_its_first_attempt(spark, root):
+    t = f"{root}/t"
+    tables.append_changes(spark.createDataFrame([("a", 1)], SCHEMA), t, "k", tag=0)
+    tables.append_changes(spark.createDataFrame([("a", 2), ("b", 2)], SCHEMA), t, "k", tag=1)
+    tables.append_changes(spark.createDataFrame([("a", 3)], SCHEMA), t, "k", tag=1)
+    assert rows(tables.read_table(spark, t)) == [("a", 3)]
+    assert rows(tables.read_table(spark, t, before_tag=1)) == [("a", 1)]
