@@ -22,7 +22,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from freshlake.functions.expressions import file_name
 from freshlake.operators import cleansing
@@ -173,12 +172,11 @@ def empty_bronze(spark: SparkSession, spec: FeedSpec) -> DataFrame:
 def bronze_batch(spark: SparkSession, lake: Lake, spec: FeedSpec, load_date: dt.date,
                  run_id: str) -> DataFrame | None:
     """The rows of one committed load, with lineage; None if it has no files."""
-    folder = tables.load_folder(lake.bronze(spec), load_date, run_id)
+    root = lake.bronze(spec)
+    folder = tables.load_folder(root, load_date, run_id)
     if not tables.FileSystem(spark, folder).exists(folder):
         return None
-    stored = StructType([*spec.schema.fields, StructField(SOURCE_FILE, StringType())])
-    return spark.read.schema(stored).parquet(folder).select(
-        *spec.feed_columns, F.lit(load_date).alias(INGESTED_DATE), SOURCE_FILE)
+    return tables.read_partitioned(spark, root, spec.schema, folder)
 
 
 # --- silver ----------------------------------------------------------------------------
@@ -249,8 +247,8 @@ def _newer_than_stored(batch: DataFrame, stored: DataFrame | None, key: str) ->
 
 
 def upsert_silver_increment(spark: SparkSession, lake: Lake, batches: dict[str, DataFrame],
-                            hook: Hook | None = None) -> dict[str, int]:
-    """Upsert into silver only the keys present in one load's rows; rows stored per table.
+                            hook: Hook | None = None) -> None:
+    """Upsert into silver only the keys present in one load's rows.
 
     ``batches`` maps bronze table names to that load's rows. Orders whose lines were
     added, corrected or moved get their totals recomputed from stored silver items, even
@@ -279,9 +277,6 @@ def upsert_silver_increment(spark: SparkSession, lake: Lake, batches: dict[str,
 
     in_parallel([lambda: upsert(CUSTOMERS, cleansing.clean_customers),
                  lambda: upsert(DELIVERIES, cleansing.clean_deliveries), items_then_orders])
-    names = [spec.silver_table for spec in SILVER_ORDER]
-    now = read_silver(spark, lake)
-    return dict(zip(names, in_parallel([now[name].count for name in names]), strict=True))
 
 
 def _changed_orders(spark: SparkSession, lake: Lake, raw_orders: DataFrame | None, new_items: DataFrame | None,
@@ -389,6 +384,8 @@ def incremental_daily_load(spark: SparkSession, landing_root: str, lake: Lake, l
         batch = bronze_batch(spark, lake, spec, load_date, run_id)
         if batch is not None:
             batches[spec.bronze_table] = batch
-    counts = upsert_silver_increment(spark, lake, batches, hook)
-    refresh_gold(spark, lake, None, hook)
-    return [(spec.silver_table, counts[spec.silver_table]) for spec in SILVER_ORDER]
+    upsert_silver_increment(spark, lake, batches, hook)
+    silver = read_silver(spark, lake)
+    _, *counts = in_parallel([partial(refresh_gold, spark, lake, None, hook),
+                              *[df.count for df in silver.values()]])
+    return list(zip(silver, counts, strict=True))

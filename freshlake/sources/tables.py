@@ -157,17 +157,22 @@ def append_partitions(df: DataFrame, table_root: str, load_dates: list[dt.date],
     return rows
 
 
-def read_partitioned(spark: SparkSession, table_root: str, feed_schema: T.StructType) -> DataFrame:
-    """All loads of an append-only table: feed columns, ``_ingested_date``, ``_source_file``."""
+def read_partitioned(spark: SparkSession, table_root: str, feed_schema: T.StructType,
+                     folder: str | None = None) -> DataFrame:
+    """All loads of an append-only table, or the one in ``folder``: feed columns,
+    ``_ingested_date``, ``_source_file``.
+
+    The load date comes from the folder's name, not as a literal, so that Spark reuses the
+    code it compiled for the load before."""
     schema = T.StructType(list(feed_schema.fields) + [
         T.StructField(SOURCE_FILE, T.StringType()),
         T.StructField(INGESTED_DATE, T.DateType()),
         T.StructField(LOAD_ID, T.StringType()),
     ])
     columns = [f.name for f in feed_schema.fields] + [INGESTED_DATE, SOURCE_FILE]
-    if not FileSystem(spark, table_root).glob(f"{table_root}/{INGESTED_DATE}=*/{LOAD_ID}=*"):
+    if not FileSystem(spark, table_root).glob(folder or f"{table_root}/{INGESTED_DATE}=*/{LOAD_ID}=*"):
         return spark.createDataFrame([], schema).select(*columns)
-    return spark.read.schema(schema).parquet(table_root).select(*columns)
+    return spark.read.schema(schema).option("basePath", table_root).parquet(folder or table_root).select(*columns)
 
 
 # --- versioned -------------------------------------------------------------------------
