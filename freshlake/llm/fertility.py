@@ -2,8 +2,10 @@
 
 Running prose breaks into few tokens of a public vocabulary; shouting, symbol noise and
 tables of fragments break into many, and repeated filler draws on very few distinct ones.
-Three measures say so: characters per token, the share of tokens that hold only a part of
-a character (byte fallback), and the entropy of the token counts. A text is rejected when a
+The measures are characters per token, the share of tokens that hold only a part of a
+character (byte fallback), the entropy of the token counts, and that of the most frequent
+token alone (its min-entropy), which shows the separators of a table however many different
+words stand between them. A text is rejected when a
 measure leaves the band of its language, or of its main script where the language is
 unknown. Texts of under 50 words, or with over half of their words in repeated three-word
 windows, are rejected before that.
@@ -30,21 +32,23 @@ SPACES = "\t\n\x0b\x0c\r "
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Least and most characters per token, most byte fallback, least entropy in bits.
+# Least and most characters per token, most byte fallback, least entropy and min-entropy in
+# bits. At 3 bits one token makes up an eighth of the text; scripts written byte by byte
+# repeat their lead bytes more often than that.
 BANDS = {
-    "en": (2.20, 8.0, 0.10, 5.3),
-    "de": (2.35, 8.0, 0.15, 5.3),
-    "es": (2.15, 8.0, 0.15, 5.3),
-    "fr": (2.05, 8.0, 0.15, 5.3),
-    "Latin": (2.00, 8.0, 0.20, 5.2),
-    "Greek and Cyrillic": (1.00, 8.0, 0.50, 5.0),
-    "East Asian": (0.35, 4.0, 0.80, 4.5),
-    "other": (0.35, 8.0, 0.90, 4.5),
+    "en": (2.20, 8.0, 0.10, 5.3, 3.0),
+    "de": (2.35, 8.0, 0.15, 5.3, 3.0),
+    "es": (2.15, 8.0, 0.15, 5.3, 3.0),
+    "fr": (2.05, 8.0, 0.15, 5.3, 3.0),
+    "Latin": (2.00, 8.0, 0.20, 5.2, 3.0),
+    "Greek and Cyrillic": (1.00, 8.0, 0.50, 5.0, 1.0),
+    "East Asian": (0.35, 4.0, 0.80, 4.5, 1.0),
+    "other": (0.35, 8.0, 0.90, 4.5, 1.0),
 }
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_tokens long, chars_per_token double, byte_fallback double, token_entropy double, "
-            "base_failed boolean, kept boolean")
+            "min_entropy double, base_failed boolean, kept boolean")
 
 
 @lru_cache(maxsize=4)
@@ -99,15 +103,17 @@ def measure(text: str, lang: str | None, vocabulary: str) -> tuple:
     counts = (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
               len(lines) - len(set(lines)), repeated)
     if not text:
-        return *counts, 0, 0.0, 0.0, 0.0, failed, False
+        return *counts, 0, 0.0, 0.0, 0.0, 0.0, failed, False
     ids = np.asarray(encoder.encode_to_numpy(text, disallowed_special=()), dtype=np.int64)
     share = np.bincount(ids)
     share = share[share > 0] / len(ids)
     per_token, fallback = len(text) / len(ids), float(partial[ids].mean())
     entropy = float(-(share * np.log2(share)).sum())
-    least, most, most_fallback, least_entropy = BANDS.get(lang) or BANDS[main_script(text)]
-    kept = not failed and least <= per_token <= most and fallback <= most_fallback and entropy >= least_entropy
-    return *counts, len(ids), per_token, fallback, entropy, failed, kept
+    min_entropy = float(-np.log2(share.max()))
+    least, most, most_fallback, least_entropy, least_min = BANDS.get(lang) or BANDS[main_script(text)]
+    kept = (not failed and least <= per_token <= most and fallback <= most_fallback
+            and entropy >= least_entropy and min_entropy >= least_min)
+    return *counts, len(ids), per_token, fallback, entropy, min_entropy, failed, kept
 
 
 def fertility(text: Column, lang: Column, vocabulary: str) -> Column:

@@ -44,6 +44,17 @@ def test_quality_keeps_prose_and_rejects_the_rest(spark, vocabulary):
     assert fertility.quality_report(docs.where("false"), vocabulary).isEmpty()
 
 
+def test_quality_rejects_tables_of_many_different_words(vocabulary):
+    names = [field.split()[0] for field in fertility.MEASURES.split(", ")]
+
+    def verdict(text):
+        row = dict(zip(names, fertility.measure(text, "en", vocabulary), strict=True))
+        return row["n_words"], row["kept"]
+    assert verdict(PROSE)[1]
+    words = PROSE.split()
+    assert verdict(" | ".join(words)) == (2 * len(words) - 1, False)
+
+
 def test_repeated_windows_against_brute_force():
     random.seed(3)
     for n in range(0, 40):
