@@ -3,9 +3,9 @@
 Running prose breaks into few tokens of a public vocabulary; shouting, symbol noise and
 tables of fragments break into many, and repeated filler draws on very few distinct ones.
 The measures are characters per token, the share of tokens that hold only a part of a
-character (byte fallback), the entropy of the token counts, and that of the most frequent
-token alone (its min-entropy), which shows the separators of a table however many different
-words stand between them. A text is rejected when a
+character (byte fallback), the entropy of the token counts, and the share of the most
+frequent token without a letter or digit, which shows the separators of a table however many
+different words stand between them. A text is rejected when a
 measure leaves the band of its language, or of its main script where the language is
 unknown. Texts of under 50 words, or with over half of their words in repeated three-word
 windows, are rejected before that.
@@ -32,37 +32,41 @@ SPACES = "\t\n\x0b\x0c\r "
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Least and most characters per token, most byte fallback, least entropy and min-entropy in
-# bits. At 3 bits one token makes up an eighth of the text; scripts written byte by byte
-# repeat their lead bytes more often than that.
+# A mark that makes up more than this share of all tokens separates fragments, not clauses.
+MAX_SEPARATOR_SHARE = 0.125
+
+# Least and most characters per token, most byte fallback, least entropy in bits.
 BANDS = {
-    "en": (2.20, 8.0, 0.10, 5.3, 3.0),
-    "de": (2.35, 8.0, 0.15, 5.3, 3.0),
-    "es": (2.15, 8.0, 0.15, 5.3, 3.0),
-    "fr": (2.05, 8.0, 0.15, 5.3, 3.0),
-    "Latin": (2.00, 8.0, 0.20, 5.2, 3.0),
-    "Greek and Cyrillic": (1.00, 8.0, 0.50, 5.0, 1.0),
-    "East Asian": (0.35, 4.0, 0.80, 4.5, 1.0),
-    "other": (0.35, 8.0, 0.90, 4.5, 1.0),
+    "en": (2.20, 8.0, 0.10, 5.3),
+    "de": (2.35, 8.0, 0.15, 5.3),
+    "es": (2.15, 8.0, 0.15, 5.3),
+    "fr": (2.05, 8.0, 0.15, 5.3),
+    "Latin": (2.00, 8.0, 0.20, 5.2),
+    "Greek and Cyrillic": (1.00, 8.0, 0.50, 5.0),
+    "East Asian": (0.35, 4.0, 0.80, 4.5),
+    "other": (0.35, 8.0, 0.90, 4.5),
 }
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_tokens long, chars_per_token double, byte_fallback double, token_entropy double, "
-            "min_entropy double, base_failed boolean, kept boolean")
+            "separator_share double, base_failed boolean, kept boolean")
 
 
 @lru_cache(maxsize=4)
 def _vocabulary(path: str):
-    """The encoder, and for each id whether its bytes are only a part of a character."""
+    """The encoder, and for each id whether its bytes are only a part of a character, and
+    whether it is made of whole characters without a letter or digit."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     partial = np.zeros(max(ranks.values()) + 1, dtype=bool)
+    mark = np.zeros_like(partial)
     for token, rank in ranks.items():
         partial[rank] = "�" in token.decode("utf-8", "replace") and token != "�".encode()
+        mark[rank] = not partial[rank] and not any(map(str.isalnum, token.decode("utf-8", "replace")))
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
-                             special_tokens={}), partial
+                             special_tokens={}), partial, mark
 
 
 def main_script(text: str) -> str:
@@ -95,7 +99,7 @@ def repeated_window_words(words: list[bytes]) -> int:
 
 def measure(text: str, lang: str | None, vocabulary: str) -> tuple:
     """One row of ``MEASURES``."""
-    encoder, partial = _vocabulary(vocabulary)
+    encoder, partial, mark = _vocabulary(vocabulary)
     words = text.encode("utf-8", "replace").split()
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     repeated = repeated_window_words(words)
@@ -105,15 +109,15 @@ def measure(text: str, lang: str | None, vocabulary: str) -> tuple:
     if not text:
         return *counts, 0, 0.0, 0.0, 0.0, 0.0, failed, False
     ids = np.asarray(encoder.encode_to_numpy(text, disallowed_special=()), dtype=np.int64)
-    share = np.bincount(ids)
-    share = share[share > 0] / len(ids)
+    share = np.bincount(ids, minlength=len(mark)) / len(ids)
+    separator = float(share[mark].max())
+    share = share[share > 0]
     per_token, fallback = len(text) / len(ids), float(partial[ids].mean())
     entropy = float(-(share * np.log2(share)).sum())
-    min_entropy = float(-np.log2(share.max()))
-    least, most, most_fallback, least_entropy, least_min = BANDS.get(lang) or BANDS[main_script(text)]
+    least, most, most_fallback, least_entropy = BANDS.get(lang) or BANDS[main_script(text)]
     kept = (not failed and least <= per_token <= most and fallback <= most_fallback
-            and entropy >= least_entropy and min_entropy >= least_min)
-    return *counts, len(ids), per_token, fallback, entropy, min_entropy, failed, kept
+            and entropy >= least_entropy and separator <= MAX_SEPARATOR_SHARE)
+    return *counts, len(ids), per_token, fallback, entropy, separator, failed, kept
 
 
 def fertility(text: Column, lang: Column, vocabulary: str) -> Column:
