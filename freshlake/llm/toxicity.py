@@ -6,10 +6,12 @@ raise the weight when somebody is addressed and lower it behind a negation or a
 verb. They are composed into one machine, which runs over each clause that has an insult or
 a threat; a word's weight counts only by the clause it stands in.
 
-The insults are learned: stems and words that are far more frequent in texts labelled toxic,
-chosen one after another as long as each explains further toxic texts. A logistic curve turns
-a text's sum into a probability. Both are fitted on at most ``MAX_PER_CLASS`` labelled texts
-of each class; everything is scored.
+The insults are learned: stems and words that significantly more of the texts labelled toxic
+hold, weighed by how much more. A stem that clean texts hold now and then weighs little, so one
+match proves nothing and several do. Stems are chosen one after another as long as each adds to
+the texts that fewer than ``COVER`` chosen ones explain; otherwise copies of a toxic text would
+make insults of all its words. A logistic curve turns a text's sum into a probability.
+Both are fitted on at most ``MAX_PER_CLASS`` labelled texts of each class; everything is scored.
 
 Null and empty texts have no clauses and get the score of a sum of zero. Without labels
 nothing is known about insults, and only threats count. Equal texts get equal scores.
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import product
 
@@ -30,10 +33,13 @@ from pyspark.sql import functions as F
 from freshlake.llm.text import whole_text
 
 MAX_PER_CLASS = 5000
-STEM_LENGTHS = (4, 5, 6)
-MIN_TEXTS = 5  # toxic texts that a stem must explain beyond those of the stems before it
-MIN_LOG_ODDS = 3.0
+STEM_LENGTHS = (5, 6, 7, 8)
+MIN_TEXTS = 5  # toxic texts that a stem must help to explain
+COVER = 3
+MIN_LOG_ODDS = 1.5
+MIN_EVIDENCE = 20.0  # likelihood ratio statistic of a stem's counts in toxic and clean texts
 MAX_WEIGHT = 6.0
+THREAT_WEIGHT = 3.0
 THRESHOLD = 0.7
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
@@ -42,7 +48,7 @@ WORDS = {
     TARGET: "you your yourself he she they him her them du dich dir ihr euch sie tu toi te vous il elle tú ti vosotros usted él ella",
     NEGATION: "not no never neither isn aren nicht kein keine nie pas jamais ni nunca",
     REPORT: "said says called calls wrote claimed quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió",
-} 
+}
 CLASS_OF = {word: symbol for symbol, words in WORDS.items() for word in words.split()} | dict.fromkeys(THREATS, THREAT)
 TOKEN = re.compile(r"\w+")
 CLAUSE_END = re.compile(r"[.,;:!?\n]")
@@ -85,8 +91,10 @@ class Model:
     slope: float = 2.0
 
     def offences(self) -> re.Pattern:
-        words = [re.escape(s[:-1]) + r"\b" if s.endswith("$") else re.escape(s) for s in self.insults]
-        return re.compile(r"\b(?:" + "|".join(words + [t + r"\b" for t in THREATS]) + ")")
+        """Where an insult or a threat may begin. The first letters are enough to find its
+        clause, and far fewer than all stems."""
+        begins = sorted({re.escape(s.rstrip("$")[:4]) for s in self.insults})
+        return re.compile(r"\b(?:" + "|".join(begins + [t + r"\b" for t in THREATS]) + ")")
 
     def weight(self, word: str) -> float:
         found = [self.insults.get(word + "$", 0.0), *(self.insults.get(word[:n], 0.0) for n in STEM_LENGTHS)]
@@ -98,7 +106,7 @@ class Model:
             weight = self.weight(word)
             symbol = INSULT if weight else CLASS_OF.get(word, OTHER)
             state, factor = GRAMMAR.moves[state][symbol]
-            total += factor * (weight or MIN_LOG_ODDS)
+            total += factor * (weight or THREAT_WEIGHT)
         return total
 
     def total(self, text: str, offences: re.Pattern) -> float:
@@ -130,39 +138,48 @@ def _clause_start(text: str, at: int) -> int:
 
 def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(``id``, ``text``, ``toxic``): at most ``MAX_PER_CLASS`` labelled texts of each class,
-    picked by a hash of their id."""
+    picked by a hash of their id. Of repeated ids the greatest text counts, once."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     picked = [known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_PER_CLASS)
               for toxic in (0, 1)]
     # At most 2 * MAX_PER_CLASS rows of two numbers.
     few = F.broadcast(picked[0].union(picked[1]))
-    return docs.join(few, "doc_id").select(F.col("doc_id").alias("id"), whole_text().alias("text"), "toxic")
+    return (docs.join(few, "doc_id").groupBy(F.col("doc_id").alias("id"), "toxic")
+            .agg(F.max(whole_text()).alias("text")))
 
 
 def learn_insults(texts: DataFrame) -> dict[str, float]:
+    """Log odds, at most ``MAX_WEIGHT``, of the stems and words that mark toxic texts."""
+    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    if not toxic:
+        return {}
     stems = F.expr("array_distinct(flatten(transform(words, w -> array(%s, concat(w, '$')))))"
                    % ", ".join(f"substring(w, 1, {n})" for n in STEM_LENGTHS))
-    sizes = {row["toxic"]: row["n"] for row in texts.groupBy("toxic").agg(F.count_distinct("id").alias("n")).collect()}
-    if not sizes.get(1):
-        return {}
-    found = (texts.select("id", "toxic", F.array_distinct(F.expr(
-                 r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}_]{3,}', 0)")).alias("words"))
-             .select("id", "toxic", F.explode(stems).alias("stem"))
-             .groupBy("stem").agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("clean"),
+    words = F.array_distinct(F.expr(r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}_]{3,}', 0)"))
+    expected = (F.col("hits") + F.col("misses")) * toxic / (toxic + clean)
+    evidence = 2 * (F.col("hits") * F.log(F.col("hits") / expected) + F.when(
+        F.col("misses") > 0, F.col("misses") * F.log(F.col("misses") / (F.col("hits") + F.col("misses") - expected))).otherwise(0))
+    odds = F.log((F.col("hits") + 0.5) / (toxic + 1)) - F.log((F.col("misses") + 0.5) / (clean + 1))
+    found = (texts.select("id", "toxic", words.alias("words")).select("id", "toxic", F.explode(stems).alias("stem"))
+             .groupBy("stem").agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"),
                                   F.collect_set(F.when(F.col("toxic") == 1, F.col("id"))).alias("ids"))
-             .withColumn("odds", F.log((F.col("hits") + 0.5) / (sizes[1] + 1))
-                         - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1)))
-             .where((F.col("hits") >= MIN_TEXTS) & (F.col("odds") >= MIN_LOG_ODDS)))
+             .where(F.col("hits") >= MIN_TEXTS)
+             .select("stem", "ids", odds.alias("odds"), evidence.alias("evidence"))
+             .where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("evidence") >= MIN_EVIDENCE)))
     # Bounded by the training texts: a few thousand stems.
     left = [(set(row["ids"]), row["stem"], row["odds"]) for row in found.select("ids", "stem", "odds").collect()]
     chosen: dict[str, float] = {}
-    least = max(MIN_TEXTS, sizes[1] // 200)
+    times: Counter[int] = Counter()
+    least = max(MIN_TEXTS, toxic // 200)
     while left:
         best, stem, odds = max(left, key=lambda x: (len(x[0]), x[2], -len(x[1]), x[1]))
         if len(best) < least:
             break
         chosen[stem] = min(MAX_WEIGHT, odds)
-        left = [(ids - best, s, o) for ids, s, o in left if len(ids) >= least and s != stem]
+        times.update(best)
+        explained = {i for i in best if times[i] == COVER}
+        left = [(ids - explained, s, o) for ids, s, o in left if len(ids) >= least and s != stem]
     return chosen
 
 
