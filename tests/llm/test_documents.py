@@ -65,7 +65,7 @@ def test_repeated_windows_against_brute_force():
 
 
 def test_clauses_weigh_more_than_words():
-    model = toxicity.Model({"idiot$": 5.0, "moro": 4.0})
+    model = toxicity.Model({"idiot$": 5.0, "moron": 4.0})
     total = lambda text: model.total(text, model.offences())
     assert total("You are an idiot.") > total("An idiot came by.") > total("He is not an idiot.") * 0.99
     assert total("She said you are an idiot.") < total("You are an idiot.")
@@ -86,6 +86,23 @@ def test_grammar_equals_its_parts():
             assert factor == pytest.approx(product)
 
 
+def test_stems_that_clean_texts_hold_once_count_when_they_repeat(spark):
+    # Made-up insults: "grumpel" with any ending, thrice in a toxic text, once in some clean ones.
+    random.seed(3)
+    word = lambda: "".join(random.choice("aeiourstlnm") for _ in range(6))
+    rows = []
+    for i in range(240):
+        words, toxic = [word() for _ in range(20)], int(i % 4 == 0)
+        for at in range(3 * toxic or int(i % 8 == 1)):
+            words[at * 5] = "grumpel" + random.choice(["", "ig", "chen", "ast", "om"])
+        rows.append((i, " ".join(words), toxic))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(texts.select("doc_id", "text"), texts.select("doc_id", "toxic"))
+    assert all("grumpel".startswith(stem[:7]) or stem.startswith("grumpel") for stem in model.insults)
+    wrong = toxicity.score(texts, model).join(texts, "doc_id").where("predicted <> toxic")
+    assert wrong.count() <= 2
+
+
 def test_toxicity_learns_and_survives_odd_tables(spark, data_root):
     scores = jobs.toxicity_scores(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
