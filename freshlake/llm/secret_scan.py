@@ -40,13 +40,20 @@ BASE = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]+", 24, rough=r"[0-9a-f]{24}"),
 )
+# What follows the first line of a private key: all up to its last line or, where that is missing,
+# headers and runs of base64 with a short one at the end. Line breaks may be written out as \n.
+# Repeats are possessive, as others would use up the stack on long texts.
+KEY_TO_END = r"(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+KEY_WITHOUT_END = (r"(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+                   r"(?:(?:(?:[\s>\"']|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++"
+                   r"(?:(?:\r?\n|\\n|\x20)(?=[A-Za-z]*[0-9+/=])[A-Za-z0-9+/=]++|(?:\r?\n|\\n)[A-Za-z]++(?![^\r\n\\\"']))?+)?+")
 RULES = (
     *BASE,
     Rule("github", r"gh[opsu]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abps]-[A-Za-z0-9-]+", 20),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{KEY_TO_END}|{KEY_WITHOUT_END})"),
 )
 MOST_BRANCHES = 64
 

@@ -181,6 +181,22 @@ def test_secret_spans_against_regular_expressions(spark):
     assert secret_scan.secret_report(docs.where("false")).isEmpty()
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made-up keys: random base64 in the form of PEM files.
+    random.seed(8)
+    lines = ["".join(random.choices("ABCDEFGHabcdefgh01234567+/", k=64)) for _ in range(300)] + ["Zq9xw=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n"
+    body = "\n".join(lines)
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\n{headers}\n{body}\n{end}", f"{begin}\\n" + "\\n".join(lines) + f"\\n{end}",
+            f"{begin}\n{body}", f"{begin}\r\n{headers}\n{body}", f"{begin} " + " ".join(lines), f"{begin}\n{lines[0]}\nZqxw", begin]
+    docs = table(spark, [(i, f"Before it.\n{key}\n\nAfter it - {PROSE}", None, None) for i, key in enumerate(keys)]
+                 + [(99, f"{keys[3]}\n\nBetween.\n{keys[0]}", None, None)])
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(docs).collect()}
+    assert clean.pop(99) == "[secret]\n\nBetween.\n[secret]"
+    assert set(clean.values()) == {f"Before it.\n[secret]\n\nAfter it - {PROSE}"} and len(clean) == len(keys)
+
+
 def _fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     grams = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
