@@ -30,13 +30,14 @@ def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that sources reach their target weights."""
-    return mixing.mix_documents(docs)
+    """Repeats or leaves out documents so that sources reach their target weights, and
+    numbers the copies."""
+    return mixing.mix_documents(docs, copy="copy")
 
 
 def pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encodes the texts."""
-    return merge_dropout.encode_documents(docs, jobs.vocabulary_file(jobs.PIECE_MODEL), jobs.DROPOUT_SEED)
+    """Encodes the texts, each copy in its own way."""
+    return merge_dropout.encode_documents(docs, jobs.vocabulary_file(jobs.PIECE_MODEL), jobs.DROPOUT_SEED, copy="copy")
 
 
 STAGES = [

@@ -1,13 +1,13 @@
 """SentencePiece encoding of merge type with seeded dropout, and lossless decoding.
 
 A merge-type vocabulary joins neighbouring symbols, best score first, until no pair is in
-it. The agenda holds the candidate merges. With dropout a candidate is skipped when a hash of
-the seed, the word and the candidate's place falls under the rate, so a word breaks up
-differently from seed to seed while a rerun repeats itself. Texts are dealt to ``STREAMS``
-streams by their content, each with a seed of its own, so that words vary inside one run too.
+it. The agenda holds the candidate merges. With dropout, the candidate whose turn it is gets
+skipped when a hash of the seed, the document, its copy, the word's place in it and the turn
+falls under the rate. So a word breaks up anew wherever it stands, while a rerun repeats itself.
 
-Merges never cross the start of a word, so each distinct word is encoded once for a stream.
-Words of a length go through the agenda together, as rows of an array.
+Merges never cross the start of a word, so each distinct word is encoded once without dropout.
+These ids hold wherever none of their merges is skipped; the other places are encoded one by
+one. Words of a length go through the agenda together, as rows of an array.
 
 Characters outside the vocabulary fall back to bytes. So does the space mark itself where a
 text contains it, which a plain encoder would turn into a space. Null and empty texts have no
@@ -21,6 +21,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,6 @@ from freshlake.llm.text import portions, whole_text
 SPACE = "▁"
 LITERAL = "\udfff"  # stands for a space mark of the text itself; no valid text has this code
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-STREAMS = 2
 DROPOUT = 0.1
 ROW_LENGTH = 48  # longer words go through a heap one by one
 CACHED_WORDS = 120_000
@@ -88,12 +88,16 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def skipped(word_keys: np.ndarray, start, middle, end, dropout: float) -> np.ndarray:
-    """Whether the candidate that joins [start, middle) and [middle, end) is skipped."""
-    place = (np.asarray(start, np.uint64) << np.uint64(42)) ^ (np.asarray(middle, np.uint64) << np.uint64(21)) ^ np.asarray(end, np.uint64)
-    mixed = (word_keys ^ place * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-    return (mixed >> np.uint64(32)) < np.uint64(round(dropout * 2**32))
+def mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def skipped(word_keys: np.ndarray, turns: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the candidate that has its turn (counted from 0) is skipped."""
+    steps = (np.asarray(turns, np.uint64).reshape(-1) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed(word_keys + steps) >> np.uint64(32)) < np.uint64(round(dropout * 2**32))
 
 
 def merge_rows(vocab: Vocabulary, symbols: np.ndarray, word_keys: np.ndarray, dropout: float) -> np.ndarray:
@@ -110,19 +114,22 @@ def merge_rows(vocab: Vocabulary, symbols: np.ndarray, word_keys: np.ndarray, dr
         middle = follows[rows, start]
         live = middle < length
         rows, start, middle = rows[live], start[live], middle[live]
-        found = vocab.merge_ranks(symbols[rows, start], symbols[rows, middle])
-        if dropout:
-            found[skipped(word_keys[rows], start, middle, follows[rows, middle], dropout)] = NONE
-        rank[rows, start] = found
+        rank[rows, start] = vocab.merge_ranks(symbols[rows, start], symbols[rows, middle])
 
     every = np.repeat(np.arange(n), length - 1)
     offer(every, np.tile(np.arange(length - 1), n))
-    rows = np.arange(n)
+    rows, turn = np.arange(n), 0
     while len(rows):
         best = rank[rows].argmin(axis=1)
         found = rank[rows, best]
         live = found < NONE
-        rows, best, found = rows[live], best[live], found[live]
+        going = rows = rows[live]
+        best, found = best[live], found[live]
+        if dropout:
+            skip = skipped(word_keys[rows], turn, dropout)
+            rank[rows[skip], best[skip]] = NONE
+            rows, best, found = rows[~skip], best[~skip], found[~skip]
+        turn += 1
         middle = follows[rows, best]
         end = follows[rows, middle]
         symbols[rows, best], symbols[rows, middle] = vocab.by_rank[found], -1
@@ -133,6 +140,7 @@ def merge_rows(vocab: Vocabulary, symbols: np.ndarray, word_keys: np.ndarray, dr
         inner = left >= 0
         rank[rows[inner], left[inner]] = NONE
         offer(rows[inner], left[inner])
+        rows = going
     return symbols
 
 
@@ -141,6 +149,8 @@ def merge_long(vocab: Vocabulary, symbols: np.ndarray, word_key: np.uint64, drop
     length = len(symbols)
     follows, before = list(range(1, length + 1)), list(range(-1, length - 1))
     agenda: list[tuple[int, int, int, int]] = []
+    # Each merge offers two candidates at most, so there are fewer turns than this.
+    skips = iter(skipped(np.full(3 * length, word_key), np.arange(3 * length), dropout).tolist())
 
     def offer(starts: list[int]):
         starts = [s for s in starts if s >= 0 and follows[s] < length]
@@ -149,8 +159,6 @@ def merge_long(vocab: Vocabulary, symbols: np.ndarray, word_key: np.uint64, drop
         middles = [follows[s] for s in starts]
         ends = [follows[m] for m in middles]
         found = vocab.merge_ranks(symbols[starts], symbols[middles])
-        if dropout:
-            found[skipped(word_key, starts, middles, ends, dropout)] = NONE
         for candidate in zip(found.tolist(), starts, middles, ends, strict=True):
             if candidate[0] < NONE:
                 heapq.heappush(agenda, candidate)
@@ -160,6 +168,8 @@ def merge_long(vocab: Vocabulary, symbols: np.ndarray, word_key: np.uint64, drop
         found, start, middle, end = heapq.heappop(agenda)
         if symbols[start] < 0 or follows[start] != middle or symbols[middle] < 0 or follows[middle] != end:
             continue
+        if next(skips):
+            continue
         symbols[start], symbols[middle] = vocab.by_rank[found], -1
         follows[start] = end
         if end < length:
@@ -169,12 +179,12 @@ def merge_long(vocab: Vocabulary, symbols: np.ndarray, word_key: np.uint64, drop
 
 
 class Encoder:
-    """Encodes texts under a seed and a dropout rate, keeping words it has met."""
+    """Encodes texts under a seed and a dropout rate, keeping the plain ids of words it has met."""
 
-    def __init__(self, path: str, seed: int, dropout: float, streams: int = STREAMS):
+    def __init__(self, path: str, seed: int, dropout: float):
         self.vocab, self.seed, self.dropout = vocabulary(path), seed, dropout
         self.dtype = np.dtype("<u2") if self.vocab.n_pieces <= 2**16 else np.dtype("<i4")
-        self.known: list[dict[str, bytes]] = [{} for _ in range(streams if dropout else 1)]
+        self.known: dict[str, tuple[int, bytes]] = {}  # merges made, and packed ids
 
     def ids_of(self, symbols: np.ndarray) -> np.ndarray:
         """Ids of merged symbols, with bytes for what is not in the vocabulary."""
@@ -188,42 +198,61 @@ class Encoder:
         char = self.vocab.chars.get(symbol) or chr(symbol - self.vocab.first_foreign)
         return SPACE if char == LITERAL else char
 
-    def _learn(self, known: dict[str, bytes], words: list[str], stream: int):
-        by_length: dict[int, list[str]] = {}
-        for word in words:
-            by_length.setdefault(len(word), []).append(word)
-        salt = np.uint64(zlib.crc32(f"{self.seed}:{stream}".encode()))
-        for length, same in by_length.items():
-            keys = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in same], dtype=np.uint64) << np.uint64(32) | salt
-            points = np.frombuffer("".join(same).encode("utf-32-le", "surrogatepass"), dtype="<u4").reshape(-1, length)
+    def _merged(self, words: list[str], keys: np.ndarray, dropout: float) -> Iterator[tuple[int, int, bytes]]:
+        """For each word, in any order: its place in ``words``, merges made, and packed ids."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        for length in np.unique(lengths).tolist():
+            places = np.flatnonzero(lengths == length)
+            same = "".join([words[at] for at in places.tolist()])
+            points = np.frombuffer(same.encode("utf-32-le", "surrogatepass"), dtype="<u4").reshape(-1, length)
             symbols = self.vocab.char_symbol[points]
             if length <= ROW_LENGTH:
-                merged = merge_rows(self.vocab, symbols, keys, self.dropout)
+                merged = merge_rows(self.vocab, symbols, keys[places], dropout)
             else:
-                merged = np.array([merge_long(self.vocab, row, key, self.dropout) for row, key in zip(symbols, keys, strict=True)])
+                merged = np.array([merge_long(self.vocab, row, key, dropout) for row, key in zip(symbols, keys[places], strict=True)])
             live = merged >= 0
             plain = ((merged < self.vocab.n_pieces) | ~live).all(axis=1)
-            flat, ends = merged[live].astype(self.dtype).tobytes(), (live.sum(axis=1).cumsum() * self.dtype.itemsize).tolist()
+            left = live.sum(axis=1)
+            flat, ends = merged[live].astype(self.dtype).tobytes(), (left.cumsum() * self.dtype.itemsize).tolist()
             start = 0
-            for word, end, easy, row in zip(same, ends, plain.tolist(), range(len(same)), strict=True):
-                known[word] = flat[start:end] if easy else self.ids_of(merged[row][live[row]]).tobytes()
+            for row, (at, merges, end, easy) in enumerate(zip(places.tolist(), (length - left).tolist(), ends, plain.tolist(), strict=True)):
+                yield at, merges, flat[start:end] if easy else self.ids_of(merged[row][live[row]]).tobytes()
                 start = end
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        dealt: dict[int, list[int]] = {}
-        for at, text in enumerate(texts):
-            dealt.setdefault(zlib.crc32(text.encode()) % len(self.known), []).append(at)
-        out: list[np.ndarray] = [np.empty(0, "<i4")] * len(texts)
-        for stream, rows in dealt.items():
-            known = self.known[stream]
-            cut = [self.words(texts[at]) for at in rows]
-            distinct = set().union(*cut)
-            if len(known) > CACHED_WORDS:
-                known = self.known[stream] = {word: known[word] for word in distinct & known.keys()}
-            self._learn(known, list(distinct - known.keys()), stream)
-            for at, words in zip(rows, cut, strict=True):
-                out[at] = np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=self.dtype).astype("<i4")
-        return out
+    def encode(self, texts: list[str], keys: np.ndarray | None = None) -> list[np.ndarray]:
+        """The ids of each text. Texts of equal ``keys`` break up alike; without keys those of
+        equal content do."""
+        cut = list(map(self.words, texts))
+        words, distinct = list(chain.from_iterable(cut)), set().union(*cut)
+        if len(self.known) > CACHED_WORDS:
+            self.known = {word: self.known[word] for word in distinct & self.known.keys()}
+        new = list(distinct - self.known.keys())
+        for at, merges, ids in self._merged(new, np.zeros(len(new), np.uint64), 0.0):
+            self.known[new[at]] = merges, ids
+        found = list(map(self.known.__getitem__, words))
+        pieces = [ids for _, ids in found]
+        sizes = list(map(len, cut))
+        if self.dropout and words:
+            if keys is None:
+                keys = np.array([zlib.crc32(text.encode()) for text in texts], np.uint64)
+            text_keys = mixed(keys ^ np.uint64(zlib.crc32(str(self.seed).encode()) << 32))
+            places = np.concatenate([np.arange(size, dtype=np.uint64) for size in sizes])
+            word_keys = mixed(np.repeat(text_keys, sizes) + places)
+            varied = self._varied(word_keys, np.fromiter((merges for merges, _ in found), np.int64, len(found)))
+            for at, _, ids in self._merged([words[at] for at in varied.tolist()], word_keys[varied], self.dropout):
+                pieces[varied[at]] = ids
+        ends = np.cumsum([0, *sizes]).tolist()
+        return [np.frombuffer(b"".join(pieces[a:b]), dtype=self.dtype).astype("<i4") for a, b in zip(ends, ends[1:])]
+
+    def _varied(self, word_keys: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """The words of which a plain merge is skipped."""
+        rest, out = np.arange(len(merges)), []
+        for turn in range(merges.max()):
+            rest = rest[merges[rest] > turn]
+            skip = skipped(word_keys[rest], turn, self.dropout)
+            out.append(rest[skip])
+            rest = rest[~skip]
+        return np.concatenate([rest[:0], *out])
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -249,17 +278,20 @@ def decode(ids: Column, model: str) -> Column:
     return texts(ids)
 
 
-def encode_documents(docs: DataFrame, model: str, seed: int, dropout: float = DROPOUT) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str, seed: int, dropout: float = DROPOUT,
+                     copy: str | None = None) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``lossless`` (whether the ids decode to the very
     text) for every row. ``model`` is the path of a SentencePiece model of merge type that
-    every executor can open; a dropout of 0 gives the model's own ids."""
+    every executor can open; a dropout of 0 gives the model's own ids. The column ``copy``
+    numbers the copies of a repeated document, so that each breaks up in its own way; rows that
+    are equal in id, text and copy get equal ids."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model, seed, dropout)
         for batch in batches:
-            at = 0
+            at, keys = 0, batch.column("key").to_numpy().view(np.uint64)
             for texts in portions(batch.column("text").to_pylist()):
-                rows = pieces.encode(texts)
+                rows = pieces.encode(texts, keys[at:at + len(texts)])
                 sizes = np.array([len(row) for row in rows], dtype=np.int64)
                 ends = pa.array(np.concatenate([[0], sizes.cumsum()]), pa.int32())
                 lossless = [pieces.decode(row) == text for row, text in zip(rows, texts, strict=True)]
@@ -269,5 +301,6 @@ def encode_documents(docs: DataFrame, model: str, seed: int, dropout: float = DR
                     "n_tokens": pa.array(sizes), "lossless": pa.array(lossless)})
                 at += len(rows)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"),
+                        F.xxhash64("doc_id", "text", *([copy] if copy else [])).alias("key"))
     return texts.mapInArrow(encoded, "doc_id long, ids array<int>, n_tokens long, lossless boolean")

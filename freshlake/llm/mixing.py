@@ -143,10 +143,11 @@ def mix_words(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return taken.select(columns).union(laid.where("size = 0").withColumn("taken", F.lit(0).cast("long")).select(columns))
 
 
-def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, copy: str | None = None) -> DataFrame:
     """The mix as whole documents with the columns of ``docs``: a document is repeated, left
     out or taken once, as the target of its source says. The middle of a document decides
-    which slot it belongs to; rows come out grouped by slot, so sources alternate."""
+    which slot it belongs to; rows come out grouped by slot, so sources alternate. A column named
+    ``copy`` is added on request: the number of the copy, from 0."""
     shared_root(docs.sparkSession)
     sized = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", word_count().alias("size")).where("size > 0")
     sizes = docs.groupBy("source").agg(F.sum(word_count()).alias("source_size"))
@@ -158,4 +159,4 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             .where("middle < round(target)")
             .withColumn("rank", F.expr(f"middle DIV {block_words}"))
             .join(schedule(targets, block_words), ["key", "rank"])
-            .select("doc.*"))
+            .select("doc.*", *([F.col("again").alias(copy)] if copy else [])))

@@ -48,6 +48,28 @@ def test_long_words_take_the_same_merges():
     assert all((merge_dropout.merge_long(vocab, s.copy(), k, 0.3) == row).all() for s, k, row in zip(symbols, keys, rows))
 
 
+def test_words_break_up_anew_in_each_place_document_and_copy(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = " ".join(["government"] * 400)
+    docs = spark.createDataFrame([(1, text, 0), (1, text, 1), (2, text, 0)], "doc_id long, text string, copy long")
+    rows = merge_dropout.encode_documents(docs, path, 1, copy="copy").collect()
+    assert all(r["lossless"] for r in rows) and len({tuple(r["ids"]) for r in rows}) == 3
+    encoder = merge_dropout.Encoder(path, 1, 0.1)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    whole = tuple(model.encode("government"))
+    sampled = [tuple(model.encode("government", enable_sampling=True, alpha=merge_dropout.DROPOUT, nbest_size=-1)) for _ in range(4000)]
+    for row in rows:
+        words = _words(encoder, row["ids"])
+        assert len(words) == 400 and len(set(words)) > 10
+        assert abs(words.count(whole) / 400 - sampled.count(whole) / 4000) < 0.12
+
+
+def _words(encoder, ids):
+    """The ids of each word."""
+    starts = [i for i, piece in enumerate(ids) if encoder.vocab.text[piece].startswith(b" ")] + [len(ids)]
+    return [tuple(ids[a:b]) for a, b in zip(starts, starts[1:])]
+
+
 def test_piece_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.createDataFrame([(1, None, 5), (None, "some text", 5), (2, "x", 5), (2, "x", 5)], "doc_id long, text string, ids int")
