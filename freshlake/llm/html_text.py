@@ -6,8 +6,9 @@ neighbouring lines by a Gaussian and split in two clusters by its threshold; lin
 high cluster mark the content. The region is the closest element that holds most of their
 text (an ``article`` or ``main`` where there is one), and every line in it belongs to the
 text, short ones as well. Elements that never hold article text are skipped while parsing:
-scripts, styles, menus, headers and footers of the page, sidebars, forms, and those whose
-class, id or role names an advert, a notice, a sidebar or comments.
+scripts, styles, menus, headers and footers of the page, forms, and those with such a role.
+Elements whose class or id names an advert, a notice, a sidebar or comments are dropped with
+their lines, unless they turn out to be wrapped around the content.
 
 Null and empty pages have an empty text. Unclosed and stray tags are tolerated.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 SIGMA = 1.0
 MAJORITY = 0.6
+PROSE_LENGTH = 40  # lines of menus and lists of links are mostly shorter
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
@@ -41,6 +43,12 @@ BOILERPLATE = re.compile(
     r"notice|popup|modal|overlay|newsletter|subscribe|signup|login|sidebar|side|widget|related|recommended|share|"
     r"sharing|social|breadcrumbs?|menu|nav|navbar|navigation|toolbar|footer|comments?|comment-list|replies|reply|"
     r"disqus|pagination|pager|skip-link|masthead|site-header|page-header|header-bar)(?:$|[\s_-])", re.I)
+# Of these, the names of elements with prose of their own, which may outweigh the article.
+OTHER_TEXTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|notice|"
+    r"newsletter|related|recommended|comments?|comment-list|replies|reply|disqus)(?:$|[\s_-])", re.I)
+# Says what else is on the page, as in "has-sidebar", and not what the element is.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*", re.I)
 # Articles may carry layout words in their class; these mean that it is none.
 NOT_AN_ARTICLE = re.compile(r"(?:^|\s)(?:comment|reply|advert|promo|sponsored|related|teaser)(?:$|[\s_-])", re.I)
 ROLES = frozenset("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar form".split())
@@ -55,6 +63,7 @@ class Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.names: dict[int, str] = {0: "html"}
         self.open: list[tuple[str, int, bool]] = []
+        self.doubtful: dict[int, bool] = {}  # by class or id; whether it names other texts
         self.skipping = 0
         self.text: list[str] = []
         self.tags = 0
@@ -72,13 +81,17 @@ class Lines(HTMLParser):
             return not any(name in ("article", "main") for name, _, _ in self.open)
         if tag in ("html", "body", "main"):
             return False
+        return any(key == "role" and value in ROLES or key == "hidden" or key == "aria-hidden" and value == "true"
+                   for key, value in attrs)
+
+    @staticmethod
+    def boilerplate_names(tag: str, attrs: list[tuple[str, str | None]]) -> list[str]:
+        """Classes and ids that tell of something other than the article."""
+        if tag in ("html", "body", "main", "header"):
+            return []
         names = NOT_AN_ARTICLE if tag == "article" else BOILERPLATE
-        for key, value in attrs:
-            if key in ("class", "id") and value and names.search(value) or key == "role" and value in ROLES:
-                return True
-            if key == "hidden" or key == "aria-hidden" and value == "true":
-                return True
-        return False
+        values = [LAYOUT.sub("", value) for key, value in attrs if key in ("class", "id") and value]
+        return [value for value in values if names.search(value)]
 
     def close_to(self, depth: int):
         if not self.skipping:
@@ -96,7 +109,7 @@ class Lines(HTMLParser):
             return
         if tag in INLINE:
             # Inline elements matter only where they hide their text.
-            if self.skipping or self.skips(tag, attrs):
+            if self.skipping or self.skips(tag, attrs) or self.boilerplate_names(tag, attrs):
                 self.open.append((tag, len(self.names), True))
                 self.names[len(self.names)] = tag
                 self.skipping += 1
@@ -114,6 +127,8 @@ class Lines(HTMLParser):
                     self.close_to(at)
                     break
         skipped = bool(self.skipping) or self.skips(tag, attrs)
+        if not skipped and (named := self.boilerplate_names(tag, attrs)):
+            self.doubtful[len(self.names)] = any(map(OTHER_TEXTS.search, named))
         self.open.append((tag, len(self.names), skipped))
         self.names[len(self.names)] = tag
         self.skipping += skipped
@@ -153,12 +168,38 @@ def content_lines(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return smooth >= threshold
 
 
+def without_boilerplate(parser: Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines outside doubtful elements. One that holds more prose than all these lines is
+    a wrapper of the content, and only what is doubtful inside it stays out. Elements named for
+    other texts are wrappers only if there is an ``article`` or ``main`` in them."""
+    closed = dict(parser.doubtful)
+    while closed:
+        shown, prose, hidden = [], 0, {}
+        for line in parser.lines:
+            text, _, path = line
+            weight = len(text) if len(text) >= PROSE_LENGTH else 0
+            around = [at for at, element in enumerate(path) if element in closed]
+            if not around:
+                shown.append(line)
+                prose += weight
+                continue
+            # Past the last element named for other texts there has to be an article.
+            others = [at for at in around if closed[path[at]]]
+            if not others or any(parser.names[e] in ("article", "main") and e not in closed for e in path[others[-1]:]):
+                hidden[path[around[0]]] = hidden.get(path[around[0]], 0) + weight
+        wrapper = max(hidden, key=hidden.get, default=None)
+        if wrapper is None or hidden[wrapper] <= prose:
+            return shown
+        del closed[wrapper]
+    return parser.lines
+
+
 def main_text(html: str | None) -> str:
     parser = Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = without_boilerplate(parser)
     if not lines:
         return ""
     chosen = content_lines(np.array([len(text) / tags for text, tags, _ in lines]))

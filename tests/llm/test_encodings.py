@@ -137,6 +137,13 @@ def test_page_text(around):
     assert html_text.main_text(PAGE % around) == TEXT
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "with-sidebar", "has-sidebar", "no-sidebar", "page has-comments", "elementor-widget"])
+@pytest.mark.parametrize("inner", [("<article>", "</article>"), ("<div class=post>", "</div>"), ("<div class='nav-wrap'><main>", "</main></div>")])
+def test_wrappers_with_names_of_boilerplate_keep_the_article(name, inner):
+    beside = "<div class=sidebar><p>About the author, who has written many long texts.</p></div></div>"
+    assert html_text.main_text(PAGE % (f"<div class='{name}'>{inner[0]}", inner[1] + beside)) == TEXT
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, "u", "", "x"), (3, None, "<p>only", "x"), (4, "u", "<nav>menu</nav>", "x"), (4, "u", "<div></p><b>", "x"),
                                    (5, "u", "<div>" * 3000 + "deep" + "</div>" * 3000, "x")], "page_id long, url string, html string, text string")
