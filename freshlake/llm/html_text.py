@@ -3,9 +3,9 @@
 The standard library's parser streams events. Text is gathered in lines, one for each block
 element, with the number of tags met in it. The ratio of characters to tags is smoothed over
 neighbouring lines by a Gaussian and split in two clusters by its threshold; lines in the
-high cluster mark the content. The region is the closest element that holds most of their
-text (an ``article`` or ``main`` where there is one), and every line in it belongs to the
-text, short ones as well. Elements that never hold article text are skipped while parsing:
+high cluster mark the content. The region is the ``article`` or ``main`` with most of their
+text or, where there is none, the closest element that holds all of them and the title before
+them. Every line in it belongs to the text, short ones as well. Elements that never hold article text are skipped while parsing:
 scripts, styles, menus, headers and footers of the page, forms, and those with such a role.
 Elements whose class or id names an advert, a notice, a sidebar or comments are dropped with
 their lines, unless they turn out to be wrapped around the content.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIGMA = 1.0
-MAJORITY = 0.6
+LEAST_SHARE = 0.3  # of the text in the high cluster, for an article or main
 PROSE_LENGTH = 40  # lines of menus and lists of links are mostly shorter
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -208,11 +209,17 @@ def main_text(html: str | None) -> str:
         if high:
             for element in path:
                 mass[element] = mass.get(element, 0) + len(text)
-    named = [e for e in mass if parser.names[e] in ("article", "main") and mass[e] >= MAJORITY / 2 * mass[0]]
-    # Elements are numbered as they open, so the closest to the text has the highest number.
-    held = [e for e in mass if mass[e] >= MAJORITY * mass[0] and parser.names[e] not in (
-        "p", "li", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "dd", "dt")]
-    region = max(named, key=lambda e: (mass[e], e)) if named else max(held)
+    named = [e for e in mass if parser.names[e] in ("article", "main") and mass[e] >= LEAST_SHARE * mass[0]]
+    if named:
+        region = max(named, key=lambda e: (mass[e], e))
+    else:
+        marks = [path for (_, _, path), high in zip(lines, chosen, strict=True) if high]
+        before = [path for _, _, path in lines[:int(chosen.argmax()) + 1]]
+        titles = (path for tag in ("h1", "h2") for path in reversed(before) if parser.names[path[-1]] == tag)
+        shared = set(marks[0]).intersection(*marks[1:], *islice(titles, 1))
+        # Elements are numbered as they open, so the closest to the text has the highest number.
+        region = max(e for e in shared if parser.names[e] not in (
+            "p", "li", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "dd", "dt"))
     return "\n".join(text for text, _, path in lines if region in path)
 
 

@@ -144,6 +144,15 @@ def test_wrappers_with_names_of_boilerplate_keep_the_article(name, inner):
     assert html_text.main_text(PAGE % (f"<div class='{name}'>{inner[0]}", inner[1] + beside)) == TEXT
 
 
+@pytest.mark.parametrize("lead", ["A short lead.", "A lead that is about as long as the paragraphs below it, and says what they are about. " * 2])
+@pytest.mark.parametrize("paragraphs", [1, 3, 12])
+def test_articles_split_over_siblings_stay_whole(lead, paragraphs):
+    body = ["The harbour was quiet in the morning, and the first boats came back with little to show for the night. " * 3] * paragraphs
+    page = (f"<body><div class=top><a href=/>Home</a></div><div id=content><h1>The title</h1><div class=lead>{lead}</div><div class=text>"
+            + "".join(f"<p>{p}</p>" for p in body) + "</div><div class=more><p>The end.</p></div></div><div class=bottom><a href=/>Imprint</a></div></body>")
+    assert html_text.main_text(page).split("\n") == ["The title", lead.strip(), *(p.strip() for p in body), "The end."]
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, "u", "", "x"), (3, None, "<p>only", "x"), (4, "u", "<nav>menu</nav>", "x"), (4, "u", "<div></p><b>", "x"),
                                    (5, "u", "<div>" * 3000 + "deep" + "</div>" * 3000, "x")], "page_id long, url string, html string, text string")
