@@ -22,6 +22,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -116,8 +117,7 @@ def merge_rows(vocab: Vocabulary, symbols: np.ndarray, word_keys: np.ndarray, dr
         rows, start, middle = rows[live], start[live], middle[live]
         rank[rows, start] = vocab.merge_ranks(symbols[rows, start], symbols[rows, middle])
 
-    every = np.repeat(np.arange(n), length - 1)
-    offer(every, np.tile(np.arange(length - 1), n))
+    rank[:, :-1] = vocab.merge_ranks(symbols[:, :-1], symbols[:, 1:])
     rows, turn = np.arange(n), 0
     while len(rows):
         best = rank[rows].argmin(axis=1)
@@ -184,15 +184,18 @@ class Encoder:
     def __init__(self, path: str, seed: int, dropout: float):
         self.vocab, self.seed, self.dropout = vocabulary(path), seed, dropout
         self.dtype = np.dtype("<u2") if self.vocab.n_pieces <= 2**16 else np.dtype("<i4")
+        self.byte_ids = self.vocab.byte_ids.tolist()
         self.known: dict[str, tuple[int, bytes]] = {}  # merges made, and packed ids
 
-    def ids_of(self, symbols: np.ndarray) -> np.ndarray:
+    def ids_of(self, symbols: list[int]) -> np.ndarray:
         """Ids of merged symbols, with bytes for what is not in the vocabulary."""
-        if (symbols < self.vocab.n_pieces).all():
-            return symbols.astype(self.dtype)
-        parts = [[s] if s < self.vocab.n_pieces else self.vocab.byte_ids[list(self._char(s).encode())]
-                 for s in symbols.tolist()]
-        return np.concatenate(parts).astype(self.dtype)
+        ids: list[int] = []
+        for symbol in symbols:
+            if symbol < self.vocab.n_pieces:
+                ids.append(symbol)
+            else:
+                ids.extend(map(self.byte_ids.__getitem__, self._char(symbol).encode()))
+        return np.array(ids, dtype=self.dtype)
 
     def _char(self, symbol: int) -> str:
         char = self.vocab.chars.get(symbol) or chr(symbol - self.vocab.first_foreign)
@@ -216,7 +219,7 @@ class Encoder:
             flat, ends = merged[live].astype(self.dtype).tobytes(), (left.cumsum() * self.dtype.itemsize).tolist()
             start = 0
             for row, (at, merges, end, easy) in enumerate(zip(places.tolist(), (length - left).tolist(), ends, plain.tolist(), strict=True)):
-                yield at, merges, flat[start:end] if easy else self.ids_of(merged[row][live[row]]).tobytes()
+                yield at, merges, flat[start:end] if easy else self.ids_of([s for s in merged[row].tolist() if s >= 0]).tobytes()
                 start = end
 
     def encode(self, texts: list[str], keys: np.ndarray | None = None) -> list[np.ndarray]:
@@ -230,7 +233,7 @@ class Encoder:
         for at, merges, ids in self._merged(new, np.zeros(len(new), np.uint64), 0.0):
             self.known[new[at]] = merges, ids
         found = list(map(self.known.__getitem__, words))
-        pieces = [ids for _, ids in found]
+        pieces = list(map(itemgetter(1), found))
         sizes = list(map(len, cut))
         if self.dropout and words:
             if keys is None:
@@ -238,7 +241,7 @@ class Encoder:
             text_keys = mixed(keys ^ np.uint64(zlib.crc32(str(self.seed).encode()) << 32))
             places = np.concatenate([np.arange(size, dtype=np.uint64) for size in sizes])
             word_keys = mixed(np.repeat(text_keys, sizes) + places)
-            varied = self._varied(word_keys, np.fromiter((merges for merges, _ in found), np.int64, len(found)))
+            varied = self._varied(word_keys, np.fromiter(map(itemgetter(0), found), np.int64, len(found)))
             for at, _, ids in self._merged([words[at] for at in varied.tolist()], word_keys[varied], self.dropout):
                 pieces[varied[at]] = ids
         ends = np.cumsum([0, *sizes]).tolist()
