@@ -20,16 +20,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshlake.functions.expressions import file_name
 from freshlake.operators import cleansing
 from freshlake.operators.dedupe import latest_row_per_key
+from freshlake.plans import deltas
 from freshlake.plans.reports import unsorted_gold_reports
 from freshlake.session import ensure_utc
 from freshlake.sources import tables
 from freshlake.sources.feeds import feed_pattern, read_feed, stamp_lineage
+from freshlake.sources.tables import Changes
 from freshlake.specs import (CUSTOMERS, DELIVERIES, FEEDS, GOLD_TABLES, INGESTED_DATE, ORDER_ITEMS,
                              ORDERS, SILVER_ORDER, SOURCE_FILE, FeedSpec)
 
@@ -197,7 +199,7 @@ def refresh_silver(spark: SparkSession, lake: Lake, run_id: str | None = None,
         stage = f"silver_{spec.silver_table}"
         root = lake.silver(spec.silver_table)
         if log and log.done(stage):
-            return spec.silver_table, tables.read_table(spark, root).count()
+            return spec.silver_table, tables.row_count(spark, root)
         rows_in = bronze[spec.bronze_table] if bronze else read_bronze(spark, lake, spec)
         if spec is CUSTOMERS:
             cleaned = cleansing.clean_customers(rows_in)
@@ -228,89 +230,77 @@ def read_silver(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
             for spec in SILVER_ORDER}
 
 
-def _newer_than_stored(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
-    """Batch rows (one per key) that win over the stored version of their key.
+def _newer(stored: str) -> Column:
+    """Whether a row wins over the stored version of its key.
 
     The stored row is the winner of all earlier loads and keeps its lineage, and every
-    batch row is from a later load date, so comparing (file name, load date, file URI)
+    new row is from a later load date, so comparing (file name, load date, file URI)
     with the stored row gives the same winner as choosing over all rows again.
     """
-    if stored is None:
-        return batch
-    old = stored.select(F.col(key).alias("_k"), file_name(SOURCE_FILE).alias("_sn"),
-                        F.col(INGESTED_DATE).alias("_d"), F.col(SOURCE_FILE).alias("_sf"),
-                        F.lit(True).alias("_stored"))
-    joined = batch.join(old, batch[key].eqNullSafe(old["_k"]), "left")
     new = F.struct(file_name(SOURCE_FILE), F.col(INGESTED_DATE), F.col(SOURCE_FILE))
-    wins = F.col("_stored").isNull() | (new >= F.struct(F.col("_sn"), F.col("_d"), F.col("_sf")))
-    return joined.where(wins).select(*batch.columns)
+    file = F.col(f"{stored}.{SOURCE_FILE}")
+    return new >= F.struct(file_name(file), F.col(f"{stored}.{INGESTED_DATE}"), file)
 
 
 def upsert_silver_increment(spark: SparkSession, lake: Lake, batches: dict[str, DataFrame],
-                            hook: Hook | None = None) -> None:
+                            hook: Hook | None = None) -> tuple[dict[str, Changes], DataFrame | None]:
     """Upsert into silver only the keys present in one load's rows.
 
     ``batches`` maps bronze table names to that load's rows. Orders whose lines were
     added, corrected or moved get their totals recomputed from stored silver items, even
-    when the order itself arrived on an earlier date. Only changed rows are written.
+    when the order itself arrived on an earlier date. Returns what changed per silver table, and
+    the lines that the touched orders now have, cached for the reports.
     """
     ensure_utc(spark)
     batches = dict(batches)
-    stored = read_silver(spark, lake)
     for spec in FEEDS:
-        if spec.bronze_table not in batches and stored[spec.silver_table] is None:
+        if spec.bronze_table not in batches and tables.current_version(spark, lake.silver(spec.silver_table)) is None:
             batches[spec.bronze_table] = empty_bronze(spark, spec)
 
-    def upsert(spec: FeedSpec, clean) -> DataFrame | None:
+    def upsert(spec: FeedSpec, clean) -> Changes | None:
         batch = batches.get(spec.bronze_table)
         if batch is None:
             return None
-        winners = _newer_than_stored(clean(batch), stored[spec.silver_table], spec.key)
-        return tables.append_changes(winners, lake.silver(spec.silver_table), spec.key, hook)
-
-    def items_then_orders() -> None:
-        new_items = upsert(ORDER_ITEMS, cleansing.clean_order_items)
-        changed = _changed_orders(spark, lake, batches.get(ORDERS.bronze_table), new_items,
-                                  stored[ORDER_ITEMS.silver_table], stored[ORDERS.silver_table])
-        if changed is not None:
-            tables.append_changes(changed, lake.silver(ORDERS.silver_table), ORDERS.key, hook)
-
-    in_parallel([lambda: upsert(CUSTOMERS, cleansing.clean_customers),
-                 lambda: upsert(DELIVERIES, cleansing.clean_deliveries), items_then_orders])
-
-
-def _changed_orders(spark: SparkSession, lake: Lake, raw_orders: DataFrame | None, new_items: DataFrame | None,
-                    old_items: DataFrame | None, stored_orders: DataFrame | None) -> DataFrame | None:
-    """Silver rows of the orders in ``raw_orders`` and of those that gained, changed or lost
-    a line in ``new_items``, with totals from the stored items; None without either."""
-    ids = []
-    if new_items is not None:
-        ids.append(new_items.select("order_id"))
-        if old_items is not None:  # orders that a corrected line moved away from
-            ids.append(old_items.join(new_items.select(F.col(ORDER_ITEMS.key).alias("_i")),
-                                      old_items[ORDER_ITEMS.key].eqNullSafe(F.col("_i")), "left_semi")
-                       .select("order_id"))
-    versions = []
-    if raw_orders is not None:
-        ids.append(raw_orders.select("order_id"))
-        versions.append(cleansing.parse_orders(latest_row_per_key(raw_orders, ORDERS.key)))
-    if not ids:
-        return None
-    touched = reduce(DataFrame.unionByName, ids).distinct()
-    if stored_orders is not None:
-        of_touched = stored_orders.join(touched.withColumnRenamed("order_id", "_o"),
-                                        F.col("order_id").eqNullSafe(F.col("_o")), "left_semi")
-        versions.append(of_touched.drop("order_total", "total_discount"))
-    items = tables.read_table(spark, lake.silver(ORDER_ITEMS.silver_table))
-    totals = cleansing.order_totals(items.join(touched, "order_id", "left_semi"))
-    return cleansing.attach_totals(
-        latest_row_per_key(reduce(DataFrame.unionByName, versions), ORDERS.key), totals)
-
-
-def compact_silver(spark: SparkSession, lake: Lake) -> None:
-    """Fold the changes of all silver tables, which each load adds to, into one folder a
-    table. Worth a call every few dozen loads, since reads merge all changes."""
-    in_parallel([partial(tables.compact, spark, lake.silver(spec.silver_table)) for spec in SILVER_ORDER])
+        return tables.append_changes(clean(batch), lake.silver(spec.silver_table), spec.key, hook, wins=_newer)
+
+    def items_then_orders() -> tuple[Changes | None, Changes | None, DataFrame | None]:
+        items = upsert(ORDER_ITEMS, cleansing.clean_order_items)
+        raw_orders = batches.get(ORDERS.bronze_table)
+        ids = deltas.touched_order_ids(raw_orders, items)
+        if ids is None:
+            return None, None, None
+        ids = ids.persist()
+        lines = deltas.lines_of_orders(
+            tables.read_table(spark, lake.silver(ORDER_ITEMS.silver_table)), ids).persist()
+        changed = _touched_orders(tables.read_table(spark, lake.silver(ORDERS.silver_table)), raw_orders, ids, lines)
+        orders = tables.append_changes(changed, lake.silver(ORDERS.silver_table), ORDERS.key, hook)
+        ids.unpersist()
+        return items, orders, lines
+
+    customers, deliveries, (items, orders, lines) = in_parallel([
+        lambda: upsert(CUSTOMERS, cleansing.clean_customers),
+        lambda: upsert(DELIVERIES, cleansing.clean_deliveries), items_then_orders])
+    found = {"customers": customers, "order_items": items, "orders": orders, "delivery_logs": deliveries}
+    return {name: changes for name, changes in found.items() if changes is not None}, lines
+
+
+def _touched_orders(stored: DataFrame | None, raw_orders: DataFrame | None, ids: DataFrame,
+                    lines: DataFrame) -> DataFrame:
+    """Silver rows of the orders ``ids``: the latest of the stored and the new versions, with
+    totals from their ``lines``."""
+    versions = [] if raw_orders is None else [cleansing.parse_orders(latest_row_per_key(raw_orders, ORDERS.key))]
+    if stored is not None:
+        key = ids.select(F.col("order_id").alias("_o"))
+        versions.append(stored.join(key, stored["order_id"].eqNullSafe(key["_o"]), "left_semi")
+                        .drop("order_total", "total_discount"))
+    latest = latest_row_per_key(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), versions), ORDERS.key)
+    return cleansing.attach_totals(latest, cleansing.order_totals(lines))
+
+
+def tidy_silver(spark: SparkSession, lake: Lake) -> None:
+    """Fold the changes of the silver tables, which each load adds to, where there are many."""
+    for spec in SILVER_ORDER:
+        tables.tidy(spark, lake.silver(spec.silver_table))
 
 
 # --- gold ------------------------------------------------------------------------------
@@ -328,7 +318,7 @@ def refresh_gold(spark: SparkSession, lake: Lake, run_id: str | None = None,
             stage = f"gold_{name}"
             root = lake.gold(name)
             if log and log.done(stage):
-                return name, tables.read_table(spark, root).count()
+                return name, tables.row_count(spark, root)
             rows = tables.write_version(reports[name], root, hook)
             if log:
                 log.mark(stage)
@@ -338,8 +328,22 @@ def refresh_gold(spark: SparkSession, lake: Lake, run_id: str | None = None,
     return in_parallel([write(name) for name in GOLD_TABLES])
 
 
+def update_gold(spark: SparkSession, lake: Lake, touched: dict[str, Changes], lines: DataFrame | None,
+                hook: Hook | None = None) -> None:
+    """Bring the gold reports up to date with the silver rows that one load changed."""
+    silver = read_silver(spark, lake)
+    if "orders" in touched and lines is not None:
+        touched = deltas.with_product_lines(touched, lines)
+    in_parallel([
+        *[partial(deltas.apply_deltas, spark, lake.gold(name), name, touched, None, lambda: silver, hook)
+          for name in deltas.REPORTS],
+        partial(deltas.refresh_customers, spark, lake.gold(deltas.CUSTOMER_SUMMARY), touched, silver["orders"],
+                silver["customers"], None, hook)])
+    tables.tidy(spark, lake.gold(deltas.CUSTOMER_SUMMARY))
+
+
 def read_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    return {name: tables.read_table(spark, lake.gold(name)) for name in GOLD_TABLES}
+    return {name: deltas.published(tables.read_table(spark, lake.gold(name))) for name in GOLD_TABLES}
 
 
 # --- whole run -------------------------------------------------------------------------
@@ -347,8 +351,8 @@ def read_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
 def stored_row_counts(spark: SparkSession, lake: Lake) -> list[tuple[str, str, int]]:
     """(layer, table, rows) for all twelve stored tables."""
     out = [("bronze", spec.bronze_table, read_bronze(spark, lake, spec).count()) for spec in FEEDS]
-    out += [("silver", t, df.count()) for t, df in read_silver(spark, lake).items()]
-    out += [("gold", t, df.count()) for t, df in read_gold(spark, lake).items()]
+    out += [("silver", s.silver_table, tables.row_count(spark, lake.silver(s.silver_table))) for s in SILVER_ORDER]
+    out += [("gold", name, tables.row_count(spark, lake.gold(name))) for name in GOLD_TABLES]
     return out
 
 
@@ -373,7 +377,8 @@ def run_all_layers(spark: SparkSession, landing_root: str, lake: Lake, run_id: s
 
 def incremental_daily_load(spark: SparkSession, landing_root: str, lake: Lake, load_date: dt.date,
                            run_id: str | None = None, hook: Hook | None = None) -> list[tuple[str, int]]:
-    """Process one load date: append it, upsert the silver keys it touches, refresh gold.
+    """Process one load date: append it, upsert the silver keys it touches, and update gold by
+    what changed in silver, so that a load costs what its own rows cost.
 
     Returns rows stored per silver table afterwards.
     """
@@ -384,8 +389,9 @@ def incremental_daily_load(spark: SparkSession, landing_root: str, lake: Lake, l
         batch = bronze_batch(spark, lake, spec, load_date, run_id)
         if batch is not None:
             batches[spec.bronze_table] = batch
-    upsert_silver_increment(spark, lake, batches, hook)
-    silver = read_silver(spark, lake)
-    _, *counts = in_parallel([partial(refresh_gold, spark, lake, None, hook),
-                              *[df.count for df in silver.values()]])
-    return list(zip(silver, counts, strict=True))
+    touched, lines = upsert_silver_increment(spark, lake, batches, hook)
+    update_gold(spark, lake, touched, lines, hook)
+    if lines is not None:
+        lines.unpersist()
+    tidy_silver(spark, lake)
+    return [(spec.silver_table, tables.row_count(spark, lake.silver(spec.silver_table))) for spec in SILVER_ORDER]

@@ -13,11 +13,15 @@ copy file by file, and a reader may then see part of an append.
 *Versioned (silver and gold).* A write goes to a new folder ``<table>/v<N>-<id>/``; it
 becomes current only when the write-once commit file ``<table>/_commits/<N>`` naming it is
 created. Readers resolve the latest commit, so they never see a half-written version, and a
-failed write leaves only an unreferenced folder. A keyed upsert stores its rows alone: the
-new commit names the folders of the version before and the new one, and readers take each
-key's row from its latest folder. So an upsert costs what its rows cost, whatever the table
-holds; :func:`compact` folds the changes into one folder again. No path is ever overwritten,
-and old versions are kept for readers still holding them.
+failed write leaves only an unreferenced folder. A commit names one base folder and, after
+it, folders of changes: rows that replace or delete those of their key. Readers leave the
+changed keys out of the base by an anti-join, so unchanged rows are neither sorted nor
+shuffled and filters reach their scan. An upsert costs what its rows cost, whatever the table
+holds; :func:`tidy` folds many changes together. No path is ever overwritten, and old versions
+are kept for readers still holding them until :func:`remove_unneeded` is called.
+
+Changed rows are stored with the row they replace (``_before``), which gives reports kept by
+differences, and change feeds, both sides of every change without another look at the table.
 """
 
 from __future__ import annotations
@@ -25,9 +29,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +41,14 @@ from freshlake.specs import INGESTED_DATE, SOURCE_FILE
 LOAD_ID = "_load_id"
 _COMMITS = "_commits"
 _STAGING = "_staging"
+_WITHDRAWN = "_withdrawn"
 _FOLDER = "_folder"
+DELETED = "_deleted"
+BEFORE = "_before"
+MAX_CHANGES = 16  # folders of changes that readers merge before tidy() folds them
+
+# Folders that this process has written, the only ones it ever removes.
+_made: set[str] = set()
 
 
 class FileSystem:
@@ -68,6 +80,18 @@ class FileSystem:
         found = self._fs.globStatus(self._p(pattern))
         return sorted(str(s.getPath().toString()) for s in (found or []))
 
+    def size_and_files(self, folder: str) -> tuple[int, int]:
+        """Bytes and number of the data files directly in ``folder``."""
+        found = self._fs.globStatus(self._p(f"{folder}/part-*")) or []
+        return sum(int(s.getLen()) for s in found), len(found)
+
+    def remove_made(self, folder: str) -> bool:
+        """Remove a folder written by this process; False for any other, which stays."""
+        if folder not in _made:
+            return False
+        _made.discard(folder)
+        return bool(self._fs.delete(self._p(folder), True))
+
     def create_once(self, path: str, text: str) -> bool:
         """Create a small file that must not exist yet; False if it already does."""
         if self.exists(path):
@@ -175,17 +199,36 @@ def read_partitioned(spark: SparkSession, table_root: str, feed_schema: T.Struct
     return spark.read.schema(schema).option("basePath", table_root).parquet(folder or table_root).select(*columns)
 
 
-# --- versioned -------------------------------------------------------------------------
+# --- versioned ---------------------------------------------------------------------------
 
 @dataclass(frozen=True)
 class Version:
-    """What a commit names: folders in the order they were written, the schema, the work
-    that wrote it (-1 for untagged), and the key by which later folders replace rows."""
+    """What a commit says of the table: its folders (the base, then changes by age), schema
+    and key, the work that wrote it (-1 for untagged), all its rows and the changed ones."""
 
+    number: int
     folders: list[str]
     schema: T.StructType
     tag: int
     key: str
+    rows: int
+    changed: int
+
+
+@dataclass(frozen=True)
+class Changes:
+    """Rows that one upsert stored, and those of the same keys that they replaced."""
+
+    after: DataFrame
+    before: DataFrame | None
+
+
+def versions(spark: SparkSession, table_root: str) -> Iterator[Version]:
+    """All committed versions, the latest first."""
+    fs = FileSystem(spark, table_root)
+    for name in reversed(fs.list_names(f"{table_root}/{_COMMITS}")):
+        record = json.loads("".join(fs.read_lines(f"{table_root}/{_COMMITS}/{name}")))
+        yield Version(**record | {"number": int(name), "schema": T.StructType.fromJson(record["schema"])})
 
 
 def current_version(spark: SparkSession, table_root: str, before_tag: int | None = None) -> Version | None:
@@ -194,83 +237,190 @@ def current_version(spark: SparkSession, table_root: str, before_tag: int | None
     With ``before_tag``, the latest version whose tag is below it: the table as it was
     before the work carrying that tag.
     """
-    fs = FileSystem(spark, table_root)
-    for name in reversed(fs.list_names(f"{table_root}/{_COMMITS}")):
-        folders, schema, tag, key = fs.read_lines(f"{table_root}/{_COMMITS}/{name}")
-        if before_tag is None or int(tag) < before_tag:
-            return Version(folders.split(), T.StructType.fromJson(json.loads(schema)), int(tag), key)
-    return None
+    return next((v for v in versions(spark, table_root) if before_tag is None or v.tag < before_tag), None)
+
+
+def _read_changes(spark: SparkSession, table_root: str, version: Version) -> DataFrame:
+    """The latest change of every changed key, with ``_deleted``."""
+    schema = T.StructType([*version.schema.fields, T.StructField(DELETED, T.BooleanType())])
+    rows = spark.read.schema(schema).parquet(*[f"{table_root}/{f}" for f in version.folders[1:]])
+    if len(version.folders) > 2:
+        # Folder names begin with the number of their commit, so they sort by age. Each column
+        # is an aggregate of its own, so unread ones are pruned.
+        folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        latest = [F.max_by(c, _FOLDER).alias(c) for c in rows.columns if c != version.key]
+        rows = rows.select("*", folder.alias(_FOLDER)).groupBy(version.key).agg(*latest)
+    return rows.withColumn(DELETED, F.coalesce(DELETED, F.lit(False)))
+
+
+def read_version(spark: SparkSession, table_root: str, version: Version) -> DataFrame:
+    """The table's rows at a version. The schema recorded in the commit is used, so no file
+    footers are read to plan, and columns added later are NULL in older files."""
+    base = spark.read.schema(version.schema).parquet(f"{table_root}/{version.folders[0]}")
+    if len(version.folders) == 1:
+        return base
+    changes = _read_changes(spark, table_root, version)
+    kept = base.join(changes.select(F.col(version.key).alias("_k")), base[version.key].eqNullSafe(F.col("_k")), "left_anti")
+    return kept.unionByName(changes.where(~F.col(DELETED)).select(*base.columns))
 
 
 def read_table(spark: SparkSession, table_root: str, before_tag: int | None = None) -> DataFrame | None:
-    """The current version of a versioned table, or None if it was never written.
-
-    The schema recorded in the commit is used, so no file footers are read to plan. Each
-    column of a table with changes is an aggregate of its own, so unread ones are pruned.
-    """
+    """The current version of a versioned table, or None if it was never written."""
     version = current_version(spark, table_root, before_tag)
-    if version is None:
-        return None
-    rows = spark.read.schema(version.schema).parquet(*[f"{table_root}/{f}" for f in version.folders])
-    if len(version.folders) == 1:
-        return rows
-    # Folder names begin with the number of their commit, so they sort by age.
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    latest = [F.max_by(c, _FOLDER).alias(c) for c in rows.columns if c != version.key]
-    return rows.select("*", folder.alias(_FOLDER)).groupBy(version.key).agg(*latest).select(*rows.columns)
+    return None if version is None else read_version(spark, table_root, version)
 
 
-def _commit(df: DataFrame, table_root: str, before: Version | None, key: str, hook, tag: int | None) -> tuple[str, int]:
-    """Store ``df`` in a new folder after those of ``before``; the folder and its rows."""
-    fs = FileSystem(df.sparkSession, table_root)
-    commits = fs.list_names(f"{table_root}/{_COMMITS}")
+def row_count(spark: SparkSession, table_root: str) -> int:
+    """Rows of the current version, as its commit records them; 0 for a missing table."""
+    version = current_version(spark, table_root)
+    return version.rows if version else 0
+
+
+def _write(df: DataFrame, table_root: str, hook, *metrics: Column) -> tuple[int, str, dict]:
+    """Store ``df`` in a new folder that no commit names yet: its number, name and metrics."""
+    commits = FileSystem(df.sparkSession, table_root).list_names(f"{table_root}/{_COMMITS}")
     number = int(commits[-1]) + 1 if commits else 1
     folder = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
+    _made.add(f"{table_root}/{folder}")
     obs = Observation(f"write-{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{table_root}/{folder}")
-    rows = int(obs.get["rows"])
+    df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.parquet(f"{table_root}/{folder}")
+    found = obs.get
     if hook:
         hook("version_written", table_root, None)
+    return number, folder, found
+
+
+def _commit(spark: SparkSession, table_root: str, version: Version) -> None:
+    fs = FileSystem(spark, table_root)
     fs.mkdirs(f"{table_root}/{_COMMITS}")
-    folders = [*(before.folders if before else []), folder]
-    record = "\n".join([" ".join(folders), json.dumps(df.schema.jsonValue()), str(-1 if tag is None else tag), key])
-    if not fs.create_once(f"{table_root}/{_COMMITS}/{number:08d}", record + "\n"):
-        raise RuntimeError(f"another writer committed version {number} of {table_root}")
-    return folder, rows
+    record = {f: getattr(version, f) for f in ("folders", "tag", "key", "rows", "changed")}
+    text = json.dumps(record | {"schema": version.schema.jsonValue()})
+    if not fs.create_once(f"{table_root}/{_COMMITS}/{version.number:08d}", text + "\n"):
+        raise RuntimeError(f"another writer committed version {version.number} of {table_root}")
 
 
-def write_version(df: DataFrame, table_root: str, hook=None, tag: int | None = None) -> int:
+def write_version(df: DataFrame, table_root: str, hook=None, tag: int | None = None, key: str = "") -> int:
     """Replace the table whole with ``df``; returns the rows written.
 
     The new version is visible to readers only once its commit file exists. ``tag``
     (e.g. a stream batch id) is recorded with the commit.
     """
-    return _commit(df, table_root, None, "", hook, tag)[1]
+    number, folder, found = _write(df, table_root, hook)
+    rows = int(found["rows"])
+    _commit(df.sparkSession, table_root,
+            Version(number, [folder], df.schema, -1 if tag is None else tag, key, rows, 0))
+    return rows
 
 
-def append_changes(source: DataFrame, table_root: str, key: str, hook=None, tag: int | None = None) -> DataFrame:
-    """Upsert ``source`` (one row per key, NULL being a key) and return its rows as stored.
+def upsert_by_key(source: DataFrame, table_root: str, key: str, hook=None) -> int:
+    """Upsert a large ``source`` (one row per key, NULL being a key); the rows then held.
 
-    Only the source is written. A missing table is created from it. With ``tag``, the
-    upsert applies to the version before any work of that tag, so that work done again
-    after a failure replaces its first attempt.
+    Only the source is written. Where it has every key of the table, it becomes the table,
+    and nothing of the versions before is needed any more.
+    """
+    spark = source.sparkSession
+    before = current_version(spark, table_root)
+    if before is None:
+        return write_version(source, table_root, hook, key=key)
+    source = source.select(*before.schema.fieldNames())
+    number, folder, found = _write(source, table_root, hook)
+    written = int(found["rows"])
+    new = spark.read.schema(source.schema).parquet(f"{table_root}/{folder}").select(F.col(key).alias("_k"))
+    old = read_version(spark, table_root, before)
+    kept = old.join(new, old[key].eqNullSafe(new["_k"]), "left_anti").count()
+    folders, changed = ([*before.folders, folder], before.changed + written) if kept else ([folder], 0)
+    _commit(spark, table_root, Version(number, folders, before.schema, -1, key, kept + written, changed))
+    return kept + written
+
+
+def append_changes(source: DataFrame, table_root: str, key: str, hook=None, tag: int | None = None,
+                   wins: Callable[[str], Column] | None = None) -> Changes:
+    """Upsert a small ``source`` (one row per key, NULL being a key); what changed.
+
+    Only the source is written, each row with the one it replaces. ``wins`` gives the condition,
+    on the name of the struct with the stored row, under which a row replaces that one; others
+    are left out. A missing table is created. With ``tag``, the upsert applies to the version
+    before any work of that tag, so that work done again after a failure replaces its first attempt.
     """
     spark = source.sparkSession
     before = current_version(spark, table_root, tag)
-    if before:
-        source = source.select(*before.schema.fieldNames())
-    folder, _ = _commit(source, table_root, before, key, hook, tag)
-    return spark.read.schema(source.schema).parquet(f"{table_root}/{folder}")
-
-
-def upsert_by_key(source: DataFrame, table_root: str, key: str, hook=None) -> int:
-    """:func:`append_changes`, returning the rows that the table then holds."""
-    append_changes(source, table_root, key, hook)
-    return read_table(source.sparkSession, table_root).count()
+    if before is None:
+        write_version(source, table_root, hook, tag, key)
+        return Changes(read_table(spark, table_root), None)
+    # A source may bring new columns; older rows hold NULL there.
+    known = before.schema.fieldNames()
+    schema = T.StructType([*before.schema.fields, *[f for f in source.schema.fields if f.name not in known]])
+    stored = read_version(spark, table_root, before)
+    keys = source.select(F.col(key).alias("_k"))
+    old = (stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_semi")
+           .select(F.col(key).alias("_k"), F.struct(*known).alias(BEFORE)))
+    rows = source.join(old, source[key].eqNullSafe(old["_k"]), "left").select(*schema.fieldNames(), BEFORE)
+    if wins:
+        rows = rows.where(F.col(BEFORE).isNull() | wins(BEFORE))
+    return _commit_changes(rows, table_root, before, schema, key, hook, tag)
+
+
+def delete_keys(keys: DataFrame, table_root: str, key: str, hook=None) -> Changes | None:
+    """Delete the rows of the given keys (column ``key``, NULL being a key); what they were."""
+    spark = keys.sparkSession
+    before = current_version(spark, table_root)
+    if before is None:
+        return None
+    stored = read_version(spark, table_root, before)
+    gone = stored.join(keys.select(F.col(key).alias("_k")), stored[key].eqNullSafe(F.col("_k")), "left_semi")
+    rows = gone.select(key, *[F.lit(None).cast(f.dataType).alias(f.name) for f in before.schema if f.name != key],
+                       F.struct(*before.schema.fieldNames()).alias(BEFORE), F.lit(True).alias(DELETED))
+    return _commit_changes(rows, table_root, before, before.schema, key, hook, None)
+
+
+def _commit_changes(rows: DataFrame, table_root: str, before: Version, schema: T.StructType, key: str, hook,
+                    tag: int | None) -> Changes:
+    spark = rows.sparkSession
+    deletes = DELETED in rows.columns
+    inserted = F.count_if(F.col(BEFORE).isNull()).alias("inserted")
+    number, folder, found = _write(rows, table_root, hook, inserted)
+    written = int(found["rows"])
+    _commit(spark, table_root, Version(
+        number, [*before.folders, folder], schema, -1 if tag is None else tag, key,
+        before.rows + (-written if deletes else int(found["inserted"])), before.changed + written))
+    stored = spark.read.schema(rows.schema).parquet(f"{table_root}/{folder}")
+    after = stored.select(*schema.fieldNames())
+    return Changes(after.limit(0) if deletes else after, stored.where(F.col(BEFORE).isNotNull()).select(f"{BEFORE}.*"))
 
 
 def compact(spark: SparkSession, table_root: str, hook=None) -> None:
     """Rewrite a table with changes as one folder of the same rows, for faster reads."""
     version = current_version(spark, table_root)
     if version and len(version.folders) > 1:
-        write_version(read_table(spark, table_root), table_root, hook, version.tag)
+        write_version(read_version(spark, table_root, version), table_root, hook, version.tag, version.key)
+
+
+def tidy(spark: SparkSession, table_root: str, most: int = MAX_CHANGES) -> None:
+    """Fold the changes once there are more than ``most`` folders of them: into one folder of
+    changes, or into a new base when they have grown to a quarter of the table. So each row is
+    rewritten a few times in all, however many small upserts there are."""
+    version = current_version(spark, table_root)
+    if version is None or len(version.folders) - 1 <= most:
+        return
+    if 4 * version.changed >= version.rows:
+        compact(spark, table_root)
+        return
+    number, folder, found = _write(_read_changes(spark, table_root, version), table_root, None)
+    _commit(spark, table_root, replace(version, number=number, folders=[version.folders[0], folder],
+                                       changed=int(found["rows"])))
+
+
+def unneeded_folders(spark: SparkSession, table_root: str) -> list[str]:
+    """Paths of the folders that the current version doesn't read."""
+    version = current_version(spark, table_root)
+    if version is None:
+        return []
+    names = FileSystem(spark, table_root).list_names(table_root)
+    return [f"{table_root}/{n}" for n in names if not n.startswith("_") and n not in version.folders]
+
+
+def remove_unneeded(spark: SparkSession, table_root: str) -> list[str]:
+    """Remove the folders that the current version doesn't read, if this process wrote them.
+    Returns those of other runs, which are the operator's to remove."""
+    fs = FileSystem(spark, table_root)
+    return [folder for folder in unneeded_folders(spark, table_root) if not fs.remove_made(folder)]

@@ -94,8 +94,9 @@ def test_append_partitions_commit_each_date(spark, root):
 def test_upsert_writes_only_its_rows_and_compaction_keeps_them(spark, root):
     t = f"{root}/t"
     tables.upsert_by_key(spark.range(1000).selectExpr("string(id) AS k", "int(id) AS v"), t, "k")
-    stored = tables.append_changes(spark.createDataFrame([("7", None), (None, 1)], SCHEMA), t, "k")
-    assert rows(stored) == [("7", None), (None, 1)]
+    changes = tables.append_changes(spark.createDataFrame([("7", None), (None, 1)], SCHEMA), t, "k")
+    assert rows(changes.after) == [("7", None), (None, 1)] and rows(changes.before) == [("7", 7)]
+    assert tables.row_count(spark, t) == 1001
     before = rows(tables.read_table(spark, t))
     assert len(before) == 1001 and ("7", None) in before
     tables.compact(spark, t)
@@ -110,3 +111,61 @@ def test_repeated_work_replaces_its_first_attempt(spark, root):
     tables.append_changes(spark.createDataFrame([("a", 3)], SCHEMA), t, "k", tag=1)
     assert rows(tables.read_table(spark, t)) == [("a", 3)]
     assert rows(tables.read_table(spark, t, before_tag=1)) == [("a", 1)]
+
+
+def test_reads_leave_unchanged_rows_in_place_and_push_filters(spark, root):
+    t = f"{root}/t"
+    tables.upsert_by_key(spark.range(1000).selectExpr("string(id) AS k", "int(id) AS v"), t, "k")
+    for n in range(3):
+        tables.append_changes(spark.createDataFrame([("7", n), ("8", 5)], SCHEMA), t, "k")
+    found = tables.read_table(spark, t).where("v = 5")
+    assert rows(found) == [("5", 5), ("8", 5)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    base = tables.current_version(spark, t).folders[0]
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and base in line)
+    assert "EqualTo(v,5)" in scan
+    # The only join is a broadcast of the changed keys: no exchange lies over the base scan.
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_deleted_keys_are_gone_until_they_come_back(spark, root):
+    t = f"{root}/t"
+    tables.upsert_by_key(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], SCHEMA), t, "k")
+    gone = tables.delete_keys(spark.createDataFrame([("a",), (None,), ("x",)], "k string"), t, "k")
+    assert rows(gone.before) == [("a", 1), (None, 3)] and rows(gone.after) == []
+    assert rows(tables.read_table(spark, t)) == [("b", 2)] and tables.row_count(spark, t) == 1
+    tables.append_changes(spark.createDataFrame([("a", 9)], SCHEMA), t, "k")
+    assert rows(tables.read_table(spark, t)) == [("a", 9), ("b", 2)] and tables.row_count(spark, t) == 2
+    tables.compact(spark, t)
+    assert rows(tables.read_table(spark, t)) == [("a", 9), ("b", 2)]
+
+
+@pytest.mark.parametrize("size", [4, 1000])
+def test_many_small_upserts_are_folded(spark, root, size):
+    t = f"{root}/t"
+    tables.upsert_by_key(spark.range(size).selectExpr("string(id) AS k", "int(id) AS v"), t, "k")
+    for n in range(5):
+        tables.append_changes(spark.createDataFrame([("1", n), ("new", n)], SCHEMA), t, "k", tag=n)
+        tables.delete_keys(spark.createDataFrame([("2",)], "k string"), t, "k")
+        before = rows(tables.read_table(spark, t))
+        tables.tidy(spark, t, most=2)
+        assert rows(tables.read_table(spark, t)) == before
+        assert len(tables.current_version(spark, t).folders) <= 3
+    assert tables.row_count(spark, t) == len(before) == size
+
+
+def test_an_upsert_of_all_keys_needs_no_older_version(spark, root):
+    t = f"{root}/t"
+    for n in range(3):
+        tables.upsert_by_key(spark.createDataFrame([("a", n), *[(str(i), i) for i in range(n)]], SCHEMA), t, "k")
+    assert len(tables.current_version(spark, t).folders) == 1 and len(tables.unneeded_folders(spark, t)) == 2
+    assert tables.remove_unneeded(spark, t) == [] == tables.unneeded_folders(spark, t)
+    assert rows(tables.read_table(spark, t)) == [("0", 0), ("1", 1), ("a", 2)]
+
+
+def test_new_columns_are_null_in_older_rows(spark, root):
+    t = f"{root}/t"
+    tables.upsert_by_key(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA), t, "k")
+    tables.append_changes(spark.createDataFrame([("b", 3, "x")], SCHEMA + ", extra string"), t, "k")
+    tables.append_changes(spark.createDataFrame([("c", 4, "y")], SCHEMA + ", extra string"), t, "k")
+    assert rows(tables.read_table(spark, t)) == [("a", 1, None), ("b", 3, "x"), ("c", 4, "y")]
