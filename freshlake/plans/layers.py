@@ -261,7 +261,7 @@ def upsert_silver_increment(spark: SparkSession, lake: Lake, batches: dict[str,
         batch = batches.get(spec.bronze_table)
         if batch is None:
             return None
-        return tables.append_changes(clean(batch), lake.silver(spec.silver_table), spec.key, hook, wins=_newer)
+        return tables.append_changes(clean(batch), lake.silver(spec.silver_table), spec.key, hook, wins=_newer, keys=batch)
 
     def items_then_orders() -> tuple[Changes | None, Changes | None, DataFrame | None]:
         items = upsert(ORDER_ITEMS, cleansing.clean_order_items)
@@ -272,9 +272,13 @@ def upsert_silver_increment(spark: SparkSession, lake: Lake, batches: dict[str,
         ids = ids.persist()
         lines = deltas.lines_of_orders(
             tables.read_table(spark, lake.silver(ORDER_ITEMS.silver_table)), ids).persist()
-        changed = _touched_orders(tables.read_table(spark, lake.silver(ORDERS.silver_table)), raw_orders, ids, lines)
-        orders = tables.append_changes(changed, lake.silver(ORDERS.silver_table), ORDERS.key, hook)
-        ids.unpersist()
+        stored = tables.read_table(spark, lake.silver(ORDERS.silver_table))
+        former = None if stored is None else tables.rows_of(stored, ids, ORDERS.key).persist()
+        changed = _touched_orders(former, raw_orders, lines)
+        orders = tables.append_changes(changed, lake.silver(ORDERS.silver_table), ORDERS.key, hook, replaced=former)
+        for used in (ids, former):
+            if used is not None:
+                used.unpersist()
         return items, orders, lines
 
     customers, deliveries, (items, orders, lines) = in_parallel([
@@ -284,15 +288,12 @@ def upsert_silver_increment(spark: SparkSession, lake: Lake, batches: dict[str,
     return {name: changes for name, changes in found.items() if changes is not None}, lines
 
 
-def _touched_orders(stored: DataFrame | None, raw_orders: DataFrame | None, ids: DataFrame,
-                    lines: DataFrame) -> DataFrame:
-    """Silver rows of the orders ``ids``: the latest of the stored and the new versions, with
-    totals from their ``lines``."""
+def _touched_orders(former: DataFrame | None, raw_orders: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """Silver rows of the touched orders: the latest of their ``former`` rows and the new
+    versions, with totals from their ``lines``."""
     versions = [] if raw_orders is None else [cleansing.parse_orders(latest_row_per_key(raw_orders, ORDERS.key))]
-    if stored is not None:
-        key = ids.select(F.col("order_id").alias("_o"))
-        versions.append(stored.join(key, stored["order_id"].eqNullSafe(key["_o"]), "left_semi")
-                        .drop("order_total", "total_discount"))
+    if former is not None:
+        versions.append(former.drop("order_total", "total_discount"))
     latest = latest_row_per_key(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), versions), ORDERS.key)
     return cleansing.attach_totals(latest, cleansing.order_totals(lines))
 

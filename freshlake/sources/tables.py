@@ -333,14 +333,22 @@ def upsert_by_key(source: DataFrame, table_root: str, key: str, hook=None) -> in
     return kept + written
 
 
+def rows_of(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose key is among ``keys`` (column ``key``), NULL being a key."""
+    return table.join(keys.select(F.col(key).alias("_k")), table[key].eqNullSafe(F.col("_k")), "left_semi")
+
+
 def append_changes(source: DataFrame, table_root: str, key: str, hook=None, tag: int | None = None,
-                   wins: Callable[[str], Column] | None = None) -> Changes:
+                   wins: Callable[[str], Column] | None = None, keys: DataFrame | None = None,
+                   replaced: DataFrame | None = None) -> Changes:
     """Upsert a small ``source`` (one row per key, NULL being a key); what changed.
 
     Only the source is written, each row with the one it replaces. ``wins`` gives the condition,
     on the name of the struct with the stored row, under which a row replaces that one; others
     are left out. A missing table is created. With ``tag``, the upsert applies to the version
     before any work of that tag, so that work done again after a failure replaces its first attempt.
+    Whoever has the keys of ``source`` or the stored rows that it replaces at less cost than by
+    computing ``source`` twice gives them as ``keys`` or ``replaced``.
     """
     spark = source.sparkSession
     before = current_version(spark, table_root, tag)
@@ -350,10 +358,9 @@ def append_changes(source: DataFrame, table_root: str, key: str, hook=None, tag:
     # A source may bring new columns; older rows hold NULL there.
     known = before.schema.fieldNames()
     schema = T.StructType([*before.schema.fields, *[f for f in source.schema.fields if f.name not in known]])
-    stored = read_version(spark, table_root, before)
-    keys = source.select(F.col(key).alias("_k"))
-    old = (stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_semi")
-           .select(F.col(key).alias("_k"), F.struct(*known).alias(BEFORE)))
+    if replaced is None:
+        replaced = rows_of(read_version(spark, table_root, before), source if keys is None else keys, key)
+    old = replaced.select(F.col(key).alias("_k"), F.struct(*known).alias(BEFORE))
     rows = source.join(old, source[key].eqNullSafe(old["_k"]), "left").select(*schema.fieldNames(), BEFORE)
     if wins:
         rows = rows.where(F.col(BEFORE).isNull() | wins(BEFORE))
