@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshlake.llm import fertility, html_text, merge_dropout, mixing, secret_scan, simhash, token_files, toxicity
+from freshlake.llm import (fertility, html_text, merge_dropout, mixing, quality_classifier, secret_scan, simhash,
+                           token_files, toxicity)
 from freshlake.llm.text import documents, whole_text
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -67,3 +68,13 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and its group of near duplicates."""
     return simhash.near_duplicates(documents(spark, tables_dir).select("doc_id", whole_text().alias("text")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text. A fifth of the ids is held out: their labels are
+    not learned from, so the scores can be judged on them."""
+    features = quality_classifier.measured(documents(spark, tables_dir))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    model = quality_classifier.fit(features, labels.where(~held_out & (F.col("quality") == 1)))
+    return quality_classifier.score(features, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
