@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from freshlake.operators import audit, cleansing
 from freshlake.operators.dedupe import latest_row_per_key as _latest_row_per_key
 from freshlake.plans import layers
-from freshlake.plans import (customers, delivery, models, products, quality, reports, revenue,
+from freshlake.plans import (customers, delivery, history, models, products, quality, reports, revenue,
                              segments, sql_reports)
 from freshlake.session import ensure_utc, new_work_dir
 from freshlake.sources import tables
@@ -340,6 +340,54 @@ def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
                                        _orders_silver(spark, root))
 
 
+# --- stored tables: taking data out, and what versions cost ----------------------------
+
+def _full_lake(spark: SparkSession, root: str, label: str) -> layers.Lake:
+    """A fresh lake whose bronze is the raw tables, with silver and gold built from it."""
+    lake = layers.Lake(new_work_dir(spark, label))
+    raw = read_raw_tables(spark, root)
+    layers.import_bronze(spark, lake, raw, layers.new_run_id())
+    layers.refresh_silver(spark, lake, bronze=raw)
+    layers.refresh_gold(spark, lake)
+    return lake
+
+
+def withdraw_load_date(spark: SparkSession, root: str, load_date: dt.date = dt.date(2024, 2, 15)) -> DataFrame:
+    """Withdraw one load date from a lake; keys removed and reverted, and rows left, per silver table."""
+    rows = layers.withdraw_load_date(spark, _full_lake(spark, root, "withdraw"), load_date)
+    return spark.createDataFrame(rows, "table_name string, removed bigint, reverted bigint, rows bigint")
+
+
+def erase_customers(spark: SparkSession, root: str, registered: str = "2020") -> DataFrame:
+    """Erase the customers registered in a period from a lake; rows affected and left per table."""
+    lake = _full_lake(spark, root, "erase")
+    asked = read_raw_table(spark, root, CUSTOMERS.bronze_table).where(F.col("registered_on").startswith(registered))
+    rows, _ = layers.erase_customers(spark, lake, asked)
+    return spark.createDataFrame(rows, "layer string, table_name string, affected bigint, rows bigint")
+
+
+def silver_vacuum_report(spark: SparkSession, root: str) -> DataFrame:
+    """Store silver as of three dates; rows and bytes of each version, and whether it is needed."""
+    lake, raw = layers.Lake(new_work_dir(spark, "vacuum")), read_raw_tables(spark, root)
+    for last in (dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date.max):
+        layers.refresh_silver(spark, lake, bronze={t: df.where(F.col("_ingested_date") <= F.lit(last)) for t, df in raw.items()})
+    return spark.createDataFrame(layers.silver_versions(spark, lake),
+                                 "table_name string, version bigint, rows bigint, size_bytes bigint, needed boolean")
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return history.customer_history(read_raw_table(spark, root, CUSTOMERS.bronze_table))
+
+
+def revenue_by_profile_city(spark: SparkSession, root: str) -> DataFrame:
+    return history.revenue_by_profile_city(_orders_silver(spark, root), customer_history(spark, root))
+
+
+def peak_deliveries_under_way(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.peak_deliveries_under_way(clean_deliveries(spark, root))
+
+
 # --- identity and segments -------------------------------------------------------------
 
 def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
@@ -375,3 +423,7 @@ def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return models.product_recommendations(*reversed(_items_and_orders(spark, root)), clean_customers(spark, root))
+
+
+def customer_value_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_value_model(_orders_silver(spark, root), clean_customers(spark, root))

@@ -3,7 +3,7 @@ to its order). Deliveries are aggregated per order before they meet the orders."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshlake.functions import expressions as X
@@ -118,3 +118,30 @@ def approx_delivery_time_quantiles_by_zone(deliveries: DataFrame, accuracy: int
     q = F.percentile_approx("delivery_duration_mins", [0.5, 0.9], accuracy)
     return rows.groupBy("zone").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "zone", "n", F.col("_q")[0].alias("p50_mins"), F.col("_q")[1].alias("p90_mins"))
+
+
+def peak_deliveries_under_way(deliveries: DataFrame) -> DataFrame:
+    """Per zone and pickup day: deliveries, the most under way at any instant, and when first.
+
+    A delivery adds one at its pickup and takes one away at its end. The changes of each day are
+    summed first; their running total over the days of a zone is what is still under way at
+    midnight. Within a day, changes at the same second are combined before the running total, so
+    a window holds a day's seconds at most, however many deliveries a zone has.
+    """
+    valid = deliveries.where("delivery_time > pickup_time")
+    changes = valid.select("zone", F.explode(F.array(
+        F.struct(F.col("pickup_time").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+        F.struct(F.col("delivery_time").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started")))).alias("e"))
+    instants = changes.groupBy("zone", X.calendar_day("e.at").alias("delivery_day"), F.col("e.at").alias("at")).agg(
+        F.sum("e.change").alias("change"), F.sum("e.started").alias("started"))
+    days_before = Window.partitionBy("zone").orderBy("delivery_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = instants.groupBy("zone", "delivery_day").agg(F.sum("change").alias("change")).select(
+        "zone", "delivery_day", F.col("delivery_day").cast("timestamp").alias("at"),
+        F.coalesce(F.sum("change").over(days_before), F.lit(0)).alias("change"), F.lit(0).cast("long").alias("started"))
+    joined = instants.unionByName(carried).groupBy("zone", "delivery_day", "at").agg(
+        F.sum("change").alias("change"), F.sum("started").alias("started"))
+    so_far = Window.partitionBy("zone", "delivery_day").orderBy("at")
+    running = joined.withColumn("running", F.sum("change").over(so_far))
+    return running.groupBy("zone", "delivery_day").agg(
+        F.sum("started").alias("deliveries"), F.max("running").alias("peak"),
+        F.max_by("at", F.struct("running", -F.unix_micros("at"))).alias("peak_at")).where("deliveries > 0")

@@ -30,12 +30,14 @@ from freshlake.plans import deltas
 from freshlake.plans.reports import unsorted_gold_reports
 from freshlake.session import ensure_utc
 from freshlake.sources import tables
-from freshlake.sources.feeds import feed_pattern, read_feed, stamp_lineage
+from freshlake.sources.feeds import check_headers, feed_pattern, read_feed, stamp_lineage
 from freshlake.sources.tables import Changes
 from freshlake.specs import (CUSTOMERS, DELIVERIES, FEEDS, GOLD_TABLES, INGESTED_DATE, ORDER_ITEMS,
                              ORDERS, SILVER_ORDER, SOURCE_FILE, FeedSpec)
 
 Hook = Callable[[str, str, object], None]
+_CLEAN = {"customers": cleansing.clean_customers, "order_items": cleansing.clean_order_items,
+          "delivery_logs": cleansing.clean_deliveries}
 
 
 @dataclass(frozen=True)
@@ -137,6 +139,33 @@ def load_bronze(spark: SparkSession, landing_root: str, lake: Lake, load_date: d
     return in_parallel(tasks)
 
 
+def load_checked_bronze(spark: SparkSession, landing_root: str, lake: Lake, load_date: dt.date, run_id: str,
+                        hook: Hook | None = None) -> list[tuple[str, dt.date, str, bool, int]]:
+    """:func:`load_bronze`, but only of CSV files whose header names the declared columns.
+
+    Others are moved, unchanged, to ``_refused`` in the landing folder, each with a file beside it
+    that gives the reason. Returns (table, load date, file, accepted, rows) per CSV file.
+    """
+    fs = tables.FileSystem(spark, landing_root)
+    found = []
+    for spec in FEEDS:
+        files = fs.glob(f"{landing_root}/{load_date.isoformat()}/{feed_pattern(spec)}")
+        if not files or spec.file_format != "csv":
+            continue
+        for row in check_headers(spark, files, spec).collect():
+            found.append((spec.bronze_table, load_date, row["file_name"], row["accepted"], row["rows"]))
+            if not row["accepted"]:
+                aside = f"{landing_root}/_refused/{load_date.isoformat()}"
+                fs.mkdirs(aside)
+                fs.create_once(f"{aside}/{row['file_name']}.reason",
+                               f"expected: {','.join(spec.feed_columns)}\nfound: {row['header']}\n")
+                name = next(f for f in files if f.endswith("/" + row["file_name"]))
+                if not fs.rename(name, f"{aside}/{row['file_name']}"):
+                    raise OSError(f"could not set aside {name}")
+    load_bronze(spark, landing_root, lake, load_date, run_id, hook)
+    return found
+
+
 def load_bronze_dates(spark: SparkSession, landing_root: str, lake: Lake, load_dates: list[dt.date],
                       run_id: str, hook: Hook | None = None) -> None:
     """Append many load dates to bronze with one Spark write per feed.
@@ -396,3 +425,97 @@ def incremental_daily_load(spark: SparkSession, landing_root: str, lake: Lake, l
         lines.unpersist()
     tidy_silver(spark, lake)
     return [(spec.silver_table, tables.row_count(spark, lake.silver(spec.silver_table))) for spec in SILVER_ORDER]
+
+
+# --- taking data out -------------------------------------------------------------------
+
+def import_bronze(spark: SparkSession, lake: Lake, raw: dict[str, DataFrame], run_id: str) -> None:
+    """Store raw tables that already carry lineage (keyed by bronze table name) as bronze."""
+    for spec in FEEDS:
+        rows = raw[spec.bronze_table]
+        days = [r[0] for r in rows.select(INGESTED_DATE).distinct().collect()]
+        tables.append_partitions(rows, lake.bronze(spec), sorted(days), run_id)
+
+
+def withdraw_load_date(spark: SparkSession, lake: Lake, load_date: dt.date) -> list[tuple[str, int, int, int]]:
+    """Take a faulty load date out of bronze, and bring silver and gold to the state they would
+    have without it: (table, keys removed, keys reverted, rows left) per silver table.
+
+    Only stored rows that came from that load can change, and orders whose lines did. These keys
+    alone are looked up in the remaining bronze rows. A repeated call changes nothing.
+    """
+    ensure_utc(spark)
+    for spec in FEEDS:
+        tables.withdraw_date(spark, lake.bronze(spec), load_date)
+    found = {}
+    line_orders = None
+    for spec in SILVER_ORDER:  # items come before orders, whose totals they make
+        root = lake.silver(spec.silver_table)
+        stored = tables.read_table(spark, root)
+        lost = stored.where(F.col(INGESTED_DATE) == F.lit(load_date)).select(spec.key).checkpoint()
+        keys = lost if spec is not ORDERS else lost.union(line_orders).distinct()
+        rest = tables.rows_of(read_bronze(spark, lake, spec), keys, spec.key)
+        if spec is ORDERS:
+            items = tables.read_table(spark, lake.silver(ORDER_ITEMS.silver_table))
+            restored = cleansing.clean_orders(rest, cleansing.order_totals(deltas.lines_of_orders(items, keys)))
+        else:
+            restored = _CLEAN[spec.silver_table](rest)
+        upserted = tables.append_changes(restored, root, spec.key, keys=keys)
+        back = upserted.after.select(F.col(spec.key).alias("_b"))
+        gone = lost.join(back, lost[spec.key].eqNullSafe(back["_b"]), "left_anti")
+        before = tables.row_count(spark, root)
+        deleted = tables.delete_keys(gone, root, spec.key)
+        removed = before - tables.row_count(spark, root)
+        found[spec.silver_table] = (spec.silver_table, removed, lost.count() - removed, before - removed)
+        if spec is ORDER_ITEMS:
+            sides = (upserted.after, upserted.before, deleted.before)
+            line_orders = reduce(DataFrame.union, [s.select("order_id") for s in sides]).distinct()
+    refresh_gold(spark, lake)
+    return list(found.values())
+
+
+def erase_customers(spark: SparkSession, lake: Lake, customer_ids: DataFrame) -> tuple[list[tuple[str, str, int, int]], list[str]]:
+    """Erase the personal data of some customers (column ``customer_id``) from all layers.
+
+    Their profiles disappear, and their orders become those of guests, so revenue by day and city
+    stays. Spaces around an id don't matter. The tables are rewritten, and their older versions
+    removed, as far as this process wrote them. Returns (layer, table, rows affected, rows left)
+    and the folders of other runs that still hold the data, which the operator has to remove.
+    """
+    ensure_utc(spark)
+    asked = customer_ids.select(F.trim("customer_id").alias("_c")).where("_c <> ''").distinct().checkpoint()
+    found, left = [], []
+
+    def erased(rows: DataFrame, profiles: bool) -> tuple[DataFrame, int, int]:
+        """The rows without the customers, how many that affects, and how many remain."""
+        theirs = F.trim("customer_id") == F.col("_c")
+        affected, total = rows.join(asked, theirs, "left_semi").count(), rows.count()
+        if profiles:
+            return rows.join(asked, theirs, "left_anti"), affected, total - affected
+        named = rows.join(asked, theirs, "left")
+        return named.withColumn("customer_id", F.when(F.col("_c").isNull(), F.col("customer_id"))).select(
+            *rows.columns), affected, total
+
+    for spec in (CUSTOMERS, ORDERS):
+        root = lake.bronze(spec)
+        tables.restore_replaced(spark, root)
+        rows, affected, rest = erased(tables.read_partitioned(spark, root, spec.schema, load_id=True), spec is CUSTOMERS)
+        if affected:
+            left += tables.rewrite_partitions(rows, root)
+        found.append(("bronze", spec.bronze_table, affected, rest))
+    for layer, name, root, key in (
+            ("silver", CUSTOMERS.silver_table, lake.silver(CUSTOMERS.silver_table), CUSTOMERS.key),
+            ("silver", ORDERS.silver_table, lake.silver(ORDERS.silver_table), ORDERS.key),
+            ("gold", deltas.CUSTOMER_SUMMARY, lake.gold(deltas.CUSTOMER_SUMMARY), CUSTOMERS.key)):
+        rows, affected, rest = erased(tables.read_table(spark, root), name != ORDERS.silver_table)
+        if affected:
+            tables.write_version(rows, root, key=key)
+        left += tables.remove_unneeded(spark, root)
+        found.append((layer, name, affected, rest))
+    return found, left
+
+
+def silver_versions(spark: SparkSession, lake: Lake) -> list[tuple[str, int, int, int, bool]]:
+    """(table, version, rows, bytes, needed) of every stored version of the silver tables."""
+    return [(spec.silver_table, *row) for spec in SILVER_ORDER
+            for row in tables.version_report(spark, lake.silver(spec.silver_table))]

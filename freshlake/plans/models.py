@@ -26,6 +26,7 @@ from freshlake.plans.reports import DELIVERED, FAILED, RETURNED, SUCCESS
 
 DELIVERY_SPLIT = dt.date(2024, 3, 10)
 RETURN_SPLIT = dt.date(2024, 3, 1)
+VALUE_MONTH = dt.date(2024, 3, 1)
 SMOOTHING = 20.0
 
 
@@ -249,3 +250,55 @@ def product_recommendations(orders: DataFrame, items: DataFrame, customers: Data
     return top.join(users.withColumn("user", F.col("user").cast("int")), "user").join(
         products.withColumn("item", F.col("item").cast("int")), "item").select(
         "customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "score")
+
+
+# --- customer value --------------------------------------------------------------------
+
+VALUE_FEATURES = ("orders", "spend", "last_days", "first_days", "month_orders", "month_spend", "days_known", "mean_order")
+
+
+def _buying_facts(orders: DataFrame, customers: DataFrame, before: dt.date) -> DataFrame:
+    """Per customer with a delivered order before a date: how often, how much and how recently
+    they bought until then. Counts and amounts are logarithms."""
+    day = F.datediff(F.lit(before), F.col("order_date").cast("date"))
+    month = F.coalesce(day <= 28, F.lit(False))
+    bought = orders.where((F.col("status") == DELIVERED) & F.col("customer_id").isNotNull()
+                          & (F.col("order_date") < F.lit(before).cast("timestamp")))
+    spend = F.coalesce(F.col("order_total").cast("double"), F.lit(0.0))
+    facts = bought.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.greatest(F.sum(spend), F.lit(0.0)).alias("s"), F.min(day).alias("last"),
+        F.max(day).alias("first"), F.count_if(month).alias("mn"),
+        F.greatest(F.sum(F.when(month, spend).otherwise(0.0)), F.lit(0.0)).alias("ms"))
+    known = customers.where("customer_id IS NOT NULL").select("customer_id", F.datediff(F.lit(before), "registered_on").alias("known"))
+    return facts.join(known, "customer_id", "left").select(
+        "customer_id", F.log1p("n").alias("orders"), F.log1p("s").alias("spend"), F.log1p("last").alias("last_days"),
+        F.log1p("first").alias("first_days"), F.log1p("mn").alias("month_orders"), F.log1p("ms").alias("month_spend"),
+        F.log1p(F.greatest(F.coalesce("known", F.lit(0)), F.lit(0))).alias("days_known"), F.log1p(F.col("s") / F.col("n")).alias("mean_order"))
+
+
+def customer_value_model(orders: DataFrame, customers: DataFrame, month: dt.date = VALUE_MONTH) -> DataFrame:
+    """What each buying customer will spend in the month that begins on ``month``.
+
+    Two parts, learned from the month before and the facts known at its start: whether a customer
+    buys at all (logistic regression), and how much those spend who do (linear regression on the
+    logarithm). Their product is the expected logarithm of spend, which is turned back."""
+    earlier = (month - dt.timedelta(days=1)).replace(day=1)
+    bought = orders.where((F.col("status") == DELIVERED) & (F.col("order_date") >= F.lit(earlier).cast("timestamp"))
+                          & (F.col("order_date") < F.lit(month).cast("timestamp")))
+    spent = bought.groupBy("customer_id").agg(
+        F.log1p(F.greatest(F.sum("order_total").cast("double"), F.lit(0.0))).alias("amount"))
+    assembler = VectorAssembler(inputCols=list(VALUE_FEATURES), outputCol="features")
+    train = assembler.transform(_buying_facts(orders, customers, earlier).join(spent, "customer_id", "left")).select(
+        "features", F.coalesce("amount", F.lit(0.0)).alias("amount")).withColumn("buys", (F.col("amount") > 0).cast("double")).persist()
+    rows = assembler.transform(_buying_facts(orders, customers, month))
+    known = train.agg(F.avg("buys"), F.avg(F.when(F.col("buys") == 1, F.col("amount")))).first()
+    chance, amount = F.lit(known[0] or 0.0), F.lit(known[1] or 0.0)
+    if known[0] and known[0] < 1:  # else there is nothing to tell apart
+        rows = LogisticRegression(labelCol="buys", regParam=0.01, probabilityCol="chance", predictionCol="_p",
+                                  rawPredictionCol="_r").fit(train).transform(rows)
+        chance = vector_to_array("chance")[1]
+    if known[0]:
+        rows = LinearRegression(labelCol="amount", regParam=0.1, predictionCol="log_amount").fit(train.where("buys = 1")).transform(rows)
+        amount = F.greatest(F.col("log_amount"), F.lit(0.0))
+    train.unpersist()
+    return rows.select("customer_id", F.expm1(chance * amount).alias("predicted_spend"))

@@ -42,6 +42,7 @@ LOAD_ID = "_load_id"
 _COMMITS = "_commits"
 _STAGING = "_staging"
 _WITHDRAWN = "_withdrawn"
+_REPLACED = "_replaced"
 _FOLDER = "_folder"
 DELETED = "_deleted"
 BEFORE = "_before"
@@ -146,6 +147,7 @@ def append_partition(df: DataFrame, table_root: str, load_date: dt.date, load_id
     fs.mkdirs(f"{table_root}/{INGESTED_DATE}={load_date.isoformat()}")
     if not fs.rename(staging, target):
         raise OSError(f"could not move {staging} to {target}")
+    _made.add(target)
     return int(obs.get["rows"])
 
 
@@ -176,15 +178,16 @@ def append_partitions(df: DataFrame, table_root: str, load_dates: list[dt.date],
                 raise OSError(f"could not move {staged} to {target}")
         else:
             fs.mkdirs(target)  # a load with no rows is still a completed load
+        _made.add(target)
         if hook:
             hook("bronze_committed", table_root, day)
     return rows
 
 
 def read_partitioned(spark: SparkSession, table_root: str, feed_schema: T.StructType,
-                     folder: str | None = None) -> DataFrame:
+                     folder: str | None = None, load_id: bool = False) -> DataFrame:
     """All loads of an append-only table, or the one in ``folder``: feed columns,
-    ``_ingested_date``, ``_source_file``.
+    ``_ingested_date``, ``_source_file`` and, if asked for, ``_load_id``.
 
     The load date comes from the folder's name, not as a literal, so that Spark reuses the
     code it compiled for the load before."""
@@ -193,12 +196,68 @@ def read_partitioned(spark: SparkSession, table_root: str, feed_schema: T.Struct
         T.StructField(INGESTED_DATE, T.DateType()),
         T.StructField(LOAD_ID, T.StringType()),
     ])
-    columns = [f.name for f in feed_schema.fields] + [INGESTED_DATE, SOURCE_FILE]
+    columns = [f.name for f in feed_schema.fields] + [INGESTED_DATE, SOURCE_FILE] + [LOAD_ID] * load_id
     if not FileSystem(spark, table_root).glob(folder or f"{table_root}/{INGESTED_DATE}=*/{LOAD_ID}=*"):
         return spark.createDataFrame([], schema).select(*columns)
     return spark.read.schema(schema).option("basePath", table_root).parquet(folder or table_root).select(*columns)
 
 
+def load_dates(spark: SparkSession, table_root: str) -> list[dt.date]:
+    """Load dates that an append-only table holds, ascending."""
+    found = FileSystem(spark, table_root).glob(f"{table_root}/{INGESTED_DATE}=*")
+    return sorted(dt.date.fromisoformat(path.rsplit("=", 1)[1]) for path in found)
+
+
+def withdraw_date(spark: SparkSession, table_root: str, day: dt.date) -> bool:
+    """Take a load date out of an append-only table with one rename. Its files stay in a hidden
+    folder, from which they can be put back. False if the table has no such date."""
+    fs = FileSystem(spark, table_root)
+    folder = f"{table_root}/{INGESTED_DATE}={day.isoformat()}"
+    if not fs.exists(folder):
+        return False
+    fs.mkdirs(f"{table_root}/{_WITHDRAWN}")
+    if not fs.rename(folder, f"{table_root}/{_WITHDRAWN}/{day.isoformat()}-{uuid.uuid4().hex[:12]}"):
+        raise OSError(f"could not withdraw {folder}")
+    return True
+
+
+def rewrite_partitions(df: DataFrame, table_root: str) -> list[str]:
+    """Put other rows in place of those of an append-only table; ``df`` is computed from all its
+    rows and has their ``_ingested_date`` and ``_load_id``.
+
+    All loads are written before the first is exchanged, by moving its old folder aside and the
+    new one into place. A stop in between leaves the old folder in ``_replaced``; the next call
+    puts it back first. Old folders are removed if this process wrote them; the others are
+    returned, for the operator to remove.
+    """
+    spark = df.sparkSession
+    fs = FileSystem(spark, table_root)
+    staging, aside = f"{table_root}/{_STAGING}/{uuid.uuid4().hex}", f"{table_root}/{_REPLACED}"
+    df.write.partitionBy(INGESTED_DATE, LOAD_ID).parquet(staging)
+    for target in fs.glob(f"{table_root}/{INGESTED_DATE}=*/{LOAD_ID}=*"):
+        load = "/".join(target.rsplit("/", 2)[1:])
+        fs.mkdirs(f"{aside}/{load}".rsplit("/", 1)[0])
+        if not fs.rename(target, f"{aside}/{load}"):
+            raise OSError(f"could not move {target}")
+        if fs.exists(f"{staging}/{load}"):
+            fs.rename(f"{staging}/{load}", f"{table_root}/{load}")
+        else:
+            fs.mkdirs(f"{table_root}/{load}")
+        if f"{table_root}/{load}" in _made:
+            _made.add(f"{aside}/{load}")
+        _made.add(f"{table_root}/{load}")
+    return [f for f in fs.glob(f"{aside}/*/*") if not fs.remove_made(f"{aside}/" + "/".join(f.rsplit("/", 2)[1:]))]
+
+
+def restore_replaced(spark: SparkSession, table_root: str) -> None:
+    """Put back loads that a stopped :func:`rewrite_partitions` had moved aside only."""
+    fs = FileSystem(spark, table_root)
+    for old in fs.glob(f"{table_root}/{_REPLACED}/*/*"):
+        target = f"{table_root}/" + "/".join(old.rsplit("/", 2)[1:])
+        if not fs.exists(target):
+            fs.rename(old, target)
+
+
 # --- versioned ---------------------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -431,3 +490,10 @@ def remove_unneeded(spark: SparkSession, table_root: str) -> list[str]:
     Returns those of other runs, which are the operator's to remove."""
     fs = FileSystem(spark, table_root)
     return [folder for folder in unneeded_folders(spark, table_root) if not fs.remove_made(folder)]
+
+
+def version_report(spark: SparkSession, table_root: str) -> list[tuple[int, int, int, bool]]:
+    """(version, rows held, bytes written, whether the table still reads them) of all versions."""
+    fs, current = FileSystem(spark, table_root), current_version(spark, table_root)
+    return [(v.number, v.rows, fs.size_and_files(f"{table_root}/{v.folders[-1]}")[0], v.folders[-1] in current.folders)
+            for v in reversed(list(versions(spark, table_root)))]

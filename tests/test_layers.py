@@ -156,3 +156,55 @@ def test_refresh_silver_rerun_changes_nothing(spark, landing, lake):
     after = {t: sorted(map(str, df.collect())) for t, df in layers.read_silver(spark, lake).items()}
     assert before == after
     assert tables.read_table(spark, lake.silver("customers")).count() == 2
+
+
+@pytest.mark.parametrize("day", [dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 1, 5), dt.date(2024, 2, 1)])
+def test_a_withdrawn_load_never_was(spark, landing, scratch_dir, day):
+    lake = layers.Lake(f"{scratch_dir}/withdrawn-{uuid.uuid4().hex[:8]}")
+    layers.run_all_layers(spark, landing, lake)
+    before = {t: (df.count(), df.where(f"_ingested_date = DATE'{day}'").count()) for t, df in layers.read_silver(spark, lake).items()}
+    counts = layers.withdraw_load_date(spark, lake, day)
+    without = layers.Lake(f"{scratch_dir}/without-{uuid.uuid4().hex[:8]}")
+    dates = [d for d in layers.landing_dates(spark, landing) if d != day]
+    layers.load_bronze_dates(spark, landing, without, dates, "r1")
+    layers.refresh_silver(spark, without)
+    layers.refresh_gold(spark, without)
+    assert snapshot(spark, lake) == snapshot(spark, without)
+    for table, removed, reverted, left in counts:
+        assert left + removed == before[table][0] and removed + reverted == before[table][1]
+        assert left == layers.read_silver(spark, lake)[table].count()
+    assert [(t, 0, 0, n) for t, _, _, n in counts] == layers.withdraw_load_date(spark, lake, day)
+    assert snapshot(spark, lake) == snapshot(spark, without)
+
+
+def test_erased_customers_are_in_no_stored_file(spark, landing, lake):
+    layers.run_all_layers(spark, landing, lake)
+    layers.refresh_silver(spark, lake)
+    revenue = sorted(map(str, layers.read_gold(spark, lake)["daily_revenue_by_city"].collect()))
+    asked = spark.createDataFrame([(" C1 ",), ("C1",), (None,), ("",)], "customer_id string")
+    counts, left = layers.erase_customers(spark, lake, asked)
+    assert counts == [("bronze", "raw_customers", 1, 1), ("bronze", "raw_orders", 4, 6), ("silver", "customers", 1, 1),
+                      ("silver", "orders", 2, 4), ("gold", "customer_summary", 1, 1)]
+    assert left == []
+    assert sorted(map(str, layers.read_gold(spark, lake)["daily_revenue_by_city"].collect())) == revenue
+    for folder, _, names in os.walk(lake.root):
+        for name in names:
+            if name.startswith("part-"):
+                stored = spark.read.parquet(f"{folder}/{name}")
+                if "customer_id" in stored.columns:
+                    assert stored.where("trim(customer_id) = 'C1'").isEmpty(), folder
+    assert [c[2] for c in layers.erase_customers(spark, lake, asked)[0]] == [0] * 5
+
+
+def test_files_with_another_header_are_set_aside(spark, landing, lake):
+    day = dt.date(2024, 1, 2)
+    path = f"{landing}/{day}/orders_2024-01-01_s001.csv"
+    text = "order_id,customer_id,order_date,city,status,payment_mode\nO7,C1,2024-01-01 10:00:00,A,delivered,UPI\n"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(text)
+    found = layers.load_checked_bronze(spark, landing, lake, day, "r1")
+    assert sorted(f[2:] for f in found) == [("delivery_2024-01-01_s000.csv", True, 2), ("order_items_2024-01-01_s000.csv", True, 3),
+                                            ("orders_2024-01-01_s000.csv", True, 3), ("orders_2024-01-01_s001.csv", False, 1)]
+    assert layers.read_bronze(spark, lake, FEEDS[0]).count() == 3 and layers.read_bronze(spark, lake, FEEDS[3]).count() == 2
+    with open(f"{landing}/_refused/{day}/orders_2024-01-01_s001.csv", encoding="utf-8") as kept:
+        assert kept.read() == text
