@@ -42,7 +42,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix of all sources takes from every document."""
-    return mixing.mix_words(documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixing.mix_words(documents(spark, tables_dir)).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

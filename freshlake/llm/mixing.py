@@ -122,8 +122,9 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 
 def mix_words(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``, the words
-    that the mix takes from the document with repeats, for every row."""
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``, the words
+    that the mix takes from the document with repeats, and ``first_slot``, the place in the mix
+    where they first stand (null if none are taken), for every row."""
     shared_root(docs.sparkSession)
     sized = docs.select("doc_id", "source", word_count().alias("size")).checkpoint()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).checkpoint()
@@ -138,25 +139,36 @@ def mix_words(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
               .withColumn("words", F.expr(f"least(high, (rank + 1) * {block_words}) - greatest(low, rank * {block_words})")))
     taken = (pieces.join(schedule(targets, block_words), ["key", "rank"], "left")
              .groupBy("key", "start", "doc_id", "source", "size", "source_size", "target")
-             .agg(F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).alias("taken")))
-    columns = ["doc_id", "source", "size", "source_size", "target", "taken"]
-    return taken.select(columns).union(laid.where("size = 0").withColumn("taken", F.lit(0).cast("long")).select(columns))
+             .agg(F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).alias("taken"),
+                  F.min("slot").alias("first_slot")))
+    columns = ["doc_id", "source", "size", "source_size", "target", "taken", "first_slot"]
+    untaken = {"taken": F.lit(0).cast("long"), "first_slot": F.lit(None).cast("long")}
+    return taken.select(columns).union(laid.where("size = 0").withColumns(untaken).select(columns))
 
 
-def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, copy: str | None = None) -> DataFrame:
+def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, copy: str | None = None,
+                  slot: str | None = None) -> DataFrame:
     """The mix as whole documents with the columns of ``docs``: a document is repeated, left
     out or taken once, as the target of its source says. The middle of a document decides
-    which slot it belongs to; rows come out grouped by slot, so sources alternate. A column named
-    ``copy`` is added on request: the number of the copy, from 0."""
-    shared_root(docs.sparkSession)
+    which slot it belongs to. Rows are in the order of their slots, within partitions and from one
+    to the next, so every stretch of the stored mix has each source near its share. Columns named
+    ``copy`` and ``slot`` are added on request: the number of the copy, from 0, and the slot."""
+    spark = docs.sparkSession
+    shared_root(spark)
     sized = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", word_count().alias("size")).where("size > 0")
     sizes = docs.groupBy("source").agg(F.sum(word_count()).alias("source_size"))
     targets = source_targets(sizes).checkpoint()
     laid = lay_out(sized, targets, max(1, math.isqrt(docs.count())))
     again = F.expr("sequence(0L, greatest(0L, CAST(ceil(target / source_size) AS LONG) - 1))")
-    return (laid.withColumn("again", F.explode(again))
-            .withColumn("middle", F.expr("start + again * source_size + size DIV 2"))
-            .where("middle < round(target)")
-            .withColumn("rank", F.expr(f"middle DIV {block_words}"))
-            .join(schedule(targets, block_words), ["key", "rank"])
-            .select("doc.*", *([F.col("again").alias(copy)] if copy else [])))
+    slots = schedule(targets, block_words)
+    mixed = (laid.withColumn("again", F.explode(again))
+             .withColumn("middle", F.expr("start + again * source_size + size DIV 2"))
+             .where("middle < round(target)")
+             .withColumn("rank", F.expr(f"middle DIV {block_words}"))
+             .join(slots, ["key", "rank"]))
+    # Slots are numbered without gaps, so equal ranges of them need no sampling of the texts.
+    total = targets.select(F.sum(F.ceil(F.round("target") / block_words))).first()[0] or 1
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (mixed.repartitionById(parts, F.least(F.lit(parts - 1), F.floor(F.col("slot") * parts / total)).cast("int"))
+            .sortWithinPartitions("slot", "middle")
+            .select("doc.*", *([F.col("again").alias(copy)] if copy else []), *([F.col("slot").alias(slot)] if slot else [])))

@@ -20,6 +20,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,7 +38,7 @@ from freshlake.session import new_work_dir
 SEQUENCE = 2048
 BATCH = 64
 END_ID = 0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 # A single space before a character starts a new word in byte-level vocabularies, so texts
 # may be cut there and each distinct word encoded once.
@@ -45,27 +46,73 @@ WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizers file, keeping the ids of words it has met."""
+    """Encodes texts with a tokenizers file, keeping the ids of words it has met.
 
-    def __init__(self, path: str):
+    Strings of special tokens inside a text get the special id, as the library has it, unless
+    ``special_as_text`` is set. Texts are cut at single spaces. In those that hold a special
+    string, or a space beside other white space, words are cut with care or not at all."""
+
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 2**16 else np.dtype("<u4")
-        self.known: dict[str, bytes] = {}
+        self.special = [] if special_as_text else [
+            token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes | None] = {}  # by word without its space; None for no whole word
+        self.others: dict[str, bytes] = {}  # by piece as it stands
+        self.marks = dict(zip(".,;:!?", self._pack(list(".,;:!?")), strict=True))
+
+    def _pack(self, pieces: list[str]) -> list[bytes]:
+        kind = self.dtype.char
+        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _has_special(self, text: str) -> bool:
+        return any(string in text for string in self.special)
+
+    def _learn(self, words: set[str]):
+        """Adds the ids of words as they are encoded behind a space."""
+        if len(self.known) > CACHED_WORDS:  # words met again are frequent ones
+            self.known = {word: self.known[word] for word in words & self.known.keys()}
+        known = self.known
+        new = [word for word in words if word not in known]
+        known.update(dict.fromkeys(new))
+        # Byte-level vocabularies part letters from marks, so "word," is "word" and ",".
+        marked = {word for word in new if word[-1:] in self.marks and word[:-1].isalpha()}
+        whole = [word for word in new if word and word not in marked and not word[0].isspace() and not word[-1].isspace()]
+        whole += {word[:-1] for word in marked}.difference(whole, known)
+        known.update(zip(whole, self._pack([" " + word for word in whole]), strict=True))
+        known.update((word, known[word[:-1]] + self.marks[word[-1]]) for word in marked)
+
+    def _cut_with_care(self, text: str) -> bytes:
+        """The ids of a text with several spaces in a row, or a space at the end of a line."""
+        if self._has_special(text):
+            return self._pack([text])[0]
+        pieces = WORD_START.split(text)
+        if len(self.others) > CACHED_WORDS // 10:
+            self.others = {}
+        new = list(dict.fromkeys(piece for piece in pieces if piece not in self.others))
+        self.others.update(zip(new, self._pack(new), strict=True))
+        return b"".join(map(self.others.__getitem__, pieces))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed numbers of ``dtype``."""
-        cut = [WORD_START.split(text) for text in texts]
-        distinct = set().union(*cut)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {word: self.known[word] for word in distinct & self.known.keys()}
-        new = list(distinct - self.known.keys())
-        for encoded, word in zip(self.tokenizer.encode_batch_fast(new, add_special_tokens=False), new, strict=True):
-            self.known[word] = np.array(encoded.ids, dtype=self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        cut = [text.split(" ") for text in texts]
+        firsts = self._pack([words[0] for words in cut])
+        rest = [words[1:] for words in cut]
+        self._learn(set().union(*rest))
+        known, out = self.known.__getitem__, []
+        for text, words, first, following in zip(texts, cut, firsts, rest, strict=True):
+            if words[0][-1:].isspace() or following and not words[0] or self._has_special(text):
+                out.append(self._cut_with_care(text))
+                continue
+            try:
+                out.append(first + b"".join(map(known, following)))
+            except TypeError:  # a None among them
+                out.append(self._cut_with_care(text))
+        return out
 
 
 @lru_cache(maxsize=2)

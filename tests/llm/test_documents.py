@@ -130,6 +130,40 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_words(table(spark, []).where("false")).isEmpty()
 
 
+def targets_by_hand(sizes, weights=(5, 2, 1)):
+    """Deals 150% of all words by weight; what a source can't take goes to the others again."""
+    weight = {source: weights[i % 3] for i, source in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    target, rest, open_ = dict.fromkeys(sizes, 0.0), 1.5 * sum(sizes.values()), set(sizes)
+    while open_:
+        dealt = {s: rest * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        full = {s for s in open_ if dealt[s] > 2 * sizes[s]}
+        target.update({s: 2 * sizes[s] for s in full} if full else dealt)
+        rest -= sum(2 * sizes[s] for s in full)
+        open_ = open_ - full if full else set()
+    return target
+
+
+@pytest.mark.parametrize("sizes", [{"b": 100, "a": 100, None: 100, "é": 100}, {"a": 10, "b": 1000, "c": 30, "d": 500, "e": 7},
+                                   {"x": 50}, {"Z": 5, "a": 0, "b": 400, None: 3000, "c": 90, "d": 91, "e": 92}])
+def test_targets_equal_dealing_by_hand(spark, sizes):
+    found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+    assert {r["source"]: r["target"] for r in found} == pytest.approx(targets_by_hand(sizes))
+
+
+def test_every_stretch_of_the_stored_mix_holds_all_sources(spark, scratch_dir):
+    rows = [(i, "word " * 16, "en", "abcd"[i % 4]) for i in range(1200)]
+    mixed = mixing.mix_documents(table(spark, rows), 16, slot="slot")
+    path = f"{scratch_dir}/mix-{random.random()}"
+    mixed.write.parquet(path)
+    stored = [r for f in sorted(os.listdir(path)) if f.startswith("part-") for r in spark.read.parquet(f"{path}/{f}").collect()]
+    assert [r["slot"] for r in stored] == sorted(r["slot"] for r in stored) and len(stored) == 1800
+    share = {s: sum(r["source"] == s for r in stored) / len(stored) for s in "abcd"}
+    assert len(set(share.values())) > 1
+    for at in range(0, len(stored), 60):
+        stretch = [r["source"] for r in stored[at:at + 60]]
+        assert all(abs(stretch.count(s) - share[s] * 60) <= 6 for s in "abcd")
+
+
 def test_schedule_spreads_sources(spark):
     targets = spark.createDataFrame([("a", 60, 500.0), ("b", 30, 300.0), (None, 10, 200.0)], "source string, source_size long, target double")
     slots = mixing.schedule(targets, 1).orderBy("slot").collect()

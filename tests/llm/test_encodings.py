@@ -82,7 +82,6 @@ def test_piece_table(spark):
 def test_token_files_give_every_document_back(spark, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, part string")
     folder = tempfile.mkdtemp(dir=scratch_dir)
     index = token_files.write_documents(docs.repartition(5), f"{folder}/new", path)
@@ -123,6 +122,18 @@ def test_fingerprint_columns(spark):
     assert [r[0] for r in prints.select(winnowing.similarity(F.col("a"), F.col("b"))).collect()] == [1.0, 1.0, 0.0]
 
 
+@pytest.mark.parametrize("special_as_text", [True, False])
+def test_word_encoder_gives_the_ids_of_the_library(special_as_text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path, special_as_text)
+    tokenizer.encode_special_tokens = special_as_text
+    texts = ["<|endoftext|>", "a <|endoftext|> b  c", "a\n d \n e", " x", " ", "  a", "a ", "a  b.", "\n a b", "a\tb c\u2003 d \u3000e", "",
+             "word, word. word; Word! d'accord? don't, x1. 12, e\u0301, \u00e9\u00e9: \u540d\u524d. ...,", "a,b c.d ,e . f"]
+    for _ in range(2):
+        assert [list(np.frombuffer(ids, encoder.dtype)) for ids in encoder.encode(texts)] == [
+            tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head><body class="menu">
 <header><h2>Site name</h2></header><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies</div>
 %s<h1>A  title &amp; more</h1><p>First paragraph with <b>bold</b> text,<br>long enough to read &eacute;&#33;
