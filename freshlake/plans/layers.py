@@ -139,9 +139,9 @@ def load_bronze(spark: SparkSession, landing_root: str, lake: Lake, load_date: d
     return in_parallel(tasks)
 
 
-def load_checked_bronze(spark: SparkSession, landing_root: str, lake: Lake, load_date: dt.date, run_id: str,
+def load_checked_bronze(spark: SparkSession, landing_root: str, lake: Lake, load_dates: list[dt.date], run_id: str,
                         hook: Hook | None = None) -> list[tuple[str, dt.date, str, bool, int]]:
-    """:func:`load_bronze`, but only of CSV files whose header names the declared columns.
+    """:func:`load_bronze_dates`, but only of CSV files whose header names the declared columns.
 
     Others are moved, unchanged, to ``_refused`` in the landing folder, each with a file beside it
     that gives the reason. Returns (table, load date, file, accepted, rows) per CSV file.
@@ -149,20 +149,20 @@ def load_checked_bronze(spark: SparkSession, landing_root: str, lake: Lake, load
     fs = tables.FileSystem(spark, landing_root)
     found = []
     for spec in FEEDS:
-        files = fs.glob(f"{landing_root}/{load_date.isoformat()}/{feed_pattern(spec)}")
+        files = [f for day in load_dates for f in fs.glob(f"{landing_root}/{day.isoformat()}/{feed_pattern(spec)}")]
         if not files or spec.file_format != "csv":
             continue
         for row in check_headers(spark, files, spec).collect():
-            found.append((spec.bronze_table, load_date, row["file_name"], row["accepted"], row["rows"]))
+            day, name = row[SOURCE_FILE].rsplit("/", 2)[1:]
+            found.append((spec.bronze_table, dt.date.fromisoformat(day), row["file_name"], row["accepted"], row["rows"]))
             if not row["accepted"]:
-                aside = f"{landing_root}/_refused/{load_date.isoformat()}"
+                aside = f"{landing_root}/_refused/{day}"
                 fs.mkdirs(aside)
-                fs.create_once(f"{aside}/{row['file_name']}.reason",
+                fs.create_once(f"{aside}/{name}.reason",
                                f"expected: {','.join(spec.feed_columns)}\nfound: {row['header']}\n")
-                name = next(f for f in files if f.endswith("/" + row["file_name"]))
-                if not fs.rename(name, f"{aside}/{row['file_name']}"):
+                if not fs.rename(f"{landing_root}/{day}/{name}", f"{aside}/{name}"):
                     raise OSError(f"could not set aside {name}")
-    load_bronze(spark, landing_root, lake, load_date, run_id, hook)
+    load_bronze_dates(spark, landing_root, lake, load_dates, run_id, hook)
     return found
 
 

@@ -202,7 +202,7 @@ def test_files_with_another_header_are_set_aside(spark, landing, lake):
     text = "order_id,customer_id,order_date,city,status,payment_mode\nO7,C1,2024-01-01 10:00:00,A,delivered,UPI\n"
     with open(path, "w", encoding="utf-8") as out:
         out.write(text)
-    found = layers.load_checked_bronze(spark, landing, lake, day, "r1")
+    found = layers.load_checked_bronze(spark, landing, lake, [day], "r1")
     assert sorted(f[2:] for f in found) == [("delivery_2024-01-01_s000.csv", True, 2), ("order_items_2024-01-01_s000.csv", True, 3),
                                             ("orders_2024-01-01_s000.csv", True, 3), ("orders_2024-01-01_s001.csv", False, 1)]
     assert layers.read_bronze(spark, lake, FEEDS[0]).count() == 3 and layers.read_bronze(spark, lake, FEEDS[3]).count() == 2
