@@ -5,10 +5,15 @@ element, with the number of tags met in it. The ratio of characters to tags is s
 neighbouring lines by a Gaussian and split in two clusters by its threshold; lines in the
 high cluster mark the content. The region is the ``article`` or ``main`` with most of their
 text or, where there is none, the closest element that holds all of them and the title before
-them. Every line in it belongs to the text, short ones as well. Elements that never hold article text are skipped while parsing:
-scripts, styles, menus, headers and footers of the page, forms, and those with such a role.
-Elements whose class or id names an advert, a notice, a sidebar or comments are dropped with
-their lines, unless they turn out to be wrapped around the content.
+them. Every line in it belongs to the text, short ones as well, and so does a main heading that
+stands beside the ``article``. Elements that never hold article text are skipped while parsing:
+scripts, styles, controls, menus and footers. Forms, hidden blocks and those whose class or id
+names an advert, a notice, a sidebar or comments are dropped with their lines, unless they turn
+out to be wrapped around the content. Headers count only inside the region. Classes of inline
+elements say nothing, since those are parts of sentences.
+
+Elements are numbered as they open and know their parents, so sums over all that lies in an
+element take one pass from the last to the first, however deep a page is nested.
 
 Null and empty pages have an empty text. Unclosed and stray tags are tolerated.
 """
@@ -16,6 +21,8 @@ Null and empty pages have an empty text. Unclosed and stray tags are tolerated.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from itertools import islice
 
@@ -32,7 +39,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr br script style noscript template svg button "
                    "select textarea".split())
-SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe "
+SKIPPED = frozenset("head script style noscript template nav footer aside button select textarea iframe "
                     "svg canvas object menu dialog audio video title".split())
 # Closed by the start of the elements given, as HTML lets their end tags be left out.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
@@ -52,53 +59,72 @@ OTHER_TEXTS = re.compile(
 LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*", re.I)
 # Articles may carry layout words in their class; these mean that it is none.
 NOT_AN_ARTICLE = re.compile(r"(?:^|\s)(?:comment|reply|advert|promo|sponsored|related|teaser)(?:$|[\s_-])", re.I)
-ROLES = frozenset("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar form".split())
+ROLES = frozenset("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar".split())
+PAGE = ("html", "body")
+ARTICLE = ("article", "main")
 SPACE = re.compile(r"\s+")
 
 
 class Lines(HTMLParser):
-    """Gathers ``lines`` of (text, tags, ids of the open elements) outside skipped elements."""
+    """Gathers ``lines`` of (text, tags, number of the element) outside skipped elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.names: dict[int, str] = {0: "html"}
+        self.lines: list[tuple[str, int, int]] = []
+        self.names, self.parents = ["html"], [0]  # of each element; the first one is the page
         self.open: list[tuple[str, int, bool]] = []
-        self.doubtful: dict[int, bool] = {}  # by class or id; whether it names other texts
+        self.opened: Counter[str] = Counter()
+        self.doubtful: dict[int, bool] = {}  # by kind, class or id; whether it names other texts
         self.skipping = 0
         self.text: list[str] = []
         self.tags = 0
 
     def end_line(self):
         if self.text and (text := SPACE.sub(" ", "".join(self.text)).strip()):
-            self.lines.append((text, max(1, self.tags), (0, *(n for _, n, _ in self.open))))
+            self.lines.append((text, max(1, self.tags), self.open[-1][1] if self.open else 0))
             self.tags = 0
         self.text = []
 
-    def skips(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    @staticmethod
+    def skips(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
             return True
-        if tag == "header":
-            return not any(name in ("article", "main") for name, _, _ in self.open)
-        if tag in ("html", "body", "main"):
+        if tag in (*PAGE, "main"):
             return False
-        return any(key == "role" and value in ROLES or key == "hidden" or key == "aria-hidden" and value == "true"
-                   for key, value in attrs)
+        return any(key == "role" and value in ROLES or key == "hidden" or
+                   key == "aria-hidden" and value == "true" and tag in INLINE for key, value in attrs)
 
-    @staticmethod
-    def boilerplate_names(tag: str, attrs: list[tuple[str, str | None]]) -> list[str]:
-        """Classes and ids that tell of something other than the article."""
-        if tag in ("html", "body", "main", "header"):
-            return []
+    def doubts(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
+        """None for an element that may well hold the article; else whether it is named for
+        other texts, and not just a form, a hidden block or a part of the layout."""
+        if tag in (*PAGE, "main", "header"):
+            return None
         names = NOT_AN_ARTICLE if tag == "article" else BOILERPLATE
         values = [LAYOUT.sub("", value) for key, value in attrs if key in ("class", "id") and value]
-        return [value for value in values if names.search(value)]
+        named = [value for value in values if names.search(value)]
+        if named:
+            return any(map(OTHER_TEXTS.search, named))
+        if tag == "form" or ("aria-hidden", "true") in attrs or ("role", "form") in attrs:
+            return False
+        return None
+
+    def push(self, tag: str, skipped: bool):
+        self.parents.append(self.open[-1][1] if self.open else 0)
+        self.open.append((tag, len(self.names), skipped))
+        self.names.append(tag)
+        self.opened[tag] += 1
+        self.skipping += skipped
+
+    def pop(self, at: int = -1):
+        tag, _, skipped = self.open.pop(at)
+        self.opened[tag] -= 1
+        self.skipping -= skipped
 
     def close_to(self, depth: int):
         if not self.skipping:
             self.end_line()
         while len(self.open) > depth:
-            self.skipping -= self.open.pop()[2]
+            self.pop()
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -110,54 +136,67 @@ class Lines(HTMLParser):
             return
         if tag in INLINE:
             # Inline elements matter only where they hide their text.
-            if self.skipping or self.skips(tag, attrs) or self.boilerplate_names(tag, attrs):
-                self.open.append((tag, len(self.names), True))
-                self.names[len(self.names)] = tag
-                self.skipping += 1
+            if self.skipping or self.skips(tag, attrs):
+                self.push(tag, True)
             return
         if not self.skipping:
             self.end_line()
-        names = [name for name, _, _ in self.open]
-        if tag in BLOCKS_THAT_END_P and "p" in names:
-            self.close_to(len(names) - 1 - names[::-1].index("p"))
-        elif tag in CLOSED_BY:
-            for at in range(len(names) - 1, -1, -1):
-                if names[at] in ("ul", "ol", "dl", "table", "select"):
+        if tag in BLOCKS_THAT_END_P and self.opened["p"]:
+            self.close_to(self.last_open("p"))
+        elif tag in CLOSED_BY and any(self.opened[name] and tag in by for name, by in CLOSED_BY.items()):
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in ("ul", "ol", "dl", "table", "select"):
                     break
-                if tag in CLOSED_BY.get(names[at], ()):
+                if tag in CLOSED_BY.get(self.open[at][0], ()):
                     self.close_to(at)
                     break
         skipped = bool(self.skipping) or self.skips(tag, attrs)
-        if not skipped and (named := self.boilerplate_names(tag, attrs)):
-            self.doubtful[len(self.names)] = any(map(OTHER_TEXTS.search, named))
-        self.open.append((tag, len(self.names), skipped))
-        self.names[len(self.names)] = tag
-        self.skipping += skipped
+        if not skipped and (doubts := self.doubts(tag, attrs)) is not None:
+            self.doubtful[len(self.names)] = doubts
+        self.push(tag, skipped)
+
+    def last_open(self, tag: str) -> int:
+        return next(at for at in range(len(self.open) - 1, -1, -1) if self.open[at][0] == tag)
 
     def handle_endtag(self, tag):
         self.tags += 1
-        if tag in VOID:
+        if tag in VOID or not self.opened[tag]:
             return
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                if tag in INLINE:
-                    self.skipping -= self.open.pop(at)[2]
-                else:
-                    self.close_to(at)
-                return
+        at = self.last_open(tag)
+        if tag in INLINE:
+            self.pop(at)
+        else:
+            self.close_to(at)
 
     def handle_data(self, data):
         if not self.skipping:
             self.text.append(data)
 
+    def within(self, elements: set[int]) -> list[bool]:
+        """For each element, whether it is one of ``elements`` or lies in one."""
+        inside = [0 in elements]
+        for element, parent in enumerate(self.parents[1:], 1):
+            inside.append(inside[parent] or element in elements)
+        return inside
+
+    def totals(self, weights: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element, the sum of the weights given for it and for all in it."""
+        sums = [0] * len(self.names)
+        for element, weight in weights:
+            sums[element] += weight
+        for element in range(len(sums) - 1, 0, -1):
+            sums[self.parents[element]] += sums[element]
+        return sums
+
 
 def content_lines(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     """Which lines lie in the high cluster of the smoothed ratios."""
     reach = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
     weights = np.convolve(np.ones(len(ratios)), kernel)[reach:reach + len(ratios)]
-    smooth = np.convolve(ratios, kernel)[reach:reach + len(ratios)] / weights
-    threshold = smooth.mean()
+    # Rounded, so that equal lines stay equal.
+    smooth = np.round(np.convolve(ratios, kernel)[reach:reach + len(ratios)] / weights, 9)
+    threshold = round(smooth.mean(), 9)
     for _ in range(50):  # two means; the threshold settles between them
         high = smooth >= threshold
         if high.all():
@@ -169,58 +208,83 @@ def content_lines(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return smooth >= threshold
 
 
-def without_boilerplate(parser: Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+def without_boilerplate(page: Lines) -> list[tuple[str, int, int]]:
     """The lines outside doubtful elements. One that holds more prose than all these lines is
     a wrapper of the content, and only what is doubtful inside it stays out. Elements named for
     other texts are wrappers only if there is an ``article`` or ``main`` in them."""
-    closed = dict(parser.doubtful)
+    closed = dict(page.doubtful)
     while closed:
-        shown, prose, hidden = [], 0, {}
-        for line in parser.lines:
-            text, _, path = line
+        # The outermost closed element around each one, and whether it may be a wrapper as far
+        # as that element goes: past the last one named for other texts there is an article.
+        outer, may = [0], [True]
+        for element, parent in enumerate(page.parents[1:], 1):
+            outer.append(outer[parent] or (element if element in closed else 0))
+            may.append(not closed[element] and may[parent] if element in closed
+                       else may[parent] or page.names[element] in ARTICLE)
+        shown, prose, hidden = [], 0, Counter()
+        for line in page.lines:
+            text, _, element = line
             weight = len(text) if len(text) >= PROSE_LENGTH else 0
-            around = [at for at, element in enumerate(path) if element in closed]
-            if not around:
+            if not outer[element]:
                 shown.append(line)
                 prose += weight
-                continue
-            # Past the last element named for other texts there has to be an article.
-            others = [at for at in around if closed[path[at]]]
-            if not others or any(parser.names[e] in ("article", "main") and e not in closed for e in path[others[-1]:]):
-                hidden[path[around[0]]] = hidden.get(path[around[0]], 0) + weight
+            elif may[element]:
+                hidden[outer[element]] += weight
         wrapper = max(hidden, key=hidden.get, default=None)
         if wrapper is None or hidden[wrapper] <= prose:
             return shown
         del closed[wrapper]
-    return parser.lines
+    return page.lines
 
 
 def main_text(html: str | None) -> str:
-    parser = Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = without_boilerplate(parser)
+    page = Lines()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    every = without_boilerplate(page)
+    headers = {e for e, name in enumerate(page.names) if name == "header"}
+    in_header = page.within(headers)
+    lines = [line for line in every if not in_header[line[2]]]
     if not lines:
         return ""
-    chosen = content_lines(np.array([len(text) / tags for text, tags, _ in lines]))
-    mass: dict[int, int] = {}
-    for (text, _, path), high in zip(lines, chosen, strict=True):
-        if high:
-            for element in path:
-                mass[element] = mass.get(element, 0) + len(text)
-    named = [e for e in mass if parser.names[e] in ("article", "main") and mass[e] >= LEAST_SHARE * mass[0]]
+    chosen = content_lines(np.array([len(text) / tags for text, tags, _ in lines])).tolist()
+    marks = [line for line, high in zip(lines, chosen, strict=True) if high]
+    mass = page.totals((element, len(text)) for text, _, element in marks)
+    named = [e for e, name in enumerate(page.names) if name in ARTICLE and mass[e] and mass[e] >= LEAST_SHARE * mass[0]]
     if named:
         region = max(named, key=lambda e: (mass[e], e))
     else:
-        marks = [path for (_, _, path), high in zip(lines, chosen, strict=True) if high]
-        before = [path for _, _, path in lines[:int(chosen.argmax()) + 1]]
-        titles = (path for tag in ("h1", "h2") for path in reversed(before) if parser.names[path[-1]] == tag)
-        shared = set(marks[0]).intersection(*marks[1:], *islice(titles, 1))
+        before = lines[:chosen.index(True) + 1]
+        titles = (line for tag in ("h1", "h2") for line in reversed(before) if page.names[line[2]] == tag)
+        shared = [element for _, _, element in (*marks, *islice(titles, 1))]
+        held = page.totals((element, 1) for element in shared)
         # Elements are numbered as they open, so the closest to the text has the highest number.
-        region = max(e for e in shared if parser.names[e] not in (
+        region = max(e for e, n in enumerate(held) if n == len(shared) and page.names[e] not in (
             "p", "li", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "dd", "dt"))
-    return "\n".join(text for text, _, path in lines if region in path)
+    # A header of the page itself is no part of the article, even if the whole page is the region.
+    in_header = page.within({e for e in headers if page.names[page.parents[e]] in PAGE})
+    inside = page.within({region})
+    texts = [(text, element) for text, _, element in every if not in_header[element]]
+    first = next(at for at, (_, element) in enumerate(texts) if inside[element])
+    own_title = any(page.names[element] == "h1" for _, element in texts if inside[element])
+    start = first if own_title else title_before(page, [element for _, element in texts[:first]], region)
+    return "\n".join([text for text, _ in texts[start:first]] + [text for text, element in texts[first:] if inside[element]])
+
+
+def title_before(page: Lines, elements: list[int], region: int) -> int:
+    """Where the text begins that belongs to a region without a main heading: at the last ``h1``
+    before it that stands in the same part of the page, or else at the region."""
+    around = set()
+    while page.names[region := page.parents[region]] not in PAGE:
+        around.add(region)
+    beside = page.within(around)
+    for at in range(len(elements) - 1, -1, -1):
+        if not beside[elements[at]]:
+            break
+        if page.names[elements[at]] == "h1":
+            return at
+    return len(elements)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Texts, pages and chat turns are made up for the tests."""
 import os
 import random
 import tempfile
+import time
 import zlib
 
 import numpy as np
@@ -164,6 +165,32 @@ def test_articles_split_over_siblings_stay_whole(lead, paragraphs):
     assert html_text.main_text(page).split("\n") == ["The title", lead.strip(), *(p.strip() for p in body), "The end."]
 
 
+PROSE = "The share of the market rose in the spring, as the boats came back with more than in the years before. " * 3
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<body><form id=aspnet><div><h1>Title</h1><p>%s</p></div></form></body>", "Title\n%s"),
+    ("<body><form><article><p>%s</p></article><input><button>Send</button></form></body>", "%s"),
+    ("<body><div aria-hidden=true><article><p>%s</p></article></div></body>", "%s"),
+    ("<body><article><p>Its <span class=share>share</span> of the <a class=related-link href=x>market</a> rose.</p><p>%s</p></article>",
+     "Its share of the market rose.\n%s"),
+    ("<body><article><p>%s</p><pre>x = 1 <span class='token comment'># one</span></pre></article>", "%s\nx = 1 # one"),
+    ("<body><main><h1>Title</h1><article><p>%s</p></article></main>", "Title\n%s"),
+    ("<body><main><h1>Title</h1><p class=by>By A.</p><article><p>%s</p></article></main>", "Title\nBy A.\n%s"),
+    ("<body><header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header><p>%s</p></div>", "Title\n%s"),
+    ("<body><header><h1>Site</h1></header><p>%s</p>", "%s"),
+])
+def test_text_that_markup_must_not_hide(page, text):
+    assert html_text.main_text(page % PROSE) == text % PROSE.strip()
+
+
+def test_deeply_nested_pages_take_little_time():
+    began = time.process_time()
+    lines = [f"line {i:05}" for i in range(11_000)]
+    assert html_text.main_text("<div>" + "<div>".join(lines)) == "\n".join(lines)
+    assert time.process_time() - began < 2
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, "u", "", "x"), (3, None, "<p>only", "x"), (4, "u", "<nav>menu</nav>", "x"), (4, "u", "<div></p><b>", "x"),
                                    (5, "u", "<div>" * 3000 + "deep" + "</div>" * 3000, "x")], "page_id long, url string, html string, text string")
