@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshlake.llm.text import whole_text
+from freshlake.session import shared_root
 
 MAX_PER_CLASS = 5000
 STEM_LENGTHS = (5, 6, 7, 8)
@@ -195,7 +196,8 @@ def fit_curve(totals: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """A model of the given labels. Rows to be held out must not be among them."""
-    texts = training_texts(docs, labels).checkpoint()
+    shared_root(docs.sparkSession)
+    texts = training_texts(docs.select("doc_id", "text"), labels).checkpoint()
     model = Model(learn_insults(texts))
     rows = texts.select(_totals(model)("text").alias("total"), "toxic").toPandas()
     if rows["toxic"].nunique() < 2:

@@ -186,7 +186,7 @@ def test_text_that_markup_must_not_hide(page, text):
 
 def test_deeply_nested_pages_take_little_time():
     began = time.process_time()
-    lines = [f"line {i:05}" for i in range(11_000)]
+    lines = ["The first line is longer than the others", *(f"line {i:05}" for i in range(11_000))]
     assert html_text.main_text("<div>" + "<div>".join(lines)) == "\n".join(lines)
     assert time.process_time() - began < 2
 
