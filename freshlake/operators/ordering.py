@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freshlake.session import shared_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -32,6 +34,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     rows arrive in, so the numbered rows are checkpointed once (to the shared checkpoint
     folder) and both the per-partition counts and the final numbering read that copy.
     """
+    shared_root(df.sparkSession)
     n_parts = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
     ranged = (df.repartitionByRange(n_parts, *order)
               .sortWithinPartitions(*order)
