@@ -9,6 +9,7 @@ returned DataFrame is lazy unless the job has to store tables to produce it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 from freshlake.operators import audit, cleansing
 from freshlake.operators.dedupe import latest_row_per_key as _latest_row_per_key
 from freshlake.plans import layers
-from freshlake.plans import (customers, delivery, history, models, products, quality, reports, revenue,
+from freshlake.plans import (customers, delivery, handover, history, models, products, quality, reports, revenue,
                              segments, sql_reports)
 from freshlake.session import ensure_utc, new_work_dir
 from freshlake.sources import tables
 from freshlake.sources.raw import read_raw_table, read_raw_tables
 from freshlake.specs import CUSTOMERS, DELIVERIES, ORDER_ITEMS, ORDERS, SILVER_ORDER
 
+log = logging.getLogger(__name__)
+
 
 def silver_from_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four silver tables as lazy plans over the raw tables in ``root``."""
@@ -203,6 +206,10 @@ def category_return_summary(spark: SparkSession, root: str) -> DataFrame:
     return products.category_return_summary(*_items_and_orders(spark, root))
 
 
+def product_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_catalogue(clean_order_items(spark, root))
+
+
 def top_products_by_city(spark: SparkSession, root: str) -> DataFrame:
     return products.top_products_by_city(*_items_and_orders(spark, root))
 
@@ -384,6 +391,35 @@ def revenue_by_profile_city(spark: SparkSession, root: str) -> DataFrame:
     return history.revenue_by_profile_city(_orders_silver(spark, root), customer_history(spark, root))
 
 
+def order_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """New and changed orders of every load date, stored by load date."""
+    ensure_utc(spark)
+    changes = handover.order_changes(read_raw_table(spark, root, ORDERS.bronze_table),
+                                     read_raw_table(spark, root, ORDER_ITEMS.bronze_table))
+    return handover.store_by_load_date(changes, new_work_dir(spark, "order-changes"))
+
+
+def customer_data_export(spark: SparkSession, root: str, registered: str = "2020-06") -> DataFrame:
+    """Write out the records of the customers registered in a period; records per customer and kind."""
+    raw = read_raw_table(spark, root, CUSTOMERS.bronze_table)
+    asked = raw.where(F.col("registered_on").startswith(registered))
+    return handover.export_customers(asked, raw, silver_from_raw(spark, root), new_work_dir(spark, "customer-export"))
+
+
+LOOKED_UP_ORDERS = ("ORD-100003", "ORD-100777", "ORD-101200", "ORD-104321", "ORD-111111", "ORD-222222",
+                    "ORD-1234567", "ORD-10000100777", "ord-100250")
+
+
+def orders_by_id(spark: SparkSession, root: str, order_ids: tuple[str, ...] = LOOKED_UP_ORDERS) -> DataFrame:
+    """Look up a few orders in stored silver, and log how many of its data files that takes."""
+    lake = layers.Lake(new_work_dir(spark, "lookup"))
+    layers.refresh_silver(spark, lake, bronze=read_raw_tables(spark, root))
+    tables.sort_by_key(spark, lake.silver(ORDERS.silver_table))
+    found = tables.find_keys(spark, lake.silver(ORDERS.silver_table), list(order_ids))
+    log.info("read %d of %d data files", found.files_read, found.files)
+    return found.rows
+
+
 def peak_deliveries_under_way(spark: SparkSession, root: str) -> DataFrame:
     return delivery.peak_deliveries_under_way(clean_deliveries(spark, root))
 

@@ -26,13 +26,17 @@ def clean_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def clean_order_items(raw_items: DataFrame) -> DataFrame:
-    """One row per ``item_id``; prices as exact decimals; net price and discount per line.
+    """One row per ``item_id``, priced by :func:`price_lines`."""
+    return price_lines(latest_row_per_key(raw_items, ORDER_ITEMS.key))
+
+
+def price_lines(lines: DataFrame) -> DataFrame:
+    """Prices as exact decimals; net price and discount per line.
 
     No range is checked: zero or negative quantities and out-of-range discounts are used
     as given.
     """
-    latest = latest_row_per_key(raw_items, ORDER_ITEMS.key)
-    typed = latest.withColumns({
+    typed = lines.withColumns({
         "qty": F.col("qty").cast("int"),
         "unit_price": X.to_money("unit_price"),
         "discount_pct": X.to_percent("discount_pct"),

@@ -389,3 +389,15 @@ SELECT * FROM (
   FROM silver_customers)
 WHERE len(reasons) > 0
 """)
+
+PRODUCT_CATALOGUE = with_silver("""
+SELECT product_id,
+       (SELECT v FROM (SELECT nullif(trim(product_name, ' ') , '') AS v FROM silver_order_items i WHERE i.product_id = p.product_id)
+        WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1) AS product_name,
+       (SELECT v FROM (SELECT nullif(trim(category, ' '), '') AS v FROM silver_order_items i WHERE i.product_id = p.product_id)
+        WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1) AS category,
+       (SELECT unit_price FROM silver_order_items i WHERE i.product_id = p.product_id AND unit_price IS NOT NULL
+        GROUP BY unit_price ORDER BY count(*) DESC, unit_price LIMIT 1) AS unit_price,
+       count(DISTINCT nullif(trim(product_name, ' '), '')) AS names, count(*) AS lines
+FROM silver_order_items p WHERE product_id IS NOT NULL GROUP BY product_id
+""")

@@ -111,3 +111,26 @@ def product_pair_affinity(items: DataFrame, orders: DataFrame, min_support: floa
         (F.col("n_ab") / F.col("n_b")).alias("confidence_b_a"),
         (support / ((F.col("n_a") / F.col("_baskets")) * (F.col("n_b") / F.col("_baskets")))).alias("lift"),
     )
+
+
+def product_catalogue(items: DataFrame) -> DataFrame:
+    """One row per ``product_id``: its most frequent name, category and price.
+
+    Each of the three is chosen by itself among the non-NULL values of the product's lines, ties
+    by the smallest value. Spaces around names and categories don't count, and empty ones are
+    missing. ``names`` counts the spellings in use, ``lines`` the product's lines.
+
+    Lines are first counted per distinct combination of values, so a product on a third of all
+    lines is a few rows from then on.
+    """
+    combinations = items.where(F.col("product_id").isNotNull()).groupBy(
+        "product_id", X.blank_to_null(F.trim("product_name")).alias("product_name"),
+        X.blank_to_null(F.trim("category")).alias("category"), "unit_price").agg(F.count(F.lit(1)).alias("_n"))
+    products = combinations.groupBy("product_id").agg(
+        F.count_distinct("product_name").alias("names"), F.sum("_n").alias("lines"))
+    for column in ("product_name", "category", "unit_price"):
+        counted = combinations.where(F.col(column).isNotNull()).groupBy("product_id", column).agg(F.sum("_n").alias("_n"))
+        # The least of (-count, value) has the greatest count and, among equals, the smallest value.
+        usual = counted.groupBy("product_id").agg(F.min(F.struct(-F.col("_n"), column))[column].alias(column))
+        products = products.join(usual, "product_id", "left")
+    return products.select("product_id", "product_name", "category", "unit_price", "names", "lines")

@@ -161,7 +161,7 @@ def approx_order_value_quantiles_by_city(orders: DataFrame, accuracy: int = 1000
         F.col("_q")[1].cast("decimal(10,2)").alias("p95_total"))
 
 
-def _as_of_versions(raw: DataFrame, key: str) -> DataFrame:
+def as_of_versions(raw: DataFrame, key: str) -> DataFrame:
     """Per key, the winning raw row as of each load date on which the key got a row,
     valid from that date (``_from``) until the key's next load date (``_to``, exclusive;
     NULL for the last).
@@ -196,29 +196,24 @@ def revenue_restatement(raw_orders: DataFrame, raw_items: DataFrame, final_order
 
     The first report of day d is the city report computed from the rows loaded up to
     d + ``lag_days``. Instead of recomputing the report once per day, every order's and
-    line's versions are laid out on the load-date axis (:func:`_as_of_versions`); an
+    line's versions are laid out on the load-date axis (:func:`as_of_versions`); an
     order counts in the first report of its day d when the version valid at d + lag has
     that day, and its total sums the line versions valid at the same cutoff (an
     equi-join on the order id with a range condition). ``final_orders`` is silver orders
     over all rows.
     """
-    from freshlake.operators.cleansing import attach_totals, parse_orders
+    from freshlake.operators.cleansing import attach_totals, parse_orders, price_lines
 
-    orders = parse_orders(_as_of_versions(raw_orders, "order_id"))
+    orders = parse_orders(as_of_versions(raw_orders, "order_id"))
     dated = orders.withColumn("_day", X.calendar_day("order_date")).withColumn(
         "_cutoff", F.date_add("_day", lag_days))
     valid = ((F.col("_from") <= F.col("_cutoff"))
              & (F.col("_to").isNull() | (F.col("_cutoff") < F.col("_to"))))
     first_orders = dated.where(F.col("_day").isNotNull() & valid)
 
-    items = _as_of_versions(raw_items, "item_id")
     # Each line version priced as the silver step prices it.
-    priced = items.select("item_id", "_from", "_to", "order_id", "qty", "unit_price", "discount_pct")
-    priced = priced.withColumns({
-        "unit_price": X.to_money("unit_price"), "discount_pct": X.to_percent("discount_pct")})
-    priced = priced.withColumns({
-        "net_price": X.net_price("qty", "unit_price", "discount_pct"),
-        "discount_amount": X.discount_amount("qty", "unit_price", "discount_pct")})
+    priced = price_lines(as_of_versions(raw_items, "item_id")).select(
+        "item_id", "_from", "_to", "order_id", "net_price", "discount_amount")
     cut = first_orders.where(F.col("order_id").isNotNull()).select("order_id", "_cutoff")
     line_at_cut = cut.join(priced, "order_id").where(
         (F.col("_from") <= F.col("_cutoff")) & (F.col("_to").isNull() | (F.col("_cutoff") < F.col("_to"))))

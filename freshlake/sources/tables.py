@@ -43,6 +43,7 @@ _COMMITS = "_commits"
 _STAGING = "_staging"
 _WITHDRAWN = "_withdrawn"
 _REPLACED = "_replaced"
+_RANGES = "_ranges"
 _FOLDER = "_folder"
 DELETED = "_deleted"
 BEFORE = "_before"
@@ -312,10 +313,16 @@ def _read_changes(spark: SparkSession, table_root: str, version: Version) -> Dat
     return rows.withColumn(DELETED, F.coalesce(DELETED, F.lit(False)))
 
 
-def read_version(spark: SparkSession, table_root: str, version: Version) -> DataFrame:
+def read_version(spark: SparkSession, table_root: str, version: Version, base_files: list[str] | None = None) -> DataFrame:
     """The table's rows at a version. The schema recorded in the commit is used, so no file
-    footers are read to plan, and columns added later are NULL in older files."""
-    base = spark.read.schema(version.schema).parquet(f"{table_root}/{version.folders[0]}")
+    footers are read to plan, and columns added later are NULL in older files.
+
+    With ``base_files``, only these files of the base folder are read."""
+    if base_files == []:
+        base = spark.createDataFrame([], version.schema)
+    else:
+        names = [""] if base_files is None else base_files
+        base = spark.read.schema(version.schema).parquet(*[f"{table_root}/{version.folders[0]}/{n}" for n in names])
     if len(version.folders) == 1:
         return base
     changes = _read_changes(spark, table_root, version)
@@ -476,6 +483,50 @@ def tidy(spark: SparkSession, table_root: str, most: int = MAX_CHANGES) -> None:
                                        changed=int(found["rows"])))
 
 
+@dataclass(frozen=True)
+class Found:
+    """Rows of a lookup, the data files that it reads, and how many the table has."""
+
+    rows: DataFrame
+    files_read: int
+    files: int
+
+
+def sort_by_key(spark: SparkSession, table_root: str, files: int = 16, file_bytes: int = 128 << 20) -> None:
+    """Rewrite a table so that each of its data files holds a range of keys of its own, for
+    :func:`find_keys`: ``files`` of them, or more where they would exceed ``file_bytes``.
+
+    The ranges are stored beside the table, in one small row per file."""
+    version = current_version(spark, table_root)
+    fs = FileSystem(spark, table_root)
+    size = sum(fs.size_and_files(f"{table_root}/{folder}")[0] for folder in version.folders)
+    rows = read_version(spark, table_root, version).repartitionByRange(max(files, -(-size // file_bytes)), version.key)
+    write_version(rows.sortWithinPartitions(version.key), table_root, tag=version.tag, key=version.key)
+    folder = current_version(spark, table_root).folders[0]
+    stored = spark.read.schema(version.schema).parquet(f"{table_root}/{folder}")
+    stored.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.min(version.key).alias("low"), F.max(version.key).alias("high")).write.parquet(f"{table_root}/{_RANGES}/{folder}")
+
+
+def find_keys(spark: SparkSession, table_root: str, keys: list[str]) -> Found:
+    """The rows of a few keys. NULL finds nothing, and a key given twice is found once.
+
+    After :func:`sort_by_key`, only those files are read whose range holds one of the keys, and
+    the files of later changes, which are few. Without it, all are."""
+    version = current_version(spark, table_root)
+    keys = sorted({k for k in keys if k is not None})
+    fs = FileSystem(spark, table_root)
+    counts = [fs.size_and_files(f"{table_root}/{folder}")[1] for folder in version.folders]
+    base_files, read = None, counts[0]
+    ranges = f"{table_root}/{_RANGES}/{version.folders[0]}"
+    if fs.exists(f"{ranges}/_SUCCESS"):
+        wanted = F.exists(F.lit(keys).cast("array<string>"), lambda k: k.between(F.col("low"), F.col("high")))
+        base_files = [r["file"] for r in spark.read.parquet(ranges).where(wanted).collect()]
+        read = len(base_files)
+    rows = read_version(spark, table_root, version, base_files).where(F.col(version.key).isin(keys))
+    return Found(rows, read + sum(counts[1:]), sum(counts))
+
+
 def unneeded_folders(spark: SparkSession, table_root: str) -> list[str]:
     """Paths of the folders that the current version doesn't read."""
     version = current_version(spark, table_root)
