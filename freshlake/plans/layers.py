@@ -359,9 +359,10 @@ def refresh_gold(spark: SparkSession, lake: Lake, run_id: str | None = None,
 
 
 def update_gold(spark: SparkSession, lake: Lake, touched: dict[str, Changes], lines: DataFrame | None,
-                hook: Hook | None = None) -> None:
-    """Bring the gold reports up to date with the silver rows that one load changed."""
-    silver = read_silver(spark, lake)
+                hook: Hook | None = None, silver: dict[str, DataFrame] | None = None) -> None:
+    """Bring the gold reports up to date with the silver rows that one load changed. ``silver`` is
+    silver as that load left it, by default as it stands."""
+    silver = silver or read_silver(spark, lake)
     if "orders" in touched and lines is not None:
         touched = deltas.with_product_lines(touched, lines)
     in_parallel([
@@ -412,19 +413,47 @@ def incremental_daily_load(spark: SparkSession, landing_root: str, lake: Lake, l
 
     Returns rows stored per silver table afterwards.
     """
+    return [(table, rows) for _, table, rows in
+            incremental_daily_loads(spark, landing_root, lake, [load_date], run_id, hook)]
+
+
+def incremental_daily_loads(spark: SparkSession, landing_root: str, lake: Lake, load_dates: list[dt.date],
+                            run_id: str | None = None, hook: Hook | None = None) -> list[tuple[dt.date, str, int]]:
+    """Process load dates one after the other, as when catching up: (load date, table, rows stored)
+    per silver table.
+
+    Every layer takes the dates in order, and each on its own. But a layer goes on with the next
+    date while the layer above still works on this one, since small loads leave a cluster idle for
+    most of their time. Gold sees silver as its date left it. If a call stops part-way,
+    :func:`refresh_gold` makes up for changes that gold may have missed.
+    """
     run_id = run_id or new_run_id()
-    load_bronze(spark, landing_root, lake, load_date, run_id, hook)
-    batches = {}
-    for spec in FEEDS:
-        batch = bronze_batch(spark, lake, spec, load_date, run_id)
-        if batch is not None:
-            batches[spec.bronze_table] = batch
-    touched, lines = upsert_silver_increment(spark, lake, batches, hook)
-    update_gold(spark, lake, touched, lines, hook)
-    if lines is not None:
-        lines.unpersist()
-    tidy_silver(spark, lake)
-    return [(spec.silver_table, tables.row_count(spark, lake.silver(spec.silver_table))) for spec in SILVER_ORDER]
+    found, updates = [], []
+
+    def update(touched: dict[str, Changes], lines: DataFrame | None, silver: dict[str, DataFrame]) -> None:
+        update_gold(spark, lake, touched, lines, hook, silver)
+        if lines is not None:
+            lines.unpersist()
+
+    with ThreadPoolExecutor(1) as bronze, ThreadPoolExecutor(1) as gold:
+        appends = [bronze.submit(load_bronze, spark, landing_root, lake, day, run_id, hook) for day in load_dates]
+        try:
+            for day, appended in zip(load_dates, appends, strict=True):
+                appended.result()
+                batches = {spec.bronze_table: bronze_batch(spark, lake, spec, day, run_id) for spec in FEEDS}
+                touched, lines = upsert_silver_increment(
+                    spark, lake, {name: rows for name, rows in batches.items() if rows is not None}, hook)
+                if updates:
+                    updates[-1].result()  # gold is one date behind at most
+                updates.append(gold.submit(update, touched, lines, read_silver(spark, lake)))
+                found += [(day, s.silver_table, tables.row_count(spark, lake.silver(s.silver_table))) for s in SILVER_ORDER]
+                tidy_silver(spark, lake)
+            for done in updates[-1:]:
+                done.result()
+        finally:
+            for append in appends:
+                append.cancel()
+    return found
 
 
 # --- taking data out -------------------------------------------------------------------
@@ -519,3 +548,36 @@ def silver_versions(spark: SparkSession, lake: Lake) -> list[tuple[str, int, int
     """(table, version, rows, bytes, needed) of every stored version of the silver tables."""
     return [(spec.silver_table, *row) for spec in SILVER_ORDER
             for row in tables.version_report(spark, lake.silver(spec.silver_table))]
+
+
+def _bronze_rows(spark: SparkSession, lake: Lake, spec: FeedSpec) -> int:
+    return read_bronze(spark, lake, spec).count()
+
+
+def maintain_stored_tables(spark: SparkSession, lake: Lake) -> tuple[list[tuple[str, str, int, int, int, int, int]], list[str]]:
+    """Merge the small files of bronze within each load date, and remove silver files that the
+    tables no longer read. No row changes, and a second call changes no file.
+
+    Returns (layer, table, rows, files before and after, bytes before and after), and the folders
+    with replaced files of other runs, which the operator may remove.
+    """
+    found, left = [], []
+
+    def measured(layer: str, name: str, pattern: str, work: Callable[[], list[str]], rows: Callable[[], int]) -> None:
+        fs = tables.FileSystem(spark, lake.root)
+        before = fs.file_sizes(pattern)
+        left.extend(work())
+        after = fs.file_sizes(pattern)
+        found.append((layer, name, rows(), len(before), len(after), sum(before.values()), sum(after.values())))
+
+    for spec in FEEDS:
+        root = lake.bronze(spec)
+        tables.finish_merging(spark, root)
+        measured("bronze", spec.bronze_table, f"{root}/{INGESTED_DATE}=*/*/part-*",
+                 partial(tables.merge_small_files, spark, root, spec.schema),
+                 partial(_bronze_rows, spark, lake, spec))
+    for spec in SILVER_ORDER:
+        root = lake.silver(spec.silver_table)
+        measured("silver", spec.silver_table, f"{root}/v*/part-*",
+                 partial(tables.remove_unneeded, spark, root), partial(tables.row_count, spark, root))
+    return found, left

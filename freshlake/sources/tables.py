@@ -43,6 +43,8 @@ _COMMITS = "_commits"
 _STAGING = "_staging"
 _WITHDRAWN = "_withdrawn"
 _REPLACED = "_replaced"
+_MERGING = "_merging"
+_MERGED = "_merged"
 _RANGES = "_ranges"
 _FOLDER = "_folder"
 DELETED = "_deleted"
@@ -87,6 +89,11 @@ class FileSystem:
         found = self._fs.globStatus(self._p(f"{folder}/part-*")) or []
         return sum(int(s.getLen()) for s in found), len(found)
 
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """Path and bytes of the files that match."""
+        found = self._fs.globStatus(self._p(pattern)) or []
+        return {str(s.getPath().toString()): int(s.getLen()) for s in found}
+
     def remove_made(self, folder: str) -> bool:
         """Remove a folder written by this process; False for any other, which stays."""
         if folder not in _made:
@@ -259,6 +266,68 @@ def restore_replaced(spark: SparkSession, table_root: str) -> None:
             fs.rename(old, target)
 
 
+def finish_merging(spark: SparkSession, table_root: str) -> None:
+    """Bring a stopped :func:`merge_small_files` to an end: dates that it had moved aside only are
+    put back, and files that it had replaced are put away."""
+    fs = FileSystem(spark, table_root)
+    for old in fs.glob(f"{table_root}/{_MERGING}/*"):
+        name = old.rsplit("/", 1)[1]
+        target = f"{table_root}/{name}"
+        if fs.exists(target):
+            fs.mkdirs(f"{table_root}/{_MERGED}")
+            target = f"{table_root}/{_MERGED}/{name}-{uuid.uuid4().hex[:12]}"
+        if not fs.rename(old, target):
+            raise OSError(f"could not move {old} to {target}")
+
+
+def merge_small_files(spark: SparkSession, table_root: str, feed_schema: T.StructType, small: int = 32 << 20,
+                      hook=None) -> list[str]:
+    """Rewrite every load date of an append-only table that has two or more data files under
+    ``small`` bytes, with files of about twice that size, or one. Rows and lineage stay.
+
+    All dates are written before the first is exchanged, by moving its old folder aside and the new
+    one into place. Nothing else may use the table meanwhile. After a stop in between, the next call,
+    or :func:`finish_merging`, makes the table whole. The loads merged count as loaded still.
+    Old files are removed if this process wrote them; the folders with others are returned, for the
+    operator to remove.
+    """
+    finish_merging(spark, table_root)
+    fs = FileSystem(spark, table_root)
+    sizes: dict[str, list[int]] = {}
+    for path, size in fs.file_sizes(f"{table_root}/{INGESTED_DATE}=*/{LOAD_ID}=*/part-*").items():
+        sizes.setdefault(path.rsplit("/", 3)[1], []).append(size)
+    files = {name: max(1, sum(found) // (2 * small)) for name, found in sizes.items() if sum(s < small for s in found) > 1}
+    if not files:
+        return []
+    days = [(dt.date.fromisoformat(name.split("=")[1]), n) for name, n in files.items()]
+    counts = spark.createDataFrame(days, "_day date, _files bigint")
+    rows = read_partitioned(spark, table_root, feed_schema).where(F.col(INGESTED_DATE).isin([day for day, _ in days]))
+    # Rows go to a date's files in turn, so that these are of equal size.
+    numbered = rows.withColumn("_n", F.monotonically_increasing_id()).join(counts, F.col(INGESTED_DATE) == F.col("_day"))
+    merged = numbered.repartition(sum(files.values()), INGESTED_DATE, F.col("_n") % F.col("_files"))
+    staging, load = f"{table_root}/{_STAGING}/{uuid.uuid4().hex}", f"merged-{uuid.uuid4().hex[:12]}"
+    merged.select(*rows.columns, F.lit(load).alias(LOAD_ID)).write.partitionBy(INGESTED_DATE, LOAD_ID).parquet(staging)
+    fs.mkdirs(f"{table_root}/{_MERGING}")
+    for name in files:
+        loads = fs.list_names(f"{table_root}/{name}")
+        for old in loads:
+            fs.mkdirs(f"{staging}/{name}/{old}")
+        aside = f"{table_root}/{_MERGING}/{name}"
+        if not fs.rename(f"{table_root}/{name}", aside):
+            raise OSError(f"could not move {table_root}/{name}")
+        if hook:
+            hook("date_aside", table_root, name)
+        if not fs.rename(f"{staging}/{name}", f"{table_root}/{name}"):
+            raise OSError(f"could not move {staging}/{name}")
+        for old in loads:
+            if f"{table_root}/{name}/{old}" in _made:
+                _made.add(f"{aside}/{old}")
+                fs.remove_made(f"{aside}/{old}")
+        _made.update(f"{table_root}/{name}/{new}" for new in [*loads, f"{LOAD_ID}={load}"])
+    finish_merging(spark, table_root)
+    return [folder for folder in fs.glob(f"{table_root}/{_MERGED}/*") if fs.list_names(folder)]
+
+
 # --- versioned ---------------------------------------------------------------------------
 
 @dataclass(frozen=True)

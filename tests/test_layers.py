@@ -143,6 +143,12 @@ def test_incremental_equals_full_rebuild(spark, landing, scratch_dir):
     full = layers.Lake(f"{scratch_dir}/full-{uuid.uuid4().hex[:8]}")
     layers.run_all_layers(spark, landing, full)
     assert snapshot(spark, inc) == snapshot(spark, full)
+    # all dates in one call, with layers working on different dates at once
+    at_once = layers.Lake(f"{scratch_dir}/at-once-{uuid.uuid4().hex[:8]}")
+    days = layers.landing_dates(spark, landing)
+    counts = layers.incremental_daily_loads(spark, landing, at_once, days)
+    assert snapshot(spark, at_once) == snapshot(spark, full)
+    assert [n for day, table, n in counts if table == "orders"] == [3, 4, 4]
     # repeating a date changes nothing
     layers.incremental_daily_load(spark, landing, inc, dt.date(2024, 1, 5), layers.new_run_id())
     assert snapshot(spark, inc) == snapshot(spark, full)

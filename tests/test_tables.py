@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import types as T
 
 from freshlake.sources import tables
 
@@ -169,3 +170,39 @@ def test_new_columns_are_null_in_older_rows(spark, root):
     tables.append_changes(spark.createDataFrame([("b", 3, "x")], SCHEMA + ", extra string"), t, "k")
     tables.append_changes(spark.createDataFrame([("c", 4, "y")], SCHEMA + ", extra string"), t, "k")
     assert rows(tables.read_table(spark, t)) == [("a", 1, None), ("b", 3, "x"), ("c", 4, "y")]
+
+
+def test_merging_small_files_keeps_every_row(spark, scratch_dir):
+    root = f"{scratch_dir}/merge-{uuid.uuid4().hex}"
+    schema = T.StructType([T.StructField("k", T.StringType())])
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    for load in range(3):
+        rows = [(f"K{i % 5}", day, f"f{load}") for i in range(20) for day in days[:load + 1]] + [(None, days[0], "f")]
+        tables.append_partitions(spark.createDataFrame(rows, "k string, _ingested_date date, _source_file string"),
+                                 root, days[:load + 1], f"load{load}")
+    fs = tables.FileSystem(spark, root)
+
+    def state():
+        return sorted(map(str, tables.read_partitioned(spark, root, schema).collect())), fs.file_sizes(f"{root}/_ingested*/*/part-*")
+
+    rows, files = state()
+
+    def stop(event, table, name):
+        raise InterruptedError(name)
+
+    with pytest.raises(InterruptedError):
+        tables.merge_small_files(spark, root, schema, hook=stop)
+    tables.finish_merging(spark, root)
+    assert state() == (rows, files)
+
+    assert tables.merge_small_files(spark, root, schema) == []
+    merged, fewer = state()
+    assert merged == rows and len(fewer) == 3 < len(files)
+    assert tables.is_loaded(spark, root, days[0], "load0")
+    assert tables.merge_small_files(spark, root, schema) == [] and state() == (merged, fewer)
+    # Files above the limit are left alone.
+    size = min(fewer.values())
+    tables.append_partitions(spark.createDataFrame([("K9", days[0], "f")], "k string, _ingested_date date, _source_file string"),
+                             root, days[:1], "late")
+    tables.merge_small_files(spark, root, schema, small=size // 2)
+    assert len(state()[1]) == 4 and len(state()[0]) == len(rows) + 1
