@@ -30,7 +30,7 @@ from freshlake.plans import deltas
 from freshlake.plans.reports import unsorted_gold_reports
 from freshlake.session import ensure_utc
 from freshlake.sources import tables
-from freshlake.sources.feeds import check_headers, feed_pattern, read_feed, stamp_lineage
+from freshlake.sources.feeds import check_headers, feed_pattern, new_columns, read_feed, stamp_lineage
 from freshlake.sources.tables import Changes
 from freshlake.specs import (CUSTOMERS, DELIVERIES, FEEDS, GOLD_TABLES, INGESTED_DATE, ORDER_ITEMS,
                              ORDERS, SILVER_ORDER, SOURCE_FILE, FeedSpec)
@@ -55,6 +55,10 @@ class Lake:
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
+    def stored_feed(self, spark: SparkSession, spec: FeedSpec) -> FeedSpec:
+        """The feed with the columns that its bronze table has gained (:func:`adopt_new_columns`)."""
+        return spec.with_columns(tables.added_columns(spark, self.bronze(spec)))
+
     def run_marker(self, run_id: str, stage: str) -> str:
         return f"{self.root}/_runs/{run_id}/{stage}"
 
@@ -124,7 +128,7 @@ def load_bronze(spark: SparkSession, landing_root: str, lake: Lake, load_date: d
             if tables.is_loaded(spark, root, load_date, run_id):
                 rows = spark.read.parquet(tables.load_folder(root, load_date, run_id)).count()
             else:
-                batch = stamp_lineage(read_feed(spark, files, spec), load_date)
+                batch = stamp_lineage(read_feed(spark, files, lake.stored_feed(spark, spec)), load_date)
                 rows = tables.append_partition(batch, root, load_date, run_id, hook)
             if hook:
                 hook("bronze_loaded", spec.bronze_table, load_date)
@@ -152,7 +156,8 @@ def load_checked_bronze(spark: SparkSession, landing_root: str, lake: Lake, load
         files = [f for day in load_dates for f in fs.glob(f"{landing_root}/{day.isoformat()}/{feed_pattern(spec)}")]
         if not files or spec.file_format != "csv":
             continue
-        for row in check_headers(spark, files, spec).collect():
+        gained = tables.added_columns(spark, lake.bronze(spec))
+        for row in check_headers(spark, files, spec.with_columns(gained), len(gained)).collect():
             day, name = row[SOURCE_FILE].rsplit("/", 2)[1:]
             found.append((spec.bronze_table, dt.date.fromisoformat(day), row["file_name"], row["accepted"], row["rows"]))
             if not row["accepted"]:
@@ -166,6 +171,25 @@ def load_checked_bronze(spark: SparkSession, landing_root: str, lake: Lake, load
     return found
 
 
+def adopt_new_columns(spark: SparkSession, landing_root: str, lake: Lake, load_dates: list[dt.date]) -> dict[str, list[str]]:
+    """Let bronze tables gain the columns that CSV files of these load dates have after the known
+    ones, as strings; the new names per table.
+
+    Call it before these dates are loaded. From then on files may come with or without the columns,
+    also on one date, and silver gains them with its next upsert. Rows stored before hold NULL there.
+    """
+    fs = tables.FileSystem(spark, landing_root)
+    found = {}
+    for spec in FEEDS:
+        files = [f for day in load_dates for f in fs.glob(f"{landing_root}/{day.isoformat()}/{feed_pattern(spec)}")]
+        if files and spec.file_format == "csv":
+            names = new_columns(spark, files, lake.stored_feed(spark, spec))
+            if names:
+                tables.add_columns(spark, lake.bronze(spec), names)
+                found[spec.bronze_table] = names
+    return found
+
+
 def load_bronze_dates(spark: SparkSession, landing_root: str, lake: Lake, load_dates: list[dt.date],
                       run_id: str, hook: Hook | None = None) -> None:
     """Append many load dates to bronze with one Spark write per feed.
@@ -184,14 +208,15 @@ def load_bronze_dates(spark: SparkSession, landing_root: str, lake: Lake, load_d
                 files += found
         if not pending:
             continue
-        rows = read_feed(spark, files, spec)
+        feed = lake.stored_feed(spark, spec)
+        rows = read_feed(spark, files, feed)
         day_of_file = F.to_date(F.regexp_extract(F.col(SOURCE_FILE), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1))
-        stamped = rows.select(*spec.feed_columns, day_of_file.alias(INGESTED_DATE), SOURCE_FILE)
+        stamped = rows.select(*feed.feed_columns, day_of_file.alias(INGESTED_DATE), SOURCE_FILE)
         tables.append_partitions(stamped, root, pending, run_id, hook)
 
 
 def read_bronze(spark: SparkSession, lake: Lake, spec: FeedSpec) -> DataFrame:
-    return tables.read_partitioned(spark, lake.bronze(spec), spec.schema)
+    return tables.read_partitioned(spark, lake.bronze(spec), lake.stored_feed(spark, spec).schema)
 
 
 def empty_bronze(spark: SparkSession, spec: FeedSpec) -> DataFrame:
@@ -207,7 +232,7 @@ def bronze_batch(spark: SparkSession, lake: Lake, spec: FeedSpec, load_date: dt.
     folder = tables.load_folder(root, load_date, run_id)
     if not tables.FileSystem(spark, folder).exists(folder):
         return None
-    return tables.read_partitioned(spark, root, spec.schema, folder)
+    return tables.read_partitioned(spark, root, lake.stored_feed(spark, spec).schema, folder)
 
 
 # --- silver ----------------------------------------------------------------------------
@@ -528,7 +553,8 @@ def erase_customers(spark: SparkSession, lake: Lake, customer_ids: DataFrame) ->
     for spec in (CUSTOMERS, ORDERS):
         root = lake.bronze(spec)
         tables.restore_replaced(spark, root)
-        rows, affected, rest = erased(tables.read_partitioned(spark, root, spec.schema, load_id=True), spec is CUSTOMERS)
+        stored = tables.read_partitioned(spark, root, lake.stored_feed(spark, spec).schema, load_id=True)
+        rows, affected, rest = erased(stored, spec is CUSTOMERS)
         if affected:
             left += tables.rewrite_partitions(rows, root)
         found.append(("bronze", spec.bronze_table, affected, rest))
@@ -536,7 +562,10 @@ def erase_customers(spark: SparkSession, lake: Lake, customer_ids: DataFrame) ->
             ("silver", CUSTOMERS.silver_table, lake.silver(CUSTOMERS.silver_table), CUSTOMERS.key),
             ("silver", ORDERS.silver_table, lake.silver(ORDERS.silver_table), ORDERS.key),
             ("gold", deltas.CUSTOMER_SUMMARY, lake.gold(deltas.CUSTOMER_SUMMARY), CUSTOMERS.key)):
-        rows, affected, rest = erased(tables.read_table(spark, root), name != ORDERS.silver_table)
+        stored = tables.read_table(spark, root)
+        if stored is None:  # not built yet
+            continue
+        rows, affected, rest = erased(stored, name != ORDERS.silver_table)
         if affected:
             tables.write_version(rows, root, key=key)
         left += tables.remove_unneeded(spark, root)
@@ -574,7 +603,7 @@ def maintain_stored_tables(spark: SparkSession, lake: Lake) -> tuple[list[tuple[
         root = lake.bronze(spec)
         tables.finish_merging(spark, root)
         measured("bronze", spec.bronze_table, f"{root}/{INGESTED_DATE}=*/*/part-*",
-                 partial(tables.merge_small_files, spark, root, spec.schema),
+                 partial(tables.merge_small_files, spark, root, lake.stored_feed(spark, spec).schema),
                  partial(_bronze_rows, spark, lake, spec))
     for spec in SILVER_ORDER:
         root = lake.silver(spec.silver_table)

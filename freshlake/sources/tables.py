@@ -46,6 +46,7 @@ _REPLACED = "_replaced"
 _MERGING = "_merging"
 _MERGED = "_merged"
 _RANGES = "_ranges"
+_COLUMNS = "_columns"
 _FOLDER = "_folder"
 DELETED = "_deleted"
 BEFORE = "_before"
@@ -210,6 +211,21 @@ def read_partitioned(spark: SparkSession, table_root: str, feed_schema: T.Struct
     return spark.read.schema(schema).option("basePath", table_root).parquet(folder or table_root).select(*columns)
 
 
+def added_columns(spark: SparkSession, table_root: str) -> list[str]:
+    """Names of the columns that an append-only table has gained, in their order."""
+    fs, folder = FileSystem(spark, table_root), f"{table_root}/{_COLUMNS}"
+    return [name for record in fs.list_names(folder) for name in json.loads("".join(fs.read_lines(f"{folder}/{record}")))]
+
+
+def add_columns(spark: SparkSession, table_root: str, names: list[str]) -> None:
+    """Record that an append-only table has further columns. No stored file changes: rows written
+    before hold NULL there."""
+    fs, folder = FileSystem(spark, table_root), f"{table_root}/{_COLUMNS}"
+    fs.mkdirs(folder)
+    if not fs.create_once(f"{folder}/{len(fs.list_names(folder)):08d}", json.dumps(names) + "\n"):
+        raise RuntimeError(f"another writer added columns to {table_root}")
+
+
 def load_dates(spark: SparkSession, table_root: str) -> list[dt.date]:
     """Load dates that an append-only table holds, ascending."""
     found = FileSystem(spark, table_root).glob(f"{table_root}/{INGESTED_DATE}=*")
@@ -447,6 +463,12 @@ def write_version(df: DataFrame, table_root: str, hook=None, tag: int | None = N
     return rows
 
 
+def _with_new_columns(stored: T.StructType, source: DataFrame) -> T.StructType:
+    """The schema of a table once it holds ``source``, which may bring new columns; older rows
+    hold NULL there."""
+    return T.StructType([*stored.fields, *[f for f in source.schema.fields if f.name not in stored.fieldNames()]])
+
+
 def upsert_by_key(source: DataFrame, table_root: str, key: str, hook=None) -> int:
     """Upsert a large ``source`` (one row per key, NULL being a key); the rows then held.
 
@@ -457,14 +479,15 @@ def upsert_by_key(source: DataFrame, table_root: str, key: str, hook=None) -> in
     before = current_version(spark, table_root)
     if before is None:
         return write_version(source, table_root, hook, key=key)
-    source = source.select(*before.schema.fieldNames())
+    schema = _with_new_columns(before.schema, source)
+    source = source.select(*schema.fieldNames())
     number, folder, found = _write(source, table_root, hook)
     written = int(found["rows"])
     new = spark.read.schema(source.schema).parquet(f"{table_root}/{folder}").select(F.col(key).alias("_k"))
     old = read_version(spark, table_root, before)
     kept = old.join(new, old[key].eqNullSafe(new["_k"]), "left_anti").count()
     folders, changed = ([*before.folders, folder], before.changed + written) if kept else ([folder], 0)
-    _commit(spark, table_root, Version(number, folders, before.schema, -1, key, kept + written, changed))
+    _commit(spark, table_root, Version(number, folders, schema, -1, key, kept + written, changed))
     return kept + written
 
 
@@ -490,9 +513,7 @@ def append_changes(source: DataFrame, table_root: str, key: str, hook=None, tag:
     if before is None:
         write_version(source, table_root, hook, tag, key)
         return Changes(read_table(spark, table_root), None)
-    # A source may bring new columns; older rows hold NULL there.
-    known = before.schema.fieldNames()
-    schema = T.StructType([*before.schema.fields, *[f for f in source.schema.fields if f.name not in known]])
+    known, schema = before.schema.fieldNames(), _with_new_columns(before.schema, source)
     if replaced is None:
         replaced = rows_of(read_version(spark, table_root, before), source if keys is None else keys, key)
     old = replaced.select(F.col(key).alias("_k"), F.struct(*known).alias(BEFORE))

@@ -6,7 +6,7 @@ inferred), its file format, its business key and its table names in the three la
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -30,6 +30,10 @@ class FeedSpec:
     def feed_columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    def with_columns(self, names: list[str]) -> FeedSpec:
+        """The same feed with further string columns after its own."""
+        return replace(self, schema=T.StructType([*self.schema.fields, *[T.StructField(n, T.StringType()) for n in names]]))
+
 
 def _schema(ddl_fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in ddl_fields])
