@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from freshlake.functions import expressions as X
 from freshlake.operators.ordering import consecutive_gaps, global_position
-from freshlake.plans.reports import DELIVERED, customer_summary, filter_status
+from freshlake.plans.reports import DELIVERED, filter_status, spend_by_customer
 
 RFM_REFERENCE_DATE = dt.date(2024, 4, 1)
 
@@ -105,7 +105,7 @@ def customer_rfm_scores(orders: DataFrame, customers: DataFrame,
     Each score is ``1 + floor(5 (p − 1) / n)`` for the customer's position ``p`` in a
     total order, found with :func:`global_position` (no single-partition window).
     """
-    base = customer_summary(orders, customers).where(
+    base = spend_by_customer(orders, customers).where(
         (F.col("order_count") >= 1) & F.col("last_order_date").isNotNull()
     ).select(
         "customer_id",

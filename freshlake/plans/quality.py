@@ -167,8 +167,10 @@ def duplicate_key_report(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def order_status_changes(raw_orders: DataFrame) -> DataFrame:
-    """How order status changed between successive versions across feed files."""
-    rows = raw_orders.where(F.col("order_id").isNotNull())
+    """How order status changed between successive versions across feed files.
+
+    Copies of a row change nothing, so they are combined before the versions of an order meet."""
+    rows = raw_orders.where(F.col("order_id").isNotNull()).select("order_id", "_source_file", INGESTED_DATE, "status").distinct()
     w = Window.partitionBy("order_id").orderBy("_source_file", INGESTED_DATE,
                                                F.col("status").asc_nulls_first())
     prev = F.lag("status").over(w)

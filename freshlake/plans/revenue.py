@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshlake.functions import expressions as X
-from freshlake.plans.reports import DELIVERED, customer_summary, revenue_by_day_and_city, filter_status
+from freshlake.plans.reports import DELIVERED, filter_status, revenue_by_day_and_city, spend_by_customer
 
 
 def revenue_reconciliation(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def revenue_reconciliation(orders: DataFrame, customers: DataFrame) -> DataFrame
     money = "decimal(38,2)"
     city = revenue_by_day_and_city(orders).select(F.lit("city").alias("_src"),
                                                 F.col("total_revenue").cast(money).alias("_amt"))
-    cust = customer_summary(orders, customers).select(F.lit("customer").alias("_src"),
-                                                      F.col("total_spend").cast(money).alias("_amt"))
+    cust = spend_by_customer(orders, customers).select(F.lit("customer").alias("_src"),
+                                                       F.col("total_spend").cast(money).alias("_amt"))
     delivered = filter_status(orders, DELIVERED)
     guest = delivered.where(F.col("customer_id").isNull()).select(
         F.lit("guest").alias("_src"), F.col("order_total").cast(money).alias("_amt"))
