@@ -46,6 +46,15 @@ def target_encode(train: DataFrame, rows: DataFrame, column: str | Column, name:
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(prior)))
 
 
+def _linear_score(intercept: float, weights: dict[str, float]) -> Column:
+    """A fitted linear model as a column expression, so that scoring needs no model on the
+    executors. A fitted regression keeps its training summary, which not every plan can send."""
+    score = F.lit(float(intercept))
+    for column, weight in weights.items():
+        score = score + F.col(column) * F.lit(float(weight))
+    return score
+
+
 def _lines_per_order(items: DataFrame) -> DataFrame:
     return items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"))
@@ -116,11 +125,12 @@ def delivery_duration_model(deliveries: DataFrame, orders: DataFrame, items: Dat
     numeric = ["zone_mins", "distance"]
     train_x = _encode_all(train, train, encodings)
     score_x = _encode_all(train, rows.where(day >= F.lit(split)), encodings)
-    model = Pipeline(stages=[
+    _, line = Pipeline(stages=[
         VectorAssembler(inputCols=numeric, outputCol="features"),
         LinearRegression(labelCol="label", featuresCol="features"),
-    ]).fit(train_x)
-    return model.transform(score_x).select("delivery_id", F.col("prediction").alias("predicted_mins"))
+    ]).fit(train_x).stages
+    return score_x.select("delivery_id", _linear_score(
+        line.intercept, dict(zip(numeric, line.coefficients))).alias("predicted_mins"))
 
 
 def return_propensity_model(orders: DataFrame, items: DataFrame,
@@ -290,15 +300,14 @@ def customer_value_model(orders: DataFrame, customers: DataFrame, month: dt.date
     assembler = VectorAssembler(inputCols=list(VALUE_FEATURES), outputCol="features")
     train = assembler.transform(_buying_facts(orders, customers, earlier).join(spent, "customer_id", "left")).select(
         "features", F.coalesce("amount", F.lit(0.0)).alias("amount")).withColumn("buys", (F.col("amount") > 0).cast("double")).persist()
-    rows = assembler.transform(_buying_facts(orders, customers, month))
+    rows = _buying_facts(orders, customers, month)
     known = train.agg(F.avg("buys"), F.avg(F.when(F.col("buys") == 1, F.col("amount")))).first()
     chance, amount = F.lit(known[0] or 0.0), F.lit(known[1] or 0.0)
     if known[0] and known[0] < 1:  # else there is nothing to tell apart
-        rows = LogisticRegression(labelCol="buys", regParam=0.01, probabilityCol="chance", predictionCol="_p",
-                                  rawPredictionCol="_r").fit(train).transform(rows)
-        chance = vector_to_array("chance")[1]
+        curve = LogisticRegression(labelCol="buys", regParam=0.01).fit(train)
+        chance = 1 / (1 + F.exp(-_linear_score(curve.intercept, dict(zip(VALUE_FEATURES, curve.coefficients)))))
     if known[0]:
-        rows = LinearRegression(labelCol="amount", regParam=0.1, predictionCol="log_amount").fit(train.where("buys = 1")).transform(rows)
-        amount = F.greatest(F.col("log_amount"), F.lit(0.0))
+        line = LinearRegression(labelCol="amount", regParam=0.1).fit(train.where("buys = 1"))
+        amount = F.greatest(_linear_score(line.intercept, dict(zip(VALUE_FEATURES, line.coefficients))), F.lit(0.0))
     train.unpersist()
     return rows.select("customer_id", F.expm1(chance * amount).alias("predicted_spend"))

@@ -1,5 +1,6 @@
 """Identity clusters, k-means segments and the predictive models against their laws."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -114,3 +115,21 @@ def test_demand_forecast_covers_a_week(spark, tables_dir):
     per = f.groupBy("product_id", "city").agg(F.count(F.lit(1)).alias("days"),
                                               F.min("forecast_units").alias("lo"))
     assert per.where((F.col("days") != 7) | (F.col("lo") < 0)).count() == 0
+
+
+def _made_up_buyers(spark, totals):
+    """Orders and customers made up for a test: customer i has a delivered order of totals[i] in each
+    of three months, but every third one buys nothing in February."""
+    orders = [(f"o{i}-{month}", f"c{i}", "delivered", dt.datetime(2024, month, 1 + i % 28, 12), total)
+              for i, total in enumerate(totals) for month in (1, 2, 3) if month != 2 or i % 3]
+    customers = [(f"c{i}", None, None, None, None, dt.date(2023, 1, 1 + i % 28), 0) for i in range(len(totals))]
+    return (spark.createDataFrame(orders, "order_id string, customer_id string, status string, order_date timestamp, order_total double")
+            .withColumn("order_total", F.col("order_total").cast("decimal(20,2)")),
+            spark.createDataFrame(customers, "customer_id string, name string, email string, phone string, city string, "
+                                             "registered_on date, loyalty_points int"))
+
+
+def test_values_are_predicted_without_the_fitted_models(spark):
+    scored = models.customer_value_model(*_made_up_buyers(spark, [10.0 * (i % 7 + 1) for i in range(40)]))
+    assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert scored.where("predicted_spend >= 0").count() == 40
