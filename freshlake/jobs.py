@@ -19,7 +19,7 @@ from freshlake.operators.dedupe import latest_row_per_key as _latest_row_per_key
 from freshlake.plans import layers
 from freshlake.plans import (customers, delivery, handover, history, models, products, quality, reports, revenue,
                              segments, sql_reports)
-from freshlake.session import ensure_utc, new_work_dir
+from freshlake.session import ensure_utc, new_work_dir, store_once
 from freshlake.sources import tables
 from freshlake.sources.raw import read_raw_table, read_raw_tables
 from freshlake.specs import CUSTOMERS, DELIVERIES, ORDER_ITEMS, ORDERS, SILVER_ORDER
@@ -33,11 +33,14 @@ def silver_from_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return cleansing.clean_all(read_raw_tables(spark, root))
 
 
-def _orders_silver(spark: SparkSession, root: str) -> DataFrame:
+def _orders_with(spark: SparkSession, root: str, items: DataFrame) -> DataFrame:
+    """Silver orders with totals from the given silver lines."""
     ensure_utc(spark)
-    items = cleansing.clean_order_items(read_raw_table(spark, root, ORDER_ITEMS.bronze_table))
-    return cleansing.clean_orders(read_raw_table(spark, root, ORDERS.bronze_table),
-                                  cleansing.order_totals(items))
+    return cleansing.clean_orders(read_raw_table(spark, root, ORDERS.bronze_table), cleansing.order_totals(items))
+
+
+def _orders_silver(spark: SparkSession, root: str) -> DataFrame:
+    return _orders_with(spark, root, clean_order_items(spark, root))
 
 
 # --- dedupe and silver -----------------------------------------------------------------
@@ -449,8 +452,8 @@ def delivery_duration_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
-    s = silver_from_raw(spark, root)
-    return models.return_propensity_model(s["orders"], s["order_items"])
+    items = store_once(clean_order_items(spark, root), "items")
+    return models.return_propensity_model(_orders_with(spark, root, items), items)
 
 
 def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from freshlake.operators.ordering import global_position
 from freshlake.plans.reports import DELIVERED, FAILED, RETURNED, SUCCESS
+from freshlake.session import store_once
 
 DELIVERY_SPLIT = dt.date(2024, 3, 10)
 RETURN_SPLIT = dt.date(2024, 3, 1)
@@ -141,16 +142,16 @@ def return_propensity_model(orders: DataFrame, items: DataFrame,
     Strong L2 regularisation keeps the probabilities close to the base rate unless a
     fact carries real signal, which keeps the log loss on later orders in check.
     """
-    completed = orders.where(F.col("order_date").isNotNull()
-                             & F.col("status").isin(DELIVERED, RETURNED)).select(
+    completed = store_once(orders.where(F.col("order_date").isNotNull()
+                                        & F.col("status").isin(DELIVERED, RETURNED)).select(
         "order_id", "city", "payment_mode", "customer_id", "order_date", "order_total", "total_discount",
-        F.when(F.col("status") == RETURNED, 1.0).otherwise(0.0).alias("label"))
+        F.when(F.col("status") == RETURNED, 1.0).otherwise(0.0).alias("label")), "completed-orders")
     day = F.to_date("order_date")
     train = completed.where(day < F.lit(split))
     # Basket facts: line count and the mean training return rate of the basket's
     # categories and products (rates from training orders only).
-    lines = items.where(F.col("order_id").isNotNull()).select("order_id", "category", "product_id").join(
-        completed.select("order_id", "label", day.alias("_day")), "order_id")
+    lines = store_once(items.where(F.col("order_id").isNotNull()).select("order_id", "category", "product_id").join(
+        completed.select("order_id", "label", day.alias("_day")), "order_id"), "completed-lines")
     train_lines = lines.where(F.col("_day") < F.lit(split))
     lines = target_encode(train_lines, lines, "category", "category_rate", smoothing=50.0)
     lines = target_encode(train_lines, lines, "product_id", "product_rate", smoothing=200.0)
@@ -158,7 +159,7 @@ def return_propensity_model(orders: DataFrame, items: DataFrame,
                                            F.avg("category_rate").alias("category_rate"),
                                            F.avg("product_rate").alias("product_rate"))
     encodings = {"city": "city_rate", "payment_mode": "payment_rate"}
-    feats = completed.join(basket, "order_id", "left").select(
+    feats = store_once(completed.join(basket, "order_id", "left").select(
         "order_id", "label", day.alias("_day"), "city", "payment_mode",
         F.hour("order_date").cast("double").alias("order_hour"),
         F.dayofweek("order_date").cast("double").alias("order_weekday"),
@@ -166,7 +167,7 @@ def return_propensity_model(orders: DataFrame, items: DataFrame,
         F.coalesce(F.col("order_total").cast("double"), F.lit(0.0)).alias("order_total"),
         F.coalesce(F.col("total_discount").cast("double"), F.lit(0.0)).alias("total_discount"),
         F.coalesce(F.col("line_count").cast("double"), F.lit(0.0)).alias("line_count"),
-        "category_rate", "product_rate")
+        "category_rate", "product_rate"), "order-facts")
     train_f = feats.where(F.col("_day") < F.lit(split))
     prior = train_f.agg(F.avg("label")).first()[0] or 0.0
     feats = feats.fillna({"category_rate": prior, "product_rate": prior})

@@ -133,3 +133,20 @@ def test_values_are_predicted_without_the_fitted_models(spark):
     scored = models.customer_value_model(*_made_up_buyers(spark, [10.0 * (i % 7 + 1) for i in range(40)]))
     assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
     assert scored.where("predicted_spend >= 0").count() == 40
+
+
+def test_return_model_reads_its_lines_once(spark):
+    orders, _ = _made_up_buyers(spark, [10.0 * (i % 7 + 1) for i in range(40)])
+    orders = orders.withColumns({"city": F.lit("Pune"), "payment_mode": F.lit("card"), "total_discount": F.lit(0.0),
+                                 "status": F.when(F.col("order_id").rlike("[37]-"), "returned").otherwise("delivered")})
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = orders.select("order_id", F.lit("fruit").alias("category"), F.lit("p1").alias("product_id"))
+    scored = models.return_propensity_model(orders, lines.mapInPandas(counted, lines.schema))
+    assert scored.where("p_return BETWEEN 0 AND 1").count() == 40
+    assert seen.value == lines.count()
