@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshlake.operators.graph import connected_components
-from freshlake.plans.reports import customer_summary
+from freshlake.plans.reports import spend_by_customer
+from freshlake.session import store_once
 
 # SHA-256 of the empty string: an empty email or phone links nobody.
 EMPTY_DIGEST = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
@@ -35,12 +36,13 @@ FEATURES = ("f_orders", "f_spend", "f_recency")
 
 def _standardised_features(orders: DataFrame, customers: DataFrame,
                            reference_date: dt.date) -> DataFrame:
-    base = customer_summary(orders, customers).where(
+    base = store_once(spend_by_customer(orders, customers).where(
         (F.col("order_count") >= 1) & F.col("last_order_date").isNotNull()).select(
         "customer_id",
         F.log1p(F.col("order_count").cast("double")).alias("f_orders"),
-        F.log1p(F.col("total_spend").cast("double")).alias("f_spend"),
-        (F.datediff(F.lit(reference_date), F.to_date("last_order_date")) / F.lit(30.0)).alias("f_recency"))
+        # Corrections can leave a negative total, which has no logarithm; it counts as nothing spent.
+        F.coalesce(F.log1p(F.col("total_spend").cast("double")), F.lit(0.0)).alias("f_spend"),
+        (F.datediff(F.lit(reference_date), F.to_date("last_order_date")) / F.lit(30.0)).alias("f_recency")), "buying-facts")
     stats = base.agg(*[F.avg(f).alias(f"m_{f}") for f in FEATURES],
                      *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES]).first()
     cols = []
@@ -67,14 +69,14 @@ def customer_segments_kmeans(orders: DataFrame, customers: DataFrame, k: int = 5
                              reference_date: dt.date = SEGMENT_REFERENCE_DATE) -> DataFrame:
     """Five segments of buying customers by order frequency, spend and recency.
 
-    Spark ML's k-means (k-means|| start) gives the first centres; Lloyd rounds then run
-    until the assignment no longer changes, so every customer ends nearer its own
+    Spark ML's k-means (k-means|| start), run until its centres rest, gives the first ones;
+    Lloyd rounds then run until the assignment no longer changes, so every customer ends nearer its own
     segment's mean than any other's. A segment that becomes empty starts again at the
     customer farthest from its own centre. Only the k centres travel to the driver.
     """
     points = _standardised_features(orders, customers, reference_date).checkpoint()
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = points.withColumn("segment", _nearest(centres)).checkpoint()
     while True:

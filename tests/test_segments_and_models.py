@@ -135,6 +135,13 @@ def test_values_are_predicted_without_the_fitted_models(spark):
     assert scored.where("predicted_spend >= 0").count() == 40
 
 
+def test_customers_with_a_negative_total_get_a_segment(spark):
+    orders, customers = _made_up_buyers(spark, [-25.0, -1.0, *[3.0 ** (i % 6) for i in range(40)]])
+    found = segments.customer_segments_kmeans(orders, customers)
+    assert found.select("customer_id").distinct().count() == found.count() == 42
+    assert segments.segment_check(orders, customers, found) == (5, 0)
+
+
 def test_return_model_reads_its_lines_once(spark):
     orders, _ = _made_up_buyers(spark, [10.0 * (i % 7 + 1) for i in range(40)])
     orders = orders.withColumns({"city": F.lit("Pune"), "payment_mode": F.lit("card"), "total_discount": F.lit(0.0),
