@@ -90,7 +90,7 @@ def delivery_failure_model(deliveries: DataFrame, orders: DataFrame, items: Data
                            split: dt.date = DELIVERY_SPLIT) -> DataFrame:
     """``p_failed`` for every attempt picked up on or after ``split``, from gradient
     boosted trees trained on labelled attempts (failed 1, success 0) picked up before."""
-    facts = _delivery_facts(deliveries, orders, items).where(F.col("pickup_time").isNotNull())
+    facts = store_once(_delivery_facts(deliveries, orders, items).where(F.col("pickup_time").isNotNull()), "delivery-facts")
     label = F.when(F.col("status") == FAILED, 1.0).when(F.col("status") == SUCCESS, 0.0)
     facts = facts.withColumn("label", label)
     day = F.to_date("pickup_time")
@@ -117,7 +117,7 @@ def delivery_duration_model(deliveries: DataFrame, orders: DataFrame, items: Dat
     Durations vary mostly by zone; on the tables here, richer models (trees, rider and
     hour effects) fitted noise and scored worse on later weeks than this one.
     """
-    facts = _delivery_facts(deliveries, orders, items)
+    facts = store_once(_delivery_facts(deliveries, orders, items), "delivery-facts")
     rows = facts.where((F.col("status") == SUCCESS) & F.col("delivery_duration_mins").between(0, 600)
                        & F.col("pickup_time").isNotNull()).withColumn("label", F.col("delivery_duration_mins"))
     day = F.to_date("pickup_time")

@@ -129,6 +129,18 @@ def _made_up_buyers(spark, totals):
                                              "registered_on date, loyalty_points int"))
 
 
+def _counting(rows):
+    """The same rows, and an accumulator of how many of them were computed."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInPandas(counted, rows.schema), seen
+
+
 def test_values_are_predicted_without_the_fitted_models(spark):
     scored = models.customer_value_model(*_made_up_buyers(spark, [10.0 * (i % 7 + 1) for i in range(40)]))
     assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
@@ -146,14 +158,22 @@ def test_return_model_reads_its_lines_once(spark):
     orders, _ = _made_up_buyers(spark, [10.0 * (i % 7 + 1) for i in range(40)])
     orders = orders.withColumns({"city": F.lit("Pune"), "payment_mode": F.lit("card"), "total_discount": F.lit(0.0),
                                  "status": F.when(F.col("order_id").rlike("[37]-"), "returned").otherwise("delivered")})
-    seen = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            seen.add(len(batch))
-            yield batch
-
     lines = orders.select("order_id", F.lit("fruit").alias("category"), F.lit("p1").alias("product_id"))
-    scored = models.return_propensity_model(orders, lines.mapInPandas(counted, lines.schema))
+    counted, seen = _counting(lines)
+    scored = models.return_propensity_model(orders, counted)
     assert scored.where("p_return BETWEEN 0 AND 1").count() == 40
     assert seen.value == lines.count()
+
+
+def test_failure_model_reads_its_deliveries_once(spark):
+    orders, _ = _made_up_buyers(spark, [10.0 * (i % 7 + 1) for i in range(40)])
+    orders = orders.withColumns({"city": F.lit("Pune"), "payment_mode": F.lit("card")})
+    deliveries = orders.select(
+        F.col("order_id").alias("delivery_id"), "order_id", F.lit("east").alias("zone"), F.lit("r1").alias("rider_id"),
+        F.when(F.col("order_id").rlike("[37]-"), "failed").otherwise("success").alias("status"),
+        (F.col("order_date") + F.expr("INTERVAL 10 DAYS")).alias("pickup_time"), F.lit(20.0).alias("delivery_duration_mins"),
+        F.lit(3.0).alias("distance_km"))
+    counted, seen = _counting(deliveries)
+    scored = models.delivery_failure_model(counted, orders, orders.select("order_id"))
+    assert scored.where("p_failed BETWEEN 0 AND 1").count() == deliveries.where("pickup_time >= '2024-03-10'").count() > 0
+    assert seen.value == deliveries.count()
