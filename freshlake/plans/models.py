@@ -234,16 +234,16 @@ def product_recommendations(orders: DataFrame, items: DataFrame, customers: Data
     ``k`` plus its bound: after removing bought products the top ``k`` unbought remain,
     and the candidates grow with the purchases.
     """
-    bought = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id", "qty").join(
+    bought = store_once(items.where(F.col("product_id").isNotNull()).select("order_id", "product_id", "qty").join(
         orders.where((F.col("status") == DELIVERED) & F.col("customer_id").isNotNull())
         .select("order_id", "customer_id"), "order_id").join(
         customers.select("customer_id"), "customer_id", "left_semi").groupBy("customer_id", "product_id").agg(
-        F.sum(F.greatest(F.coalesce(F.col("qty"), F.lit(1)), F.lit(1))).alias("units"))
+        F.sum(F.greatest(F.coalesce(F.col("qty"), F.lit(1)), F.lit(1))).alias("units")), "bought-products")
     users = global_position(bought.select("customer_id").distinct(), [F.col("customer_id")], "user")
     products = global_position(bought.select("product_id").distinct(), [F.col("product_id")], "item")
-    ratings = bought.join(users, "customer_id").join(products, "product_id").select(
+    ratings = store_once(bought.join(users, "customer_id").join(products, "product_id").select(
         F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"),
-        F.log1p(F.col("units").cast("double")).alias("rating"))
+        F.log1p(F.col("units").cast("double")).alias("rating")), "ratings")
     model = ALS(rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
                 userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop").fit(ratings)
     sizes = ratings.groupBy("user").count().select(

@@ -177,3 +177,11 @@ def test_failure_model_reads_its_deliveries_once(spark):
     scored = models.delivery_failure_model(counted, orders, orders.select("order_id"))
     assert scored.where("p_failed BETWEEN 0 AND 1").count() == deliveries.where("pickup_time >= '2024-03-10'").count() > 0
     assert seen.value == deliveries.count()
+
+
+def test_recommendations_read_lines_once(spark):
+    orders, customers = _made_up_buyers(spark, [10.0 * (i % 7 + 1) for i in range(40)])
+    lines = orders.select("order_id", F.concat(F.lit("p"), F.abs(F.hash("order_id")) % 9).alias("product_id"), F.lit(1).alias("qty"))
+    counted, seen = _counting(lines)
+    assert models.product_recommendations(orders, counted, customers).select("customer_id").distinct().count() == 40
+    assert seen.value == lines.count()
