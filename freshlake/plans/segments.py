@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshlake.operators.graph import connected_components
-from freshlake.plans.reports import spend_by_customer
-from freshlake.session import store_once
+from freshlake.plans.reports import customer_summary
 
 # SHA-256 of the empty string: an empty email or phone links nobody.
 EMPTY_DIGEST = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
@@ -36,13 +35,13 @@ FEATURES = ("f_orders", "f_spend", "f_recency")
 
 def _standardised_features(orders: DataFrame, customers: DataFrame,
                            reference_date: dt.date) -> DataFrame:
-    base = store_once(spend_by_customer(orders, customers).where(
+    base = customer_summary(orders, customers).where(
         (F.col("order_count") >= 1) & F.col("last_order_date").isNotNull()).select(
         "customer_id",
         F.log1p(F.col("order_count").cast("double")).alias("f_orders"),
         # Corrections can leave a negative total, which has no logarithm; it counts as nothing spent.
         F.coalesce(F.log1p(F.col("total_spend").cast("double")), F.lit(0.0)).alias("f_spend"),
-        (F.datediff(F.lit(reference_date), F.to_date("last_order_date")) / F.lit(30.0)).alias("f_recency")), "buying-facts")
+        (F.datediff(F.lit(reference_date), F.to_date("last_order_date")) / F.lit(30.0)).alias("f_recency")).checkpoint()
     stats = base.agg(*[F.avg(f).alias(f"m_{f}") for f in FEATURES],
                      *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES]).first()
     cols = []
