@@ -206,3 +206,22 @@ def test_merging_small_files_keeps_every_row(spark, scratch_dir):
                              root, days[:1], "late")
     tables.merge_small_files(spark, root, schema, small=size // 2)
     assert len(state()[1]) == 4 and len(state()[0]) == len(rows) + 1
+
+
+def test_large_tables_are_searched_by_key_first(spark, root, monkeypatch):
+    t = f"{root}/t"
+    tables.upsert_by_key(spark.range(1000).selectExpr("string(id) AS k", "int(id) AS v"), t, "k")
+    tables.append_changes(spark.createDataFrame([("7", 70), ("new", 1), (None, 2)], SCHEMA), t, "k")
+    monkeypatch.setattr(tables, "MANY_ROWS", 100)
+    changes = tables.append_changes(spark.createDataFrame([("7", 71), ("8", 81), ("newer", 3), (None, 4)], SCHEMA), t, "k")
+    assert rows(changes.before) == [("7", 70), ("8", 8), (None, 2)]
+    assert tables.row_count(spark, t) == 1003 == tables.read_table(spark, t).count()
+
+
+def test_new_rows_cost_readers_no_comparison(spark, root):
+    t = f"{root}/t"
+    tables.upsert_by_key(spark.range(10).selectExpr("string(id) AS k", "int(id) AS v"), t, "k")
+    for n in range(3):
+        tables.append_changes(spark.createDataFrame([(f"new{n}", n)], SCHEMA), t, "k")
+    found = tables.read_table(spark, t)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == 13
