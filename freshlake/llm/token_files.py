@@ -82,7 +82,7 @@ class WordEncoder:
         # Byte-level vocabularies part letters from marks, so "word," is "word" and ",".
         marked = {word for word in new if word[-1:] in self.marks and word[:-1].isalpha()}
         whole = [word for word in new if word and word not in marked and not word[0].isspace() and not word[-1].isspace()]
-        whole += {word[:-1] for word in marked}.difference(whole, known)
+        whole += [word for word in {word[:-1] for word in marked}.difference(whole) if word not in known]
         known.update(zip(whole, self._pack([" " + word for word in whole]), strict=True))
         known.update((word, known[word[:-1]] + self.marks[word[-1]]) for word in marked)
 

@@ -213,3 +213,15 @@ def test_chat_reads_back(spark):
     assert [tuple(t) for t in read[2]["turns"]] == [("a: b", "<next></turn>"), ("", ""), ("", "")]
     assert read[None]["learned"] == ["x"]
     assert chat.format_conversations(rows.where("false")).isEmpty()
+
+
+def test_learning_words_does_not_go_over_all_known_ones():
+    class Known(dict):
+        def __iter__(self):
+            raise AssertionError("went over all known words")
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, text = token_files.WordEncoder(path), "The house, the garden, and the house: gone."
+    encoder.known = Known()
+    assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == Tokenizer.from_file(path).encode(
+        text, add_special_tokens=False).ids
