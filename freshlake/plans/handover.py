@@ -14,6 +14,8 @@ from freshlake.sources.tables import FileSystem
 from freshlake.specs import CUSTOMERS, LINEAGE_COLUMNS
 
 RECORD_KINDS = ("profiles", "orders", "lines", "deliveries")
+TASK_PEOPLE = 200  # people whose records one task writes
+FILE_RECORDS = 1_000_000
 
 
 def order_changes(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def export_customers(customer_ids: DataFrame, raw_customers: DataFrame, silver:
 
     A new folder at ``path`` gets a sub-folder ``customer_id=<id>`` per person with records, to be
     handed over alone. In it, JSON lines hold the profiles in clear text (every version once), orders,
-    order lines and deliveries, in a sub-folder for each kind. Riders are other people and stay out.
+    order lines and deliveries, each with its ``kind``. Riders are other people and stay out.
     Spaces around customer ids don't matter, and blank or NULL ids ask for nothing.
 
     Returns the number of records written per request and kind.
@@ -84,17 +86,28 @@ def export_customers(customer_ids: DataFrame, raw_customers: DataFrame, silver:
                "deliveries": silver["delivery_logs"].drop("rider_id").join(owners, "order_id")}
     written = reduce(DataFrame.union, [
         rows.select(F.col("_c").alias("customer_id"), F.lit(kind).alias("kind"),
-                    F.to_json(F.struct(*[c for c in rows.columns if c != "_c" and c not in LINEAGE_COLUMNS]),
+                    F.to_json(F.struct(F.lit(kind).alias("kind"), *[c for c in rows.columns if c != "_c" and c not in LINEAGE_COLUMNS]),
                               {"ignoreNullFields": "false"}).alias("value"))
-        for kind, rows in records.items()])
-    written.hint("rebalance", "customer_id").write.partitionBy("customer_id", "kind").text(path)
-    return asked.withColumnRenamed("_c", "customer_id").join(exported(spark, path).groupBy("customer_id").agg(
-        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in RECORD_KINDS]), "customer_id", "left").na.fill(0)
+        for kind, rows in records.items()]).persist()
+    counts = written.groupBy("customer_id").agg(
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in RECORD_KINDS], F.count(F.lit(1)).alias("_all")).checkpoint()
+    # Most people have a small file, whose creation takes longer than its content, so tasks get equal
+    # numbers of people. The records of one with very many are dealt to several files.
+    many = counts.where(F.col("_all") > FILE_RECORDS).select(
+        F.col("customer_id").alias("_id"), F.ceil(F.col("_all") / FILE_RECORDS).alias("_files"))
+    file = F.coalesce(F.pmod(F.xxhash64("value"), F.col("_files")), F.lit(0))
+    written.join(many, F.col("customer_id") == F.col("_id"), "left").withColumn("_file", file).repartition(
+        counts.count() // TASK_PEOPLE + 1, "customer_id", "_file").select("customer_id", "value").write.partitionBy(
+        "customer_id").text(path)
+    written.unpersist()
+    return asked.withColumnRenamed("_c", "customer_id").join(counts.drop("_all"), "customer_id", "left").na.fill(0)
 
 
 def exported(spark: SparkSession, path: str) -> DataFrame:
     """The records of an export: ``value`` (JSON), ``customer_id`` and ``kind``."""
-    schema = "value string, customer_id string, kind string"
-    if not FileSystem(spark, path).glob(f"{path}/customer_id=*"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).text(path)
+    schema = "value string, customer_id string"
+    if FileSystem(spark, path).has_match(f"{path}/customer_id=*"):
+        rows = spark.read.schema(schema).text(path)
+    else:
+        rows = spark.createDataFrame([], schema)
+    return rows.withColumn("kind", F.get_json_object("value", "$.kind"))

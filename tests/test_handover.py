@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import random
 import uuid
 
@@ -76,6 +77,7 @@ def test_export_holds_the_records_of_those_who_asked(spark, scratch_dir):
     assert {r["customer_id"] for r in records} == {"C1"}
     assert not any("R7" in r["value"] or "C2" in r["value"] for r in records)
     assert {json.loads(r["value"])["email"] for r in records if r["kind"] == "profiles"} == {"a@example.com"}
+    assert len([name for name in os.listdir(f"{root}/customer_id=C1") if name.startswith("part-")]) == 1
     nobody = handover.export_customers(asked.limit(0), customers, silver, f"{root}-empty")
     assert nobody.isEmpty()
 
