@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
@@ -225,3 +226,9 @@ def test_new_rows_cost_readers_no_comparison(spark, root):
         tables.append_changes(spark.createDataFrame([(f"new{n}", n)], SCHEMA), t, "k")
     found = tables.read_table(spark, t)
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == 13
+
+
+def test_stored_tables_are_compressed_well(spark, root):
+    tables.write_version(spark.createDataFrame([("a", 1)], "k string, n long"), root, key="k")
+    file = tables.read_table(spark, root).inputFiles()[0].removeprefix("file://")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
