@@ -232,3 +232,13 @@ def test_stored_tables_are_compressed_well(spark, root):
     tables.write_version(spark.createDataFrame([("a", 1)], "k string, n long"), root, key="k")
     file = tables.read_table(spark, root).inputFiles()[0].removeprefix("file://")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_append_finds_its_dates_and_commits_each_once(spark, root):
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    schema = "k string, _source_file string, _ingested_date date"
+    tables.append_partitions(spark.createDataFrame([("a", "f", first)], schema), root, None, "x")
+    again = spark.createDataFrame([("a", "f", first), ("b", "f", second), ("c", "f", None)], schema)
+    tables.append_partitions(again, root, None, "x")  # as after a stop between two dates
+    stored = tables.read_partitioned(spark, root, T.StructType([T.StructField("k", T.StringType())]))
+    assert rows(stored.select("k", "_ingested_date")) == [("a", first), ("b", second)]
