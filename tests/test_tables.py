@@ -229,7 +229,7 @@ def test_new_rows_cost_readers_no_comparison(spark, root):
 
 
 def test_stored_tables_are_compressed_well(spark, root):
-    tables.write_version(spark.createDataFrame([("a", 1)], "k string, n long"), root, key="k")
+    tables.write_version(spark.createDataFrame([("a", 1)], "k string, n long").coalesce(1), root, key="k")
     file = tables.read_table(spark, root).inputFiles()[0].removeprefix("file://")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
