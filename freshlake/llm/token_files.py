@@ -23,6 +23,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,7 @@ SEQUENCE = 2048
 BATCH = 64
 END_ID = 0
 CACHED_WORDS = 1_000_000
+MARKS = ".,;:!?#$%&*"  # that may end a word; no apostrophe, as "'s" has an id of its own
 
 # A single space before a character starts a new word in byte-level vocabularies, so texts
 # may be cut there and each distinct word encoded once.
@@ -49,7 +51,7 @@ class WordEncoder:
     """Encodes texts with a tokenizers file, keeping the ids of words it has met.
 
     Strings of special tokens inside a text get the special id, as the library has it, unless
-    ``special_as_text`` is set. Texts are cut at single spaces. In those that hold a special
+    ``special_as_text`` is set. Texts are cut at single spaces and line ends. In those that hold a special
     string, or a space beside other white space, words are cut with care or not at all."""
 
     def __init__(self, path: str, special_as_text: bool = False):
@@ -59,32 +61,78 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 2**16 else np.dtype("<u4")
-        self.special = [] if special_as_text else [
-            token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [] if special_as_text else [token.content for token in added]
         self.known: dict[str, bytes | None] = {}  # by word without its space; None for no whole word
         self.others: dict[str, bytes] = {}  # by piece as it stands
-        self.marks = dict(zip(".,;:!?", self._pack(list(".,;:!?")), strict=True))
+        self.marks: dict[str, bytes] = {}  # by the marks that end a word
+        # Some vocabularies join marks and line ends; others cut words by case. They take longer ways.
+        (self.line_end,) = self._pack(["\n"])
+        takes_space = any(token.lstrip or token.rstrip for token in added)
+        self.lines_apart = not takes_space and len(self.line_end) == self.dtype.itemsize and self._pack([f"{mark}\na" for mark in MARKS]) == [
+            mark + self.line_end + self._pack(["a"])[0] for mark in self._pack(list(MARKS))]
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(" aBc") if self.tokenizer.pre_tokenizer else []
+        plain = self.tokenizer.normalizer is None and all(token.special for token in added)
+        self.space = cut[0][0][:-3] if plain and len(cut) == 1 else ""  # as the model sees it before a word
 
     def _pack(self, pieces: list[str]) -> list[bytes]:
         kind = self.dtype.char
         return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def _pack_words(self, words: list[str], lead: str = " ") -> list[bytes]:
+        """The ids of words, each behind ``lead``: a thousand to a text, parted by line ends."""
+        words = [lead + word for word in words]
+        if not self.lines_apart:
+            return self._pack(words)
+        out, width, line_end = [], self.dtype.itemsize, np.frombuffer(self.line_end, self.dtype)
+        for text in self._pack(["\n".join(words[at:at + 1000]) for at in range(0, len(words), 1000)]):
+            ends = (np.flatnonzero(np.frombuffer(text, self.dtype) == line_end) * width).tolist()
+            out += [text[start:end] for start, end in zip([0, *[end + width for end in ends]], [*ends, len(text)], strict=True)]
+        return out
+
+    def _pack_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words of ASCII letters, each behind a space. They go to the model as they are, since
+        the search for places to cut them takes longer than their ids."""
+        if not self.space:
+            return self._pack_words(words)
+        kind, tokenize, space = self.dtype.char, self.tokenizer.model.tokenize, self.space
+        return [array(kind, [token.id for token in tokenize(space + word)]).tobytes() for word in words]
+
     def _has_special(self, text: str) -> bool:
         return any(string in text for string in self.special)
 
     def _learn(self, words: set[str]):
-        """Adds the ids of words as they are encoded behind a space."""
-        if len(self.known) > CACHED_WORDS:  # words met again are frequent ones
-            self.known = {word: self.known[word] for word in words & self.known.keys()}
+        """Adds the ids of words as they are encoded behind a space, or, after a line end, at the start of a line."""
+        if len(self.known) > CACHED_WORDS:  # words met again are frequent ones; of the others, later ones stay
+            later = dict(islice(self.known.items(), CACHED_WORDS // 2, None))
+            self.known = later | {word: self.known[word] for word in words & self.known.keys()}
         known = self.known
         new = [word for word in words if word not in known]
         known.update(dict.fromkeys(new))
         # Byte-level vocabularies part letters from marks, so "word," is "word" and ",".
-        marked = {word for word in new if word[-1:] in self.marks and word[:-1].isalpha()}
-        whole = [word for word in new if word and word not in marked and not word[0].isspace() and not word[-1].isspace()]
-        whole += [word for word in {word[:-1] for word in marked}.difference(whole) if word not in known]
-        known.update(zip(whole, self._pack([" " + word for word in whole]), strict=True))
-        known.update((word, known[word[:-1]] + self.marks[word[-1]]) for word in marked)
+        plain, marked, first = set(), [], []
+        for word in new:
+            if word.isalpha():
+                plain.add(word)
+            elif (bare := word.rstrip(MARKS)).isalpha():
+                marked.append((word, bare, word[len(bare):]))
+            elif word == "\n" and self.lines_apart:
+                known[word] = self.line_end
+            elif word and not word[-1].isspace():
+                if not word[0].isspace():
+                    plain.add(word)
+                elif self.lines_apart and word[0] == "\n" and not word[1].isspace():
+                    first.append(word)
+        plain.update(bare for _, bare, _ in marked if known.get(bare) is None)
+        letters = [word for word in plain if word.isascii() and word.isalpha()]
+        known.update(zip(letters, self._pack_letters(letters), strict=True))
+        others = list(plain.difference(letters))
+        known.update(zip(others, self._pack_words(others), strict=True))
+        known.update((word, self.line_end + ids) for word, ids in zip(
+            first, self._pack_words([word[1:] for word in first], ""), strict=True))
+        marks = list({end for _, _, end in marked}.difference(self.marks))
+        self.marks.update(zip(marks, self._pack(marks), strict=True))
+        known.update((word, known[bare] + self.marks[end]) for word, bare, end in marked)
 
     def _cut_with_care(self, text: str) -> bytes:
         """The ids of a text with several spaces in a row, or a space at the end of a line."""
@@ -99,13 +147,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed numbers of ``dtype``."""
-        cut = [text.split(" ") for text in texts]
+        spaced = [text.replace("\n", " \n") for text in texts] if self.lines_apart else texts
+        cut = [text.split(" ") for text in spaced]
         firsts = self._pack([words[0] for words in cut])
         rest = [words[1:] for words in cut]
         self._learn(set().union(*rest))
         known, out = self.known.__getitem__, []
-        for text, words, first, following in zip(texts, cut, firsts, rest, strict=True):
-            if words[0][-1:].isspace() or following and not words[0] or self._has_special(text):
+        for text, lines, words, first, following in zip(texts, spaced, cut, firsts, rest, strict=True):
+            # Two line ends have an id of their own, unless a word follows at once.
+            together = "\n \n " in lines or lines.endswith("\n \n")
+            if together or words[0][-1:].isspace() or following and not words[0] or self._has_special(text):
                 out.append(self._cut_with_care(text))
                 continue
             try:

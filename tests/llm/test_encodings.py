@@ -225,3 +225,20 @@ def test_learning_words_does_not_go_over_all_known_ones():
     encoder.known = Known()
     assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == Tokenizer.from_file(path).encode(
         text, add_special_tokens=False).ids
+
+
+def test_line_ends_and_many_new_words_at_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    random.seed(5)
+    texts = ["a" + "".join(random.choices(["\n", " ", "\t", "\r", "b", "C.", "\u00e9!?", "'s", "1"], [4, 4, 1, 1, 4, 2, 2, 1, 1], k=12))
+             for _ in range(3000)]
+    texts.append("Start " + " ".join("".join(random.choices("abcdeFG\u00e9", k=7)) for _ in range(5000)))
+    pieces, pack = [], encoder._pack
+    encoder._pack = lambda some: pieces.extend(some) or pack(some)
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == expected
+    pieces.clear()
+    encoder.known.clear()
+    encoder.encode(texts[-1:])
+    assert len(pieces) < 10
