@@ -69,8 +69,9 @@ class WordEncoder:
         # Some vocabularies join marks and line ends; others cut words by case. They take longer ways.
         (self.line_end,) = self._pack(["\n"])
         takes_space = any(token.lstrip or token.rstrip for token in added)
-        self.lines_apart = not takes_space and len(self.line_end) == self.dtype.itemsize and self._pack([f"{mark}\na" for mark in MARKS]) == [
-            mark + self.line_end + self._pack(["a"])[0] for mark in self._pack(list(MARKS))]
+        apart = [mark + self.line_end + self._pack(["a"])[0] for mark in self._pack(list(MARKS))]
+        self.lines_apart = (not takes_space and len(self.line_end) == self.dtype.itemsize
+                            and self._pack([f"{mark}\na" for mark in MARKS]) == apart)
         cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(" aBc") if self.tokenizer.pre_tokenizer else []
         plain = self.tokenizer.normalizer is None and all(token.special for token in added)
         self.space = cut[0][0][:-3] if plain and len(cut) == 1 else ""  # as the model sees it before a word
